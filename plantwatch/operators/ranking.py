@@ -52,34 +52,47 @@ def rank_within(df: DataFrame, partition_cols: Sequence[str], value_col: str,
 
 
 def global_positions(df: DataFrame, order_cols: Sequence[Column | str], out: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     running_sum: str | None = None, sum_out: str = "running_sum") -> DataFrame:
     """Adds the 1-based position of every row in the total order ``order_cols``.
 
-    The order must be total (include a unique key) for positions to be
-    deterministic.  The sorted, locally numbered rows are checkpointed to the
-    session's checkpoint folder so the offsets and the rows come from the
-    same materialised sort.
+    With ``running_sum`` it also adds ``sum_out``, the sum of that column over
+    all rows up to and including this one in the same order.  The order must
+    be total (include a unique key) for the result to be deterministic.  The
+    sorted, locally numbered rows are checkpointed to the session's
+    checkpoint folder so the offsets and the rows come from the same
+    materialised sort; the offsets table has one row per partition and is
+    broadcast.
     """
     checkpoint_root(df.sparkSession)
-    sorted_df = df.repartitionByRange(partitions, *order_cols) if partitions else df.orderBy(*order_cols)
-    sorted_df = sorted_df.sortWithinPartitions(*order_cols)
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(tagged.schema.fields + [T.StructField("_local", T.LongType())])
+    tagged = df.orderBy(*order_cols).withColumn("_pid", F.spark_partition_id())
+    extra = [T.StructField("_local", T.LongType()), T.StructField("_lsum", T.LongType())]
+    schema = T.StructType(tagged.schema.fields + extra)
 
     def number(batches):
-        seen: dict[int, int] = {}
+        seen_n: dict[int, int] = {}
+        seen_s: dict[int, int] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             pid = int(pdf["_pid"].iloc[0])
-            start = seen.get(pid, 0)
-            pdf = pdf.assign(_local=pd.Series(range(start + 1, start + 1 + len(pdf)), index=pdf.index, dtype="int64"))
-            seen[pid] = start + len(pdf)
-            yield pdf
+            start = seen_n.get(pid, 0)
+            local = pd.Series(range(start + 1, start + 1 + len(pdf)), index=pdf.index, dtype="int64")
+            if running_sum is not None:
+                vals = pdf[running_sum].fillna(0).astype("int64")
+                lsum = vals.cumsum() + seen_s.get(pid, 0)
+                seen_s[pid] = int(lsum.iloc[-1])
+            else:
+                lsum = pd.Series(0, index=pdf.index, dtype="int64")
+            seen_n[pid] = start + len(pdf)
+            yield pdf.assign(_local=local, _lsum=lsum)
 
     local = tagged.mapInPandas(number, schema).checkpoint(eager=True)
-    counts = local.groupBy("_pid").agg(F.max("_local").alias("_cnt"))
+    counts = local.groupBy("_pid").agg(F.max("_local").alias("_cnt"), F.max("_lsum").alias("_sum"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"),
+                            F.coalesce(F.sum("_sum").over(w), F.lit(0)).alias("_soffset"))
     res = local.join(F.broadcast(offsets), "_pid")
-    return res.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(out))
+    cols = [*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(out)]
+    if running_sum is not None:
+        cols.append((F.col("_soffset") + F.col("_lsum")).cast("long").alias(sum_out))
+    return res.select(*cols)
