@@ -23,12 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH, F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_diff("SECOND", _epoch(), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
