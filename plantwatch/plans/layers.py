@@ -250,10 +250,10 @@ JOIN silver_relation r ON l.sensor_id = r.sensor_id
 """
 
 
-def with_layers(select_sql: str) -> str:
+def with_layers(select_sql: str, recursive: bool = False) -> str:
     """Prefix ``select_sql`` with the silver and gold layers as CTEs (DuckDB dialect)."""
-    return (
-        "WITH silver_logs AS (" + SILVER_SENSOR_LOGS_SQL + "),\n"
+    return ("WITH RECURSIVE" if recursive else "WITH") + (
+        " silver_logs AS (" + SILVER_SENSOR_LOGS_SQL + "),\n"
         "silver_relation AS (" + SILVER_SENSOR_RELATION_SQL + "),\n"
         "silver_equipment AS (" + SILVER_EQUIPMENT_SQL + "),\n"
         "dim AS (" + GOLD_DIM_ASSETS_SQL + "),\n"
