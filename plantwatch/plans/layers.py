@@ -107,8 +107,17 @@ def gold_fact_sensor_log(logs: DataFrame, relation: DataFrame) -> DataFrame:
     while its measured size is under the session's broadcast threshold and
     otherwise sort-merge joined with skewed partitions (a hot sensor) split.
     """
-    readings = with_sensor_id(logs).where(F.col("sensor_id").isNotNull())
-    bridge = relation.where(F.col("sensor_id").isNotNull())
+    return enrich_readings(with_sensor_id(logs), relation)
+
+
+def enrich_readings(readings: DataFrame, relation: DataFrame) -> DataFrame:
+    """Typed readings with an integer ``sensor_id`` joined to the bridge, gold types applied.
+
+    ``readings`` holds ``sensor_id, log_type, temperature, vibration,
+    log_datetime`` with readings as doubles or decimals.
+    """
+    readings = readings.where(F.col("sensor_id").isNotNull())
+    bridge = relation.where(F.col("sensor_id").isNotNull()).select("equipment_id", "sensor_id")
     joined = readings.join(bridge, "sensor_id", "inner")
     return joined.select(
         "sensor_id",
