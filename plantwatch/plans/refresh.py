@@ -166,7 +166,12 @@ def run_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_fact_days_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Partial fact refresh of days touched in the last four landing days."""
+    """Full build of the tables, then a partial fact refresh of days touched in the last four landing days.
+
+    The full build first makes the stored fact match this folder's data, so
+    the partial refresh starts from the state its law assumes.
+    """
+    full_refresh(spark, raw_dir)
     return fact_days_refresh(spark, raw_dir)
 
 
