@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions import cleaning as C
-from plantwatch.sources.raw import read_landed
+from plantwatch.sources.raw import read_landed, spread_if_narrow
 
 LOG_COLUMNS = ["sensor_code", "log_type", "temperature", "vibration", "log_datetime"]
 FACT_COLUMNS = ["sensor_id", "asset_id", "temperature", "vibration", "log_type", "log_datetime", "log_date"]
@@ -161,7 +161,7 @@ class Layers:
 
     @cached_property
     def log_lines(self) -> DataFrame:
-        return self.landed("sensor_log_lines")
+        return spread_if_narrow(self.landed("sensor_log_lines"))
 
     @cached_property
     def map_lines(self) -> DataFrame:

@@ -41,6 +41,18 @@ def read_landed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    A landed table stored as one large Parquet row group is read by a single
+    task, which would then parse every line alone.  On a cluster the input
+    has far more splits than cores and this is a no-op, so the raw lines are
+    never shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _with_file_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
