@@ -143,3 +143,14 @@ def is_json_object(variant: Column) -> Column:
 
 def is_json_array(variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(variant).startswith("ARRAY<"), F.lit(False))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from text or a naive ``datetime``.
+
+    Going through text keeps the wall-clock value exact; a ``datetime``
+    passed to ``lit`` directly would become a zoned timestamp and shift
+    with the session time zone.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -205,8 +205,9 @@ class Layers:
 # landed tables.  Each constant is the body of a CTE; they are stitched together
 # with :func:`with_layers` so that a query's reference SQL reads from
 # ``silver_logs``, ``silver_relation``, ``silver_equipment``, ``dim`` and ``fact``.
-SILVER_SENSOR_LOGS_SQL = r"""
-SELECT regexp_extract(f3, 'sensor\[(\d+)\]:', 1) AS sensor_code,
+PARSED_LOG_LINES_SQL = r"""
+SELECT file_path, file_modified,
+       regexp_extract(f3, 'sensor\[(\d+)\]:', 1) AS sensor_code,
        f2 AS log_type,
        CASE WHEN t <> 'err' AND regexp_matches(trim(t), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
             THEN TRY_CAST(trim(t) AS DOUBLE) END AS temperature,
@@ -220,13 +221,16 @@ FROM (
   SELECT *, split_part(f5, ',', 1) AS t, replace(f6, ')', '') AS v,
          regexp_extract(f1, '\[(.*?)\]', 1) AS d
   FROM (
-    SELECT nullif(p[1], '') AS f1, nullif(p[2], '') AS f2, nullif(p[3], '') AS f3,
+    SELECT file_path, file_modified, nullif(p[1], '') AS f1, nullif(p[2], '') AS f2, nullif(p[3], '') AS f3,
            nullif(p[5], '') AS f5, nullif(p[6], '') AS f6
-    FROM (SELECT string_split(line, chr(9)) AS p FROM sensor_log_lines WHERE line <> '')
+    FROM (SELECT file_path, file_modified, string_split(line, chr(9)) AS p FROM sensor_log_lines WHERE line <> '')
   )
 )
 """
 
+SILVER_SENSOR_LOGS_SQL = (
+    "SELECT sensor_code, log_type, temperature, vibration, log_datetime FROM (" + PARSED_LOG_LINES_SQL + ")")
+
 SILVER_SENSOR_RELATION_SQL = r"""
 SELECT CASE WHEN regexp_matches(a, '^[+-]?\d+$') THEN TRY_CAST(a AS BIGINT) END AS equipment_id,
        CASE WHEN regexp_matches(b, '^[+-]?\d+$') THEN TRY_CAST(b AS BIGINT) END AS sensor_id

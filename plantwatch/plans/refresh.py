@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch import schemas
+from plantwatch.functions.cleaning import ntz_literal
 from plantwatch.plans import layers as L
 from plantwatch.session import warehouse_root
 from plantwatch.sources.tables import (
@@ -102,7 +103,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None
 
 def touched_days(lines: DataFrame, relation: DataFrame, since) -> DataFrame:
     """Distinct ``log_date`` of fact rows built from lines landed after ``since`` (NULL is a day)."""
-    recent = lines.where(F.col("file_modified") > F.lit(since).cast("timestamp_ntz"))
+    recent = lines.where(F.col("file_modified") > ntz_literal(since))
     fact = L.gold_fact_sensor_log(L.silver_sensor_logs(recent), relation)
     return fact.select("log_date").distinct()
 

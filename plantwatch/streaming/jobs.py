@@ -22,6 +22,7 @@ Every job keeps its progress in a checkpoint folder and survives restarts:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -29,9 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch import schemas
-from plantwatch.functions.cleaning import is_failure
+from plantwatch.functions.cleaning import is_failure, ntz_literal
 from plantwatch.operators.sequence import gap_sessions
-from plantwatch.plans.layers import gold_dim_assets, gold_fact_sensor_log, silver_sensor_logs, with_sensor_id
+from plantwatch.plans.layers import (
+    PARSED_LOG_LINES_SQL,
+    gold_dim_assets,
+    gold_fact_sensor_log,
+    silver_sensor_logs,
+    with_layers,
+    with_sensor_id,
+)
 
 LATE_AFTER_SECONDS = 2 * 3600
 ALERT_THRESHOLD = 20
@@ -68,7 +76,7 @@ def stream_fact(spark: SparkSession, landing_dir: str, relation: DataFrame, out_
     The bridge is a static DataFrame held fixed for the run (stream-static
     join).  Returns the fact table written so far.
     """
-    fact = gold_fact_sensor_log(silver_sensor_logs(read_landing(spark, landing_dir)), relation)
+    fact = gold_fact_sensor_log(silver_sensor_logs(read_landing(spark, landing_dir)), static_side(relation))
     _run(fact.writeStream.format("parquet").option("path", out_dir).partitionBy("log_date")
          .outputMode("append"), checkpoint)
     return spark.read.schema(schemas.GOLD_FACT_SENSOR_LOG).parquet(out_dir).select(
@@ -116,6 +124,11 @@ def stream_sensor_state(spark: SparkSession, landing_dir: str, state_dir: str, c
         F.col("_v.failures").alias("failures"), F.col("_v.lines").alias("lines"))
 
 
+def static_side(df: DataFrame) -> DataFrame:
+    """Persist a static table joined to every micro-batch, so it is read and parsed once per run."""
+    return df.persist()
+
+
 def _failure_facts(batch: DataFrame, relation: DataFrame) -> DataFrame:
     fact = gold_fact_sensor_log(silver_sensor_logs(batch), relation)
     return fact.where(is_failure("log_type") & F.col("log_datetime").isNotNull())
@@ -132,35 +145,47 @@ def stream_hourly_failures(spark: SparkSession, landing_dir: str, relation: Data
     whose watermark first passes its end.  Returns all windows with kept
     failures once the input is processed.
     """
+    relation = static_side(relation)
     counts_dir = os.path.join(state_dir, "counts")
     progress_dir = os.path.join(state_dir, "progress")
     final_dir = os.path.join(state_dir, "final")
+    last = {"batch": None, "max": None}
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def earlier_max(batch_id: int):
+        # The previous batch's maximum is kept in memory; after a restart it is read from the stored progress.
+        if last["batch"] == batch_id - 1:
+            return last["max"]
         progress = _read_or_empty(spark, progress_dir, "max_event timestamp_ntz, batch_id long")
-        earlier = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event").alias("m")).first()["m"]
+        return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+
+    def watermark(t):
+        return None if t is None else t - dt.timedelta(seconds=late_after_seconds)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        earlier = earlier_max(batch_id)
         rows = gold_fact_sensor_log(silver_sensor_logs(batch), relation)
         if earlier is not None:
-            wm = F.timestamp_add("SECOND", F.lit(-late_after_seconds), F.lit(earlier))
-            rows = rows.where(F.col("log_datetime").isNull() | (F.col("log_datetime") >= wm))
-        rows = rows.checkpoint(eager=True)
-        _write_partial(rows.agg(F.max("log_datetime").alias("max_event")), progress_dir, batch_id)
+            rows = rows.where(F.col("log_datetime").isNull() | (F.col("log_datetime") >= ntz_literal(watermark(earlier))))
+        rows = rows.persist()
+        batch_max = rows.agg(F.max("log_datetime")).first()[0]
+        newest = max([t for t in (earlier, batch_max) if t is not None], default=None)
+        _write_partial(spark.createDataFrame([(newest,)], "max_event timestamp_ntz"), progress_dir, batch_id)
         kept = rows.where(is_failure("log_type") & F.col("log_datetime").isNotNull())
         part = (kept.groupBy("asset_id", F.window("log_datetime", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("failures"))
                 .select("asset_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "failures"))
         _write_partial(part, counts_dir, batch_id)
-        newest = [x for x in (earlier, rows.agg(F.max("log_datetime")).first()[0]) if x is not None]
-        if newest:
-            new_wm = F.timestamp_add("SECOND", F.lit(-late_after_seconds), F.lit(max(newest)))
-            old_wm = (F.timestamp_add("SECOND", F.lit(-late_after_seconds), F.lit(earlier))
-                      if earlier is not None else F.lit(None).cast("timestamp_ntz"))
+        rows.unpersist()
+        old_wm, new_wm = watermark(earlier), watermark(newest)
+        if new_wm is not None and (old_wm is None or new_wm > old_wm):
             totals = (spark.read.parquet(counts_dir).where(F.col("batch_id") <= batch_id)
                       .groupBy("asset_id", "window_start", "window_end").agg(F.sum("failures").alias("failures")))
-            closing = totals.where((F.col("window_end") <= new_wm)
-                                   & (old_wm.isNull() | (F.col("window_end") > old_wm)))
+            closing = totals.where(F.col("window_end") <= ntz_literal(new_wm))
+            if old_wm is not None:
+                closing = closing.where(F.col("window_end") > ntz_literal(old_wm))
             _write_partial(closing, final_dir, batch_id)
+        last.update(batch=batch_id, max=newest)
 
     _run(read_landing(spark, landing_dir).writeStream.foreachBatch(process), checkpoint)
     counts = _read_or_empty(spark, counts_dir, "asset_id long, window_start timestamp_ntz, "
@@ -172,7 +197,8 @@ def stream_hourly_failures(spark: SparkSession, landing_dir: str, relation: Data
 def stream_sliding_failures(spark: SparkSession, landing_dir: str, relation: DataFrame, dim: DataFrame,
                             state_dir: str, checkpoint: str) -> DataFrame:
     """Failures per equipment group in one-hour windows sliding every 15 minutes; no rows dropped."""
-    d = dim.where(F.col("asset_id").isNotNull()).select("asset_id", "group_name")
+    relation = static_side(relation)
+    d = static_side(dim.where(F.col("asset_id").isNotNull()).select("asset_id", "group_name"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         f = _failure_facts(batch, relation).where(F.col("asset_id").isNotNull()).join(d, "asset_id")
@@ -197,6 +223,7 @@ def stream_failure_alerts(spark: SparkSession, landing_dir: str, relation: DataF
     reaches the threshold in a batch is written once to the alert table.
     Returns the alerting windows with their full counts.
     """
+    relation = static_side(relation)
     counts_dir = os.path.join(state_dir, "counts")
     alerts_dir = os.path.join(state_dir, "alerts")
 
@@ -234,6 +261,7 @@ def stream_failure_sessions(spark: SparkSession, landing_dir: str, relation: Dat
     merge them exactly.  The fragment state is bounded by the span over the
     gap per key.
     """
+    relation = static_side(relation)
     bucket = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                       F.col("log_datetime")) / F.lit(gap_seconds))
 
@@ -262,3 +290,58 @@ def static_dimension(equipment_lines: DataFrame) -> DataFrame:
     from plantwatch.plans.layers import silver_equipment
 
     return gold_dim_assets(silver_equipment(equipment_lines))
+
+
+# --- Reference SQL (DuckDB): the final result each job must reach once all files are processed -------------
+
+_FACT_WITH_FILES_SQL = """
+, fr AS (SELECT l.file_path, l.file_modified, l.sensor_id, r.equipment_id AS asset_id, l.log_type, l.log_datetime
+         FROM (SELECT *, CASE WHEN regexp_matches(sensor_code, '^\\d+$') THEN TRY_CAST(sensor_code AS BIGINT) END
+                         AS sensor_id FROM parsed) l
+         JOIN silver_relation r ON l.sensor_id = r.sensor_id)
+"""
+
+STREAMING_HOURLY_FAILURES_SQL = with_layers(", parsed AS (" + PARSED_LOG_LINES_SQL + ")" + _FACT_WITH_FILES_SQL + """
+, files AS (SELECT file_path, file_modified, MAX(log_datetime) AS m FROM fr GROUP BY ALL)
+, ordered AS (SELECT *, MAX(m) OVER (ORDER BY file_modified, file_path
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM files)
+SELECT asset_id, time_bucket(INTERVAL 1 HOUR, log_datetime) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, log_datetime) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS failures
+FROM fr JOIN ordered USING (file_path, file_modified)
+WHERE log_type = 'ERROR' AND log_datetime IS NOT NULL
+  AND (prev IS NULL OR log_datetime >= prev - INTERVAL 2 HOUR)
+GROUP BY ALL
+""")
+
+STREAMING_SLIDING_FAILURES_SQL = with_layers("""
+, f AS (SELECT dim.group_name, fact.log_datetime FROM fact JOIN dim ON fact.asset_id = dim.asset_id
+        WHERE fact.log_type = 'ERROR' AND fact.log_datetime IS NOT NULL)
+, w AS (SELECT group_name, time_bucket(INTERVAL 15 MINUTE, log_datetime) - k * INTERVAL 15 MINUTE AS window_start
+        FROM f, (SELECT unnest(range(0, 4)) AS k))
+SELECT group_name, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS failures
+FROM w GROUP BY ALL
+""")
+
+STREAMING_FAILURE_ALERTS_SQL = with_layers("""
+SELECT asset_id, time_bucket(INTERVAL 10 MINUTE, log_datetime) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, log_datetime) + INTERVAL 10 MINUTE AS window_end, COUNT(*) AS failures
+FROM fact WHERE log_type = 'ERROR' AND log_datetime IS NOT NULL AND asset_id IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) >= 20
+""")
+
+STREAMING_LINE_DEDUP_SQL = """
+SELECT line, arg_min(file_path, (file_modified, file_path)) AS file_path, MIN(file_modified) AS file_modified
+FROM sensor_log_lines WHERE line <> '' GROUP BY line
+"""
+
+STREAMING_SENSOR_STATE_SQL = with_layers("""
+, ids AS (SELECT *, CASE WHEN regexp_matches(sensor_code, '^\\d+$') THEN TRY_CAST(sensor_code AS BIGINT) END AS sensor_id
+          FROM silver_logs)
+, r AS (SELECT * FROM ids WHERE sensor_id IS NOT NULL)
+, latest AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sensor_id ORDER BY log_datetime DESC,
+                   log_type DESC NULLS LAST, temperature DESC NULLS LAST, vibration DESC NULLS LAST) AS rn
+                            FROM r WHERE log_datetime IS NOT NULL) WHERE rn = 1)
+, c AS (SELECT sensor_id, COUNT(*) FILTER (WHERE log_type = 'ERROR') AS failures, COUNT(*) AS lines FROM r GROUP BY 1)
+SELECT latest.sensor_id, log_datetime AS last_seen, log_type, temperature, vibration, c.failures, c.lines
+FROM latest JOIN c ON latest.sensor_id = c.sensor_id
+""")
