@@ -27,6 +27,7 @@ from plantwatch.session import warehouse_root
 from plantwatch.sources.tables import (
     overwrite_partitions,
     overwrite_table,
+    register_tables,
     scan_table,
     table_exists,
     table_path,
@@ -101,6 +102,11 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None
     return _write_read(spark, L.gold_fact_sensor_log(logs, relation), wh, GOLD_FACT, ("log_date",))
 
 
+def register_warehouse(spark: SparkSession, warehouse: str | None = None, prefix: str = "") -> list[str]:
+    """Register the five silver and gold tables in the session catalog, read by name afterwards."""
+    return register_tables(spark, _wh(spark, warehouse), schemas.TABLES, {GOLD_FACT: ["log_date"]}, prefix)
+
+
 def touched_days(lines: DataFrame, relation: DataFrame, since) -> DataFrame:
     """Distinct ``log_date`` of fact rows built from lines landed after ``since`` (NULL is a day)."""
     recent = lines.where(F.col("file_modified") > ntz_literal(since))

@@ -15,6 +15,8 @@ from plantwatch.sources.tables import (
     export_csv,
     overwrite_partitions,
     overwrite_table,
+    read_registered,
+    register_tables,
     scan_table,
     table_exists,
     table_path,
@@ -32,6 +34,8 @@ __all__ = [
     "read_landed",
     "read_log_files",
     "read_map_files",
+    "read_registered",
+    "register_tables",
     "scan_table",
     "scan_tsv_logs",
     "table_exists",

@@ -76,7 +76,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (one row per file), so this is for files that fit
     a task comfortably, such as the sensor map and equipment files.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     lines = files.select(
         "file_path",
@@ -101,7 +101,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     The export id is not known from a bare file, so it is a stable hash of the
     path; ``exported_at`` is the file's modification time.
     """
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.text(path, wholetext=True)
     return docs.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("export_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),

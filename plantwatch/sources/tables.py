@@ -99,3 +99,34 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """
     (df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).coalesce(1)
      .write.mode("overwrite").option("header", True).csv(path))
+
+
+def register_tables(spark: SparkSession, warehouse: str, tables: dict[str, T.StructType],
+                    partitions: dict[str, Sequence[str]] | None = None, prefix: str = "") -> list[str]:
+    """Register stored tables in the session catalog so they can be read by name.
+
+    Each ``layer.table`` becomes an external Parquet table ``{prefix}layer.table``
+    over ``<warehouse>/layer/table`` with its declared columns; partitioned
+    tables list their partition columns in ``partitions``.  Existing
+    registrations are kept.  Returns the registered names.
+    """
+    names = []
+    for name, schema in tables.items():
+        layer, table = name.split(".", 1)
+        db = f"{prefix}{layer}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = list((partitions or {}).get(name, ()))
+        part_sql = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+        location = table_path(warehouse, name).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({cols}) USING parquet{part_sql} "
+                  f"LOCATION '{location}'")
+        if parts:
+            spark.sql(f"ALTER TABLE `{db}`.`{table}` RECOVER PARTITIONS")
+        names.append(f"{db}.{table}")
+    return names
+
+
+def read_registered(spark: SparkSession, name: str) -> DataFrame:
+    """A whole registered table by name (for example ``gold.fact_sensor_log``)."""
+    return spark.table(name)
