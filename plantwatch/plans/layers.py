@@ -201,6 +201,31 @@ class Layers:
         return with_sensor_id(self.logs)
 
 
+class StoredLayers:
+    """The silver and gold tables as written by the refresh jobs, read from ``warehouse``.
+
+    Analyses take the same DataFrames from here as from :class:`Layers`, but
+    read the stored Parquet tables instead of re-parsing raw lines, so a
+    filter on ``log_date`` prunes fact partitions and only the columns a
+    query uses are read.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        from plantwatch import schemas
+        from plantwatch.sources.tables import scan_table, table_path
+
+        def read(name: str) -> DataFrame:
+            return scan_table(spark, table_path(warehouse, name), schemas.TABLES[name])
+
+        self.spark = spark
+        self.logs = read("silver.tbl_equipment_failure_sensors")
+        self.relation = read("silver.tbl_equipment_sensors_relation")
+        self.equipment = read("silver.tbl_equipments")
+        self.dim = read("gold.dm_assets")
+        self.fact = read("gold.fact_sensor_log")
+        self.logs_with_id = with_sensor_id(self.logs)
+
+
 # Reference SQL (DuckDB dialect) for the same tables, over views named like the
 # landed tables.  Each constant is the body of a CTE; they are stitched together
 # with :func:`with_layers` so that a query's reference SQL reads from

@@ -86,3 +86,17 @@ def test_table_readers_round_trip(spark, scratch):
     wh = os.path.join(scratch, "wh")
     out = refresh.write_silver_equipment(spark, scale_dir("odd"), wh)
     assert _rows(out) == _rows(Layers(spark, scale_dir("odd")).equipment)
+
+
+def test_stored_layers_answer_like_raw_layers(spark, scratch):
+    from plantwatch.plans.analyses import rank_sensor_failures
+    from plantwatch.plans.layers import StoredLayers
+
+    wh = os.path.join(scratch, "wh")
+    raw = scale_dir("sf0.001")
+    refresh.full_refresh(spark, raw, wh)
+    stored, lay = StoredLayers(spark, wh), Layers(spark, raw)
+    assert _rows(rank_sensor_failures(stored.fact, stored.dim)) == _rows(rank_sensor_failures(lay.fact, lay.dim))
+    pruned = stored.fact.where(F.col("log_date") == "2024-03-05").groupBy("asset_id").count()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan
