@@ -19,7 +19,6 @@ from plantwatch.plans.analyses import average_failures_per_asset_by_group, rank_
 from plantwatch.plans.layers import (
     Layers,
     failures,
-    gold_fact_sensor_log,
     parse_log_lines,
     with_layers,
     with_sensor_id,

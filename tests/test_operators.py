@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from plantwatch.operators.ranking import global_positions, rank_within
 from plantwatch.operators.sequence import gap_sessions, previous_distinct, running_count
 
@@ -99,4 +97,3 @@ def test_operators_stay_in_the_jvm(spark):
                 running_count(df, ["k"], "t", "v", "run")):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
