@@ -145,6 +145,21 @@ def star_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return f.alias("fact").join(d, F.col("fact.asset_id") == F.col("dm.asset_id"), "inner")
 
 
+def star_failure_counts(fact: DataFrame, dim: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Failures counted per ``asset_id`` (and ``keys`` of the fact), then joined to the dimension.
+
+    Gives one row per matching dimension row with ``failures``, the number of
+    star-joined rows it stands for.  Counting before the join is a
+    combinable aggregate, so the join sees one row per asset (and key)
+    instead of every failure row, whether or not the dimension is small
+    enough to broadcast.
+    """
+    counts = (failures(fact).where(F.col("asset_id").isNotNull())
+              .groupBy("asset_id", *keys).agg(F.count(F.lit(1)).alias("failures")))
+    d = dim.where(F.col("asset_id").isNotNull()).select("asset_id", "name", "group_name")
+    return counts.join(d, "asset_id", "inner")
+
+
 class Layers:
     """The silver and gold tables of one landed folder, as lazy DataFrames.
 

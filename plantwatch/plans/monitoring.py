@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.cleaning import is_failure, normalized_level
 from plantwatch.operators.ranking import global_positions, rank_within
-from plantwatch.plans.layers import Layers, failures, star_failures, with_layers
+from plantwatch.plans.layers import Layers, failures, star_failure_counts, with_layers
 
 
 def _count() -> F.Column:
@@ -33,9 +33,8 @@ def daily_asset_failures(fact: DataFrame) -> DataFrame:
 
 def daily_group_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Star-joined failures per ``(group_name, log_date)`` with the distinct failing assets."""
-    return (star_failures(fact, dim)
-            .groupBy(F.col("dm.group_name").alias("group_name"), F.col("fact.log_date").alias("log_date"))
-            .agg(_count().alias("failures"), F.count_distinct(F.col("dm.asset_id")).alias("assets")))
+    return (star_failure_counts(fact, dim, ("log_date",)).groupBy("group_name", "log_date")
+            .agg(F.sum("failures").cast("long").alias("failures"), F.count_distinct("asset_id").alias("assets")))
 
 
 def hourly_asset_failures(fact: DataFrame) -> DataFrame:
@@ -61,27 +60,30 @@ def level_profile(logs: DataFrame) -> DataFrame:
 
 
 def unmapped_sensors(logs_with_id: DataFrame, relation: DataFrame) -> DataFrame:
-    """Sensors that log but are absent from the bridge, with their line counts and time range."""
-    mapped = relation.where(F.col("sensor_id").isNotNull()).select("sensor_id")
-    lost = logs_with_id.where(F.col("sensor_id").isNotNull()).join(mapped, "sensor_id", "left_anti")
-    return lost.groupBy("sensor_id").agg(
+    """Sensors that log but are absent from the bridge, with their line counts and time range.
+
+    Lines are summarised per sensor first, so the anti-join sees one row per sensor.
+    """
+    mapped = relation.where(F.col("sensor_id").isNotNull()).select("sensor_id").distinct()
+    per_sensor = logs_with_id.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(
         _count().alias("lines"), _failure_count().alias("failures"),
         F.min("log_datetime").alias("first_seen"), F.max("log_datetime").alias("last_seen"))
+    return per_sensor.join(mapped, "sensor_id", "left_anti")
 
 
 def assets_with_no_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Dimension assets without any failure; name and group are their least non-null values."""
     assets = (dim.where(F.col("asset_id").isNotNull()).groupBy("asset_id")
               .agg(F.min("name").alias("name"), F.min("group_name").alias("group_name")))
-    failing = failures(fact).where(F.col("asset_id").isNotNull()).select("asset_id")
+    failing = failures(fact).where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
     return assets.join(failing, "asset_id", "left_anti")
 
 
 def facts_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows per asset_id (NULL included) that match no dimension row."""
-    known = dim.where(F.col("asset_id").isNotNull()).select("asset_id")
-    orphans = fact.join(known, "asset_id", "left_anti")
-    return orphans.groupBy("asset_id").agg(_count().alias("lines"), _failure_count().alias("failures"))
+    known = dim.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
+    per_asset = fact.groupBy("asset_id").agg(_count().alias("lines"), _failure_count().alias("failures"))
+    return per_asset.join(known, "asset_id", "left_anti")
 
 
 def equipment_conflicts(equipment: DataFrame) -> DataFrame:
@@ -126,11 +128,9 @@ def weekly_hour_profile(fact: DataFrame) -> DataFrame:
 
 def group_asset_day_rollup(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Failure totals at the (group, asset, day), (group, asset), (group) and grand-total levels."""
-    j = star_failures(fact, dim).select(
-        F.col("dm.group_name").alias("group_name"), F.col("dm.asset_id").alias("asset_id"),
-        F.col("fact.log_date").alias("log_date"))
+    j = star_failure_counts(fact, dim, ("log_date",))
     rolled = j.rollup("group_name", "asset_id", "log_date").agg(
-        _count().alias("failures"), F.grouping_id().alias("_gid"))
+        F.sum("failures").cast("long").alias("failures"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "asset")
              .when(F.col("_gid") == 3, "group").otherwise("all"))
     return rolled.select(level.alias("level"), "group_name", "asset_id", "log_date", "failures")
@@ -150,9 +150,8 @@ def asset_levels(fact: DataFrame) -> DataFrame:
 
 def top_assets_by_group(fact: DataFrame, dim: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` assets with most star-joined failures in each group, ties kept."""
-    counts = (star_failures(fact, dim)
-              .groupBy(F.col("dm.group_name").alias("group_name"), F.col("dm.asset_id").alias("asset_id"))
-              .agg(_count().alias("failures")))
+    counts = (star_failure_counts(fact, dim).groupBy("group_name", "asset_id")
+              .agg(F.sum("failures").cast("long").alias("failures")))
     return rank_within(counts, ["group_name"], "failures", descending=True, out="rnk", max_rank=k).select(
         "group_name", "asset_id", "failures", "rnk")
 

@@ -20,6 +20,7 @@ from plantwatch.plans.layers import (
     Layers,
     failures,
     parse_log_lines,
+    star_failure_counts,
     with_layers,
     with_sensor_id,
 )
@@ -185,16 +186,22 @@ def reconcile(lines: DataFrame, relation: DataFrame) -> DataFrame:
     f3 = C.split_fields("line", "\t", 3)[2]
     rows = lines.select((F.col("line") == "").alias("_empty"),
                         C.text_to_bigint(C.sensor_code(f3)).alias("sensor_id"))
-    j = rows.join(fanout, "sensor_id", "left")
+    # One row per (empty flag, sensor) before the join, so the join sees sensors, not lines.
+    per_sensor = rows.groupBy("_empty", "sensor_id").agg(_count().alias("_n"))
+    j = per_sensor.join(fanout, "sensor_id", "left")
     silver = ~F.col("_empty")
     no_sensor = silver & F.col("sensor_id").isNull()
     unmapped = silver & F.col("sensor_id").isNotNull() & F.col("_bridge_rows").isNull()
     mapped = silver & F.col("_bridge_rows").isNotNull()
+
+    def total(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
     agg = j.agg(
-        _count().alias("raw_lines"), F.count(F.when(F.col("_empty"), 1)).alias("empty_lines"),
-        F.count(F.when(silver, 1)).alias("silver_rows"), F.count(F.when(no_sensor, 1)).alias("no_sensor"),
-        F.count(F.when(unmapped, 1)).alias("unmapped"), F.count(F.when(mapped, 1)).alias("mapped"),
-        F.coalesce(F.sum(F.when(mapped, F.col("_bridge_rows"))), F.lit(0)).alias("fact_rows"))
+        total(F.lit(True)).alias("raw_lines"), total(F.col("_empty")).alias("empty_lines"),
+        total(silver).alias("silver_rows"), total(no_sensor).alias("no_sensor"),
+        total(unmapped).alias("unmapped"), total(mapped).alias("mapped"),
+        F.coalesce(F.sum(F.when(mapped, F.col("_n") * F.col("_bridge_rows"))), F.lit(0)).alias("fact_rows"))
     return agg.select("raw_lines", "empty_lines", "silver_rows", "no_sensor", "unmapped", "mapped",
                       (F.col("fact_rows") - F.col("mapped")).alias("fanout_extra"),
                       F.col("fact_rows").cast("long").alias("fact_rows"))
@@ -208,17 +215,18 @@ def consistency(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """
     err = failures(fact)
     known_ids = dim.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
-    dims = dim.where(F.col("asset_id").isNotNull())
-    q1 = err.join(dims, "asset_id").agg(_count().cast("double").alias("v"))
-    per_group = (err.join(dims, "asset_id").groupBy("group_name")
-                 .agg(_count().alias("_t"), F.count_distinct("asset_id").alias("_a")))
+    joined = star_failure_counts(fact, dim)
+    q1 = joined.agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("double").alias("v"))
+    per_group = (joined.groupBy("group_name")
+                 .agg(F.sum("failures").alias("_t"), F.count_distinct("asset_id").alias("_a")))
     q3 = (average_failures_per_asset_by_group(fact, dim).alias("q3")
           .join(per_group.select("group_name", "_a").alias("pg"),
                 F.col("q3.group_name").eqNullSafe(F.col("pg.group_name"))))
     q4 = rank_sensor_failures(fact, dim)
     parts = [
         err.agg(_count().cast("double").alias("v")).withColumn("m", F.lit("error_facts")),
-        err.join(known_ids, "asset_id", "left_semi").agg(_count().cast("double").alias("v"))
+        err.where(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(_count().alias("_c"))
+        .join(known_ids, "asset_id", "left_semi").agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("double").alias("v"))
         .withColumn("m", F.lit("known_asset_facts")),
         q1.withColumn("m", F.lit("q1")),
         q3.agg(F.coalesce(F.round(F.sum(F.col("avg_failures_per_asset") * F.col("_a"))), F.lit(0.0))

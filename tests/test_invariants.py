@@ -118,3 +118,29 @@ def test_core_plans_push_filters_and_avoid_python(spark, scratch):
 def test_top_asset_uses_top_k(spark):
     p = _plan(analyses.most_failing_asset(spark, scale_dir(RAW)))
     assert "TakeOrderedAndProject" in p
+
+
+def test_empty_input_answers(spark):
+    from plantwatch import schemas
+
+    fact = spark.createDataFrame([], schemas.GOLD_FACT_SENSOR_LOG)
+    dim = spark.createDataFrame([], schemas.GOLD_DIM_ASSETS)
+    assert [tuple(r) for r in analyses.count_total_failures(fact, dim).collect()] == [(0,)]
+    assert analyses.find_most_failing_asset(fact, dim).count() == 0
+    assert analyses.average_failures_per_asset_by_group(fact, dim).count() == 0
+    assert analyses.rank_sensor_failures(fact, dim).count() == 0
+
+
+def test_duplicate_dimension_rows_multiply_and_ties_break(spark):
+    from plantwatch import schemas
+
+    fact = spark.createDataFrame(
+        [(1, 10, None, None, "ERROR", None, None), (2, 20, None, None, "ERROR", None, None),
+         (3, 20, None, None, "error", None, None), (4, None, None, None, "ERROR", None, None)],
+        schemas.GOLD_FACT_SENSOR_LOG)
+    dim = spark.createDataFrame([(10, "a", "g"), (10, "a", "g"), (20, "b", None), (None, "x", "g")],
+                                schemas.GOLD_DIM_ASSETS)
+    assert analyses.count_total_failures(fact, dim).first()[0] == 3
+    assert tuple(analyses.find_most_failing_asset(fact, dim).first()) == (2, 10, "a", "g")
+    got = sorted((r[1] or "", r[0]) for r in analyses.average_failures_per_asset_by_group(fact, dim).collect())
+    assert got == [("", 1.0), ("g", 2.0)]
