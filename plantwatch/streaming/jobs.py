@@ -88,11 +88,14 @@ def stream_line_dedup(spark: SparkSession, landing_dir: str, out_dir: str, check
 
     Spark's streaming deduplication keeps every seen line in its state
     store; no watermark bounds it because lines without a time, and repeats
-    days apart, must still be recognised.  Within a batch (one file) all
-    copies share their path and landing time, so any copy is the first.
+    days apart, must still be recognised.  The state is keyed by the line's
+    SHA-256 digest (32 bytes, whatever the line's length) while emitted rows
+    carry the full text.  Within a batch (one file) all copies share their
+    path and landing time, so any copy is the first.
     """
     lines = read_landing(spark, landing_dir).where(F.col("line") != "")
-    dedup = lines.dropDuplicates(["line"]).select("line", "file_path", "file_modified")
+    dedup = (lines.withColumn("_digest", F.sha2("line", 256)).dropDuplicates(["_digest"])
+             .select("line", "file_path", "file_modified"))
     _run(dedup.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
     return spark.read.parquet(out_dir)
 
