@@ -71,18 +71,19 @@ def write_silver_equipment(spark: SparkSession, raw_dir: str, warehouse: str | N
 
 
 def write_gold_dim_assets(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The asset dimension, built from the silver equipment table."""
-    wh = _wh(spark, warehouse)
-    equipment = write_silver_equipment(spark, raw_dir, wh)
-    return _write_read(spark, L.gold_dim_assets(equipment), wh, GOLD_DIM)
+    """The asset dimension, built from the equipment records of the landed files."""
+    layers = L.Layers(spark, raw_dir)
+    return _write_read(spark, layers.dim, _wh(spark, warehouse), GOLD_DIM)
 
 
 def write_gold_fact_sensor_log(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The day-partitioned fact, built from the silver readings and bridge tables."""
-    wh = _wh(spark, warehouse)
-    logs = write_silver_sensor_logs(spark, raw_dir, wh)
-    relation = write_silver_sensor_relation(spark, raw_dir, wh)
-    return _write_read(spark, L.gold_fact_sensor_log(logs, relation), wh, GOLD_FACT, ("log_date",))
+    """The day-partitioned fact, built in one pass from the landed log lines and the bridge.
+
+    :func:`full_refresh` instead builds it from the silver tables it has just
+    written, so all five tables come from one run.
+    """
+    layers = L.Layers(spark, raw_dir)
+    return _write_read(spark, layers.fact, _wh(spark, warehouse), GOLD_FACT, ("log_date",))
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -50,6 +50,17 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return conform(df, schema) if schema is not None else df
 
 
+def clustered_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The ``rebalance`` hint shuffles rows by the partition columns and lets
+    AQE size the tasks: a large day is split over several tasks (and
+    files) and small days are coalesced, so each partition folder gets a few
+    well-sized files instead of one small file per upstream task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
                     partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``.
@@ -57,7 +68,7 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
     Static partition overwrite: every existing partition is removed first, so
     a day that left the source leaves no stale partition behind.
     """
-    out = conform(df, schema)
+    out = clustered_for_write(conform(df, schema), partition_by)
     w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -67,7 +78,7 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
 def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
                          partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay untouched."""
-    out = conform(df, schema)
+    out = clustered_for_write(conform(df, schema), partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -100,3 +100,18 @@ def test_stored_layers_answer_like_raw_layers(spark, scratch):
     pruned = stored.fact.where(F.col("log_date") == "2024-03-05").groupBy("asset_id").count()
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan
+
+
+def test_top10_export_is_one_ordered_csv(spark, scratch):
+    from plantwatch.plans.analyses import export_top10_ranking, top10_ranking
+
+    out = os.path.join(scratch, "top10")
+    export_top10_ranking(spark, scale_dir("sf0.01"), out)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
+        text = fh.read().splitlines()
+    assert text[0] == "rnk,failures,asset_id,name,group_name"
+    keys = [(int(line.split(",")[2]), int(line.split(",")[0])) for line in text[1:]]
+    assert keys == sorted(keys)
+    assert len(text) - 1 == top10_ranking(spark, scale_dir("sf0.01")).count()
