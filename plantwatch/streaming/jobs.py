@@ -11,10 +11,12 @@ Every job keeps its progress in a checkpoint folder and survives restarts:
   whose commit log makes the output exactly-once;
 * :func:`stream_line_dedup` and :func:`stream_sensor_state` use Spark's own
   stateful operators (deduplication, aggregation);
-* the event-time jobs (:func:`stream_hourly_failures`,
-  :func:`stream_sliding_failures`, :func:`stream_failure_alerts`,
-  :func:`stream_failure_sessions`) run in ``foreachBatch`` and keep their
-  state as per-batch partial aggregates written under ``batch_id=N``.  A
+* :func:`stream_sliding_failures` keeps running window counts in Spark's
+  aggregation state and writes changed windows each batch;
+* the other event-time jobs (:func:`stream_hourly_failures`,
+  :func:`stream_failure_alerts`, :func:`stream_failure_sessions`) run in
+  ``foreachBatch`` and keep their state as per-batch partial aggregates
+  written under ``batch_id=N``.  A
   replayed batch overwrites its own partition, so a restart neither loses
   nor repeats rows, and results are sums over the partials, which are
   pre-aggregated and small next to the input.
@@ -199,23 +201,31 @@ def stream_hourly_failures(spark: SparkSession, landing_dir: str, relation: Data
 
 def stream_sliding_failures(spark: SparkSession, landing_dir: str, relation: DataFrame, dim: DataFrame,
                             state_dir: str, checkpoint: str) -> DataFrame:
-    """Failures per equipment group in one-hour windows sliding every 15 minutes; no rows dropped."""
+    """Failures per equipment group in one-hour windows sliding every 15 minutes; no rows dropped.
+
+    Spark's streaming aggregation keeps the running count of every
+    ``(group, window)`` in its state store (no watermark, since late rows
+    still count); each batch writes the windows it changed (update mode)
+    under ``batch_id=N`` and the latest version of each window is the result.
+    """
     relation = static_side(relation)
     d = static_side(dim.where(F.col("asset_id").isNotNull()).select("asset_id", "group_name"))
+    facts = _failure_facts(read_landing(spark, landing_dir), relation).where(
+        F.col("asset_id").isNotNull()).join(d, "asset_id")
+    agg = facts.groupBy("group_name", F.window("log_datetime", "1 hour", "15 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("failures"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        f = _failure_facts(batch, relation).where(F.col("asset_id").isNotNull()).join(d, "asset_id")
-        part = (f.groupBy("group_name", F.window("log_datetime", "1 hour", "15 minutes").alias("w"))
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select("group_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "failures"))
-        _write_partial(part, state_dir, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _write_partial(batch.select("group_name", F.col("w.start").alias("window_start"),
+                                    F.col("w.end").alias("window_end"), "failures"), state_dir, batch_id)
 
-    _run(read_landing(spark, landing_dir).writeStream.foreachBatch(process), checkpoint)
-    parts = _read_or_empty(spark, state_dir, "group_name string, window_start timestamp_ntz, "
-                                             "window_end timestamp_ntz, failures long, batch_id int")
-    return parts.groupBy("group_name", "window_start", "window_end").agg(
-        F.sum("failures").cast("long").alias("failures"))
+    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    versions = _read_or_empty(spark, state_dir, "group_name string, window_start timestamp_ntz, "
+                                                "window_end timestamp_ntz, failures long, batch_id int")
+    latest = versions.groupBy("group_name", "window_start", "window_end").agg(
+        F.max(F.struct("batch_id", "failures")).alias("_v"))
+    return latest.select("group_name", "window_start", "window_end",
+                         F.col("_v.failures").cast("long").alias("failures"))
 
 
 def stream_failure_alerts(spark: SparkSession, landing_dir: str, relation: DataFrame, state_dir: str,

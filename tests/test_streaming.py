@@ -113,3 +113,17 @@ def test_hourly_late_rows_follow_the_watermark(spark, scratch):
         want[(a, h)] = want.get((a, h), 0) + 1
     assert sorted((r["asset_id"], r["window_start"], r["failures"]) for r in got.collect()) == sorted(
         (a, h, n) for (a, h), n in want.items())
+
+
+def test_sliding_windows_survive_restart(spark, scratch):
+    from tests.conftest import duck_over
+
+    raw = scale_dir("sf0.001")
+    lay = Layers(spark, raw)
+    landing, state, ckpt = (os.path.join(scratch, x) for x in ("landing", "state", "ckpt"))
+    land(raw, landing, only=set(range(12)))
+    jobs.stream_sliding_failures(spark, landing, lay.relation, lay.dim, state, ckpt)
+    land(raw, landing, only=set(range(12, 40)))
+    got = jobs.stream_sliding_failures(spark, landing, lay.relation, lay.dim, state, ckpt)
+    want = duck_over(raw).execute(jobs.STREAMING_SLIDING_FAILURES_SQL).fetchall()
+    assert _rows(got) == normalized(want)
