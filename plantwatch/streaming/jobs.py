@@ -11,10 +11,10 @@ Every job keeps its progress in a checkpoint folder and survives restarts:
   whose commit log makes the output exactly-once;
 * :func:`stream_line_dedup` and :func:`stream_sensor_state` use Spark's own
   stateful operators (deduplication, aggregation);
-* :func:`stream_sliding_failures` keeps running window counts in Spark's
-  aggregation state and writes changed windows each batch;
-* the other event-time jobs (:func:`stream_hourly_failures`,
-  :func:`stream_failure_alerts`, :func:`stream_failure_sessions`) run in
+* :func:`stream_sliding_failures` and :func:`stream_failure_alerts` keep
+  running window counts in Spark's aggregation state and write the windows
+  each batch changed under ``batch_id=N``;
+* :func:`stream_hourly_failures` and :func:`stream_failure_sessions` run in
   ``foreachBatch`` and keep their state as per-batch partial aggregates
   written under ``batch_id=N``.  A
   replayed batch overwrites its own partition, so a restart neither loses
@@ -232,36 +232,39 @@ def stream_failure_alerts(spark: SparkSession, landing_dir: str, relation: DataF
                           checkpoint: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Alerts for assets with at least ``threshold`` failures in a fixed ten-minute window.
 
-    Each batch stores its partial counts; a window whose running total first
-    reaches the threshold in a batch is written once to the alert table.
-    Returns the alerting windows with their full counts.
+    Spark's streaming aggregation keeps each window's running count (no rows
+    are dropped for lateness).  Each batch writes the windows it changed,
+    and an alert for every changed window at or over the threshold that has
+    no alert yet, so each window is alerted once; the alert table only
+    holds alerting windows, which keeps that check small.  Returns the
+    alerting windows with their full counts.
     """
     relation = static_side(relation)
     counts_dir = os.path.join(state_dir, "counts")
     alerts_dir = os.path.join(state_dir, "alerts")
+    facts = _failure_facts(read_landing(spark, landing_dir), relation).where(F.col("asset_id").isNotNull())
+    agg = facts.groupBy("asset_id", F.window("log_datetime", "10 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("failures"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        f = _failure_facts(batch, relation).where(F.col("asset_id").isNotNull())
-        part = (f.groupBy("asset_id", F.window("log_datetime", "10 minutes").alias("w"))
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select("asset_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "failures"))
-        _write_partial(part, counts_dir, batch_id)
-        all_parts = spark.read.parquet(counts_dir).where(F.col("batch_id") <= batch_id)
-        before = all_parts.where(F.col("batch_id") < batch_id).groupBy("asset_id", "window_start").agg(
-            F.sum("failures").alias("_before"))
-        now = all_parts.groupBy("asset_id", "window_start", "window_end").agg(F.sum("failures").alias("failures"))
-        crossing = (now.join(before, ["asset_id", "window_start"], "left")
-                    .where((F.col("failures") >= threshold) & (F.coalesce("_before", F.lit(0)) < threshold))
-                    .drop("_before"))
-        _write_partial(crossing, alerts_dir, batch_id)
-
-    _run(read_landing(spark, landing_dir).writeStream.foreachBatch(process), checkpoint)
-    parts = _read_or_empty(spark, counts_dir, "asset_id long, window_start timestamp_ntz, "
-                                              "window_end timestamp_ntz, failures long, batch_id int")
-    totals = parts.groupBy("asset_id", "window_start", "window_end").agg(
-        F.sum("failures").cast("long").alias("failures"))
-    return totals.where(F.col("failures") >= threshold)
+        changed = batch.select("asset_id", F.col("w.start").alias("window_start"),
+                               F.col("w.end").alias("window_end"), "failures").persist()
+        _write_partial(changed, counts_dir, batch_id)
+        raised = _read_or_empty(spark, alerts_dir, "asset_id long, window_start timestamp_ntz, "
+                                                   "window_end timestamp_ntz, failures long, batch_id int")
+        earlier = raised.where(F.col("batch_id") < batch_id).select("asset_id", "window_start")
+        new_alerts = changed.where(F.col("failures") >= threshold).join(
+            earlier, ["asset_id", "window_start"], "left_anti")
+        _write_partial(new_alerts, alerts_dir, batch_id)
+        changed.unpersist()
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    versions = _read_or_empty(spark, counts_dir, "asset_id long, window_start timestamp_ntz, "
+                                                 "window_end timestamp_ntz, failures long, batch_id int")
+    latest = versions.groupBy("asset_id", "window_start", "window_end").agg(
+        F.max(F.struct("batch_id", "failures")).alias("_v"))
+    return latest.select("asset_id", "window_start", "window_end",
+                         F.col("_v.failures").cast("long").alias("failures")).where(F.col("failures") >= threshold)
 
 
 def stream_failure_sessions(spark: SparkSession, landing_dir: str, relation: DataFrame, state_dir: str,

@@ -127,3 +127,18 @@ def test_sliding_windows_survive_restart(spark, scratch):
     got = jobs.stream_sliding_failures(spark, landing, lay.relation, lay.dim, state, ckpt)
     want = duck_over(raw).execute(jobs.STREAMING_SLIDING_FAILURES_SQL).fetchall()
     assert _rows(got) == normalized(want)
+
+
+def test_each_alert_written_once(spark, scratch):
+    raw = scale_dir("sf0.01")
+    lay = Layers(spark, raw)
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    land(raw, landing)
+    got = jobs.stream_failure_alerts(spark, landing, lay.relation, state, os.path.join(scratch, "ckpt"), threshold=3)
+    alerts = spark.read.parquet(os.path.join(state, "alerts"))
+    keys = [(r["asset_id"], r["window_start"]) for r in alerts.collect()]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {(r["asset_id"], r["window_start"]) for r in got.collect()}
+    f = lay.fact.where((F.col("log_type") == "ERROR") & F.col("log_datetime").isNotNull() & F.col("asset_id").isNotNull())
+    exact = f.groupBy("asset_id", F.window("log_datetime", "10 minutes").alias("w")).count().where("count >= 3")
+    assert set(keys) == {(r["asset_id"], r["w"]["start"]) for r in exact.collect()}
