@@ -89,6 +89,27 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(keep, "file_path", "left_semi").select("file_path", "file_modified", "line")
 
 
+def parse_steps(lines: DataFrame) -> DataFrame:
+    """Every intermediate value of the log-line parse, one row per non-empty line.
+
+    For inspecting why a line parsed as it did: the raw fields, the texts
+    each rule extracts, the typed silver values and the gold decimals.
+    """
+    f1, f2, f3, _f4, f5, f6 = C.split_fields("line", "\t", 6)
+    date_text = C.bracketed_text(f1)
+    temp_text, vib_text = C.temperature_text(f5), C.vibration_text(f6)
+    code = C.sensor_code(f3)
+    temp, vib = C.reading_to_double(temp_text), C.reading_to_double(vib_text)
+    kind = F.when(C.is_dash_time(date_text), "dash_time").when(C.is_slash_date(date_text), "slash_date")
+    return lines.where(F.col("line") != "").select(
+        "file_path", "line", date_text.alias("date_text"), kind.alias("date_kind"),
+        C.parse_log_datetime(date_text).alias("log_datetime"), f2.alias("log_type"),
+        f3.alias("sensor_text"), code.alias("sensor_code"), C.text_to_bigint(code).alias("sensor_id"),
+        temp_text.alias("temperature_text"), temp.alias("temperature"),
+        C.to_gold_reading(temp).alias("gold_temperature"),
+        vib_text.alias("vibration_text"), vib.alias("vibration"), C.to_gold_reading(vib).alias("gold_vibration"))
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines written two or more times in the same file."""
     return (lines.where(F.col("line") != "").groupBy("file_path", "line").agg(_count().alias("copies"))
@@ -331,6 +352,11 @@ def redelivered_lines_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return first_deliveries(Layers(spark, raw_dir).log_lines)
 
 
+def log_parse_steps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each log line with every intermediate value of its parse."""
+    return parse_steps(Layers(spark, raw_dir).log_lines)
+
+
 def repeated_lines_within_file(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Log lines written more than once in the same file."""
     return repeated_lines(Layers(spark, raw_dir).log_lines)
@@ -564,3 +590,29 @@ SELECT file_path, MAX(file_modified) AS file_modified, COUNT(*) AS lines,
        MIN(ts) AS min_event, MAX(ts) AS max_event
 FROM q GROUP BY file_path
 """
+
+LOG_PARSE_STEPS_SQL = """
+SELECT file_path, line, d AS date_text,
+       CASE WHEN regexp_matches(d, '^\\d{4}-\\d{2}-\\d{1,2} \\d{1,2}:\\d{1,2}:\\d{1,2}$') THEN 'dash_time'
+            WHEN regexp_matches(d, '^\\d{4}/\\d{2}/\\d{1,2}$') THEN 'slash_date' END AS date_kind,
+       CASE WHEN regexp_matches(d, '^\\d{4}-\\d{2}-\\d{1,2} \\d{1,2}:\\d{1,2}:\\d{1,2}$')
+                 THEN try_strptime(d, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_matches(d, '^\\d{4}/\\d{2}/\\d{1,2}$') THEN try_strptime(d, '%Y/%m/%d') END AS log_datetime,
+       f2 AS log_type, f3 AS sensor_text, code AS sensor_code,
+       CASE WHEN regexp_matches(code, '^[+-]?\\d+$') THEN TRY_CAST(code AS BIGINT) END AS sensor_id,
+       t AS temperature_text, temperature,
+       TRY_CAST(CAST(temperature AS VARCHAR) AS DECIMAL(10,3)) AS gold_temperature,
+       v AS vibration_text, vibration,
+       TRY_CAST(CAST(vibration AS VARCHAR) AS DECIMAL(10,3)) AS gold_vibration
+FROM (
+  SELECT *,
+         CASE WHEN t <> 'err' AND regexp_matches(trim(t), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+              THEN TRY_CAST(trim(t) AS DOUBLE) END AS temperature,
+         CASE WHEN v <> 'err' AND regexp_matches(trim(v), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+              THEN TRY_CAST(trim(v) AS DOUBLE) END AS vibration
+  FROM (SELECT file_path, line, f2, f3, regexp_extract(f3, 'sensor\\[(\\d+)\\]:', 1) AS code,
+               split_part(f5, ',', 1) AS t, replace(f6, ')', '') AS v, regexp_extract(f1, '\\[(.*?)\\]', 1) AS d
+        FROM (SELECT file_path, line, nullif(s[1], '') AS f1, nullif(s[2], '') AS f2, nullif(s[3], '') AS f3,
+                     nullif(s[5], '') AS f5, nullif(s[6], '') AS f6
+              FROM (SELECT *, string_split(line, chr(9)) AS s FROM sensor_log_lines WHERE line <> ''))))
+"""
