@@ -144,3 +144,22 @@ def test_duplicate_dimension_rows_multiply_and_ties_break(spark):
     assert tuple(analyses.find_most_failing_asset(fact, dim).first()) == (2, 10, "a", "g")
     got = sorted((r[1] or "", r[0]) for r in analyses.average_failures_per_asset_by_group(fact, dim).collect())
     assert got == [("", 1.0), ("g", 2.0)]
+
+
+def test_no_nested_loop_or_cartesian_joins(spark):
+    import re
+
+    from plantwatch.plans import equipment, monitoring, sequences
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = scale_dir("sf0.001")
+        for df in (analyses.sensor_failure_ranking(spark, raw), sequences.time_between_failures(spark, raw),
+                   sequences.failure_streaks(spark, raw), monitoring.top_assets_per_group(spark, raw),
+                   sequences.sensor_silence_gaps(spark, raw), equipment.failures_by_group_as_of_event(spark, raw),
+                   quality.answer_consistency_check(spark, raw)):
+            joins = set(re.findall(r"(\w*Join\w*|CartesianProduct)", _plan(df)))
+            assert not joins & {"BroadcastNestedLoopJoin", "CartesianProduct"}, joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
