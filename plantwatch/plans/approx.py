@@ -48,15 +48,14 @@ def heavy_failing_sensors(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Sensors causing at least ``share`` of all failure facts.
 
     Counts per sensor are a combinable aggregate whose result has one row
-    per sensor; the total is a one-row aggregate attached by a constant key,
-    and only sensors at or over the share are kept, so the reported counts
-    are exact and the answer holds at most ``1 / share`` rows.
+    per sensor; the total is a scalar subquery, and only sensors at or over
+    the share are kept, so the reported counts are exact and the answer
+    holds at most ``1 / share`` rows.
     """
     f = failures(fact)
     counts = f.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("failures"))
-    total = f.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    j = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return j.where(F.col("failures") >= F.lit(share) * F.col("_total")).select("sensor_id", "failures")
+    total = f.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("failures") >= F.lit(share) * total).select("sensor_id", "failures")
 
 
 def sampled_group_failures(fact: DataFrame, dim: DataFrame, fraction: float = 0.01,

@@ -68,12 +68,11 @@ def failure_features(logs_with_id: DataFrame, train_end) -> DataFrame:
                        is_failure("log_type").cast("double").alias("label"))
     history = (rows.where(F.col("log_date") < F.lit(train_end)).groupBy("sensor_id")
                .agg(F.avg("label").alias("sensor_rate"), F.count(F.lit(1)).alias("sensor_lines")))
-    prior = rows.where(F.col("log_date") < F.lit(train_end)).agg(F.avg("label").alias("_prior"))
-    j = rows.join(history, "sensor_id", "left").withColumn("_one", F.lit(1)).join(
-        F.broadcast(prior.withColumn("_one", F.lit(1))), "_one")
-    return j.select("*", F.coalesce("sensor_rate", "_prior").alias("sensor_failure_rate"),
+    prior = rows.where(F.col("log_date") < F.lit(train_end)).agg(F.avg("label")).scalar()
+    j = rows.join(history, "sensor_id", "left")
+    return j.select("*", F.coalesce(F.col("sensor_rate"), prior).alias("sensor_failure_rate"),
                     F.log1p(F.coalesce("sensor_lines", F.lit(0))).alias("sensor_volume")).drop(
-        "_one", "_prior", "sensor_rate", "sensor_lines")
+        "sensor_rate", "sensor_lines")
 
 
 FEATURES = ["temperature", "vibration", "temp_missing", "vib_missing", "hour", "sensor_failure_rate", "sensor_volume"]
@@ -116,9 +115,9 @@ def forecast_next_day(fact: DataFrame, history_days: int = HISTORY_DAYS) -> Data
     next day, floored at zero, next to the recent mean for comparison.
     """
     f = failures(fact).where(F.col("asset_id").isNotNull() & F.col("log_date").isNotNull())
-    last = f.agg(F.max("log_date").alias("_last")).withColumn("_one", F.lit(1))
+    last = f.agg(F.max("log_date")).scalar()
     daily = f.groupBy("asset_id", "log_date").agg(F.count(F.lit(1)).alias("failures"))
-    assets = daily.select("asset_id").distinct().withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
+    assets = daily.select("asset_id").distinct().withColumn("_last", last)
     grid = assets.select("asset_id", "_last", F.explode(F.sequence(
         F.date_sub("_last", history_days - 1), F.col("_last"))).alias("log_date"))
     series = grid.join(daily, ["asset_id", "log_date"], "left").fillna(0, ["failures"])

@@ -184,13 +184,11 @@ def asset_percentiles(fact: DataFrame) -> DataFrame:
               .agg(_failure_count().alias("failures")))
     placed = global_positions(counts, [F.col("failures").asc(), F.col("asset_id").asc()])
     first_of_tie = placed.groupBy("failures").agg(F.min("position").alias("_rank"))
-    # One row holding the number of assets, attached through a constant key (a proven one-row broadcast).
-    n = placed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    res = (placed.join(first_of_tie, "failures").withColumn("_one", F.lit(1))
-           .join(F.broadcast(n), "_one"))
-    pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
+    n = placed.agg(F.count(F.lit(1))).scalar()
+    res = placed.join(first_of_tie, "failures")
+    pct = F.when(n <= 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (n - 1))
     return res.select("asset_id", "failures", pct.cast("double").alias("pct_rank"),
-                      F.ceil(F.lit(10) * F.col("position") / F.col("_n")).cast("int").alias("decile"))
+                      F.ceil(F.lit(10) * F.col("position") / n).cast("int").alias("decile"))
 
 
 # --- (spark, raw_dir) forms ----------------------------------------------------------
