@@ -93,3 +93,17 @@ def test_forecast_follows_a_linear_trend(spark):
     fact = spark.createDataFrame(rows, schemas.GOLD_FACT_SENSOR_LOG)
     got = {r["asset_id"]: (r["forecast_date"], round(r["forecast"], 9)) for r in forecast_next_day(fact).collect()}
     assert got == {1: (base + dt.timedelta(days=14), 15.0), 2: (base + dt.timedelta(days=14), 1.0)}
+
+
+def test_sensor_state_merge_equals_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from plantwatch.plans.layers import Layers
+    from plantwatch.plans.sequences import latest_sensor_state, merge_sensor_state
+    from tests.conftest import normalized, scale_dir
+
+    logs = Layers(spark, scale_dir("odd")).logs_with_id
+    early = logs.where(F.col("log_datetime") < "2024-03-16")
+    late = logs.where((F.col("log_datetime") >= "2024-03-16") | F.col("log_datetime").isNull())
+    merged = merge_sensor_state(latest_sensor_state(early), latest_sensor_state(late))
+    assert normalized(merged.collect()) == normalized(latest_sensor_state(logs).collect())
