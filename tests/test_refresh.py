@@ -115,3 +115,12 @@ def test_top10_export_is_one_ordered_csv(spark, scratch):
     keys = [(int(line.split(",")[2]), int(line.split(",")[0])) for line in text[1:]]
     assert keys == sorted(keys)
     assert len(text) - 1 == top10_ranking(spark, scale_dir("sf0.01")).count()
+
+
+def test_command_line_full_refresh(spark, scratch, capsys):
+    from plantwatch.__main__ import main
+
+    wh = os.path.join(scratch, "wh")
+    assert main(["full-refresh", "--raw", scale_dir("sf0.001"), "--warehouse", wh]) == 0
+    out = capsys.readouterr().out
+    assert f"gold fact rows: {Layers(spark, scale_dir('sf0.001')).fact.count()}" in out
