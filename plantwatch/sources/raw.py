@@ -41,16 +41,22 @@ def read_landed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# A scan with at most this many splits is spread over the cores before parsing.
+NARROW_SCAN_SPLITS = 16
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer splits than cores.
+    """Round-robin the rows over the cluster's cores when the scan yields only a handful of splits.
 
     A landed table stored as one large Parquet row group is read by a single
-    task, which would then parse every line alone.  On a cluster the input
-    has far more splits than cores and this is a no-op, so the raw lines are
-    never shuffled at scale.
+    task, which would then parse every line alone.  Only scans of at most
+    ``NARROW_SCAN_SPLITS`` splits (and fewer splits than cores) are spread, so
+    a large input, which always has many splits, is never shuffled just to
+    fill idle cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores and splits <= NARROW_SCAN_SPLITS else df
 
 
 def _with_file_columns(df: DataFrame) -> DataFrame:
