@@ -28,6 +28,9 @@ from plantwatch.llm.words import mix, shingles_of, slices, words_of
 
 #: N-grams that one task multiplies at once; larger blocks are cut and compared piece by piece.
 BLOCK_NGRAMS = 1 << 21
+#: Size of the filter that spares texts without a possible partner the second pass.
+BITMAP_BITS = 1 << 25
+_BIT = f"pmod(xxhash64(id), {BITMAP_BITS}L)"
 #: Entries expanded at a time while overlaps are accumulated.
 _EXPAND = 1 << 21
 
@@ -121,16 +124,27 @@ def _described(words: int, percent: int):
     return run
 
 
-def _with_sets(words: int):
+def _with_sets(words: int, bitmap: np.ndarray):
+    """Sets of the texts whose bit is on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
-            row, gram, _, node = _sets(b.column("text"), words)
-            out = pa.RecordBatch.from_arrays([b.column("id"), b.column("node"), b.column("block"), b.column("pieces"),
-                                              _lists(row, gram, b.num_rows)], ["id", "node", "block", "pieces", "grams"])
-            yield out.filter(pa.array(node == b.column("node").to_numpy()))
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            on = bitmap[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)
+            for b in slices(iter([batch.filter(pa.array(on > 0))]), "text"):
+                row, gram, _, node = _sets(b.column("text"), words)
+                yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(node), _lists(row, gram, b.num_rows)], ["id", "node", "grams"])
     return run
 
 
+def bitmap_of(ids: DataFrame) -> np.ndarray:
+    """``BITMAP_BITS`` bits, on where an id of the table hashes to; the size is fixed, whatever the table's."""
+    words = (ids.select(F.expr(_BIT).alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("word")).toArrow())
+    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
+    bitmap[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
+    return bitmap
+
+
 def linked_rows(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> np.ndarray:
     """For each of ``n`` sets, the smallest row it is linked with, directly or through others.
 
@@ -221,8 +235,10 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
                        .agg(F.min("id").alias("id"), F.first("size").alias("size")), "nodes")
     members = work.store(nodes.join(blocks, "node").withColumnRenamed("component", "block"), "members")
     pieces = members.groupBy("block").agg(F.ceil(F.sum("size") / block_ngrams).cast("int").alias("pieces"))
-    sets = (texts.join(members.join(pieces, "block").select("id", "node", "block", "pieces"), "id")
-            .mapInArrow(_with_sets(words), f"id {id_type}, node long, block long, pieces int, grams array<long>"))
+    # the filter may let other texts pass, the join does not
+    sets = (texts.where("id IS NOT NULL").withColumn("bit", F.expr(_BIT))
+            .mapInArrow(_with_sets(words, bitmap_of(members)), f"id {id_type}, node long, grams array<long>")
+            .join(members.join(pieces, "block").select("id", "node", "block", "pieces"), ["id", "node"]))
     # a block that was cut is compared piece against piece
     own = F.pmod(F.xxhash64("node"), F.col("pieces"))
     links = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
