@@ -93,8 +93,8 @@ def _coded(near: Near, end_log: float):
             far_ends = pa.array(np.searchsorted(far_doc[new], np.arange(n + 1)).astype(np.int32))
             columns = {"id": b.column("id"), "held_out": b.column("held_out"),
                        "symbols": pa.ListArray.from_arrays(ends, pa.array(symbols)),
-                       "near_log": pa.array(np.bincount(w.doc, log, n) + end_log),
-                       "grouped_log": pa.array(np.bincount(w.doc, log * (own < 0), n)),
+                       "near_log": pa.array(np.bincount(w.doc, log, n) + float(end_log)),
+                       "grouped_log": pa.array(np.bincount(w.doc, log * (own < 0), n).astype(float)),
                        "near_words": pa.array(np.bincount(w.doc, found, n).astype(np.int64)),
                        "far": pa.ListArray.from_arrays(far_ends, pa.array(far_word[new].view(np.int64))),
                        "times": pa.ListArray.from_arrays(far_ends, pa.array(times.astype(np.int32)))}
@@ -177,7 +177,7 @@ def _scored(tree: SuffixTree, group_log: np.ndarray):
                 symbols, size = lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy()
                 log = tree.score(contexts(symbols, size, len(tree.levels)), symbols) - group_log[symbols]
                 doc = np.repeat(np.arange(b.num_rows), size)
-                yield pa.RecordBatch.from_arrays([*b.drop_columns(["symbols"]).columns, pa.array(size.astype(np.int64)), pa.array(np.bincount(doc, log, b.num_rows))],
+                yield pa.RecordBatch.from_arrays([*b.drop_columns(["symbols"]).columns, pa.array(size.astype(np.int64)), pa.array(np.bincount(doc, log, b.num_rows).astype(float))],
                                                  [c for c in b.schema.names if c != "symbols"] + ["n_tokens", "tree_log"])
     return run
 
