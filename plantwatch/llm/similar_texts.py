@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.stored import Workspace, connected_components
+from plantwatch.llm.stored import Workspace, connected_components, free_name
 from plantwatch.llm.words import mix, shingles_of, slices, words_of
 
 #: N-grams that one task multiplies at once; larger blocks are cut and compared piece by piece.
 BLOCK_NGRAMS = 1 << 21
-#: Size of the filter that spares texts without a possible partner the second pass.
+#: Size of the filters that spare rows without a possible partner a shuffle.
 BITMAP_BITS = 1 << 25
-_BIT = f"pmod(xxhash64(id), {BITMAP_BITS}L)"
 #: Entries expanded at a time while overlaps are accumulated.
 _EXPAND = 1 << 21
 
@@ -124,27 +123,43 @@ def _described(words: int, percent: int):
     return run
 
 
+def bitmap_of(numbers: DataFrame) -> np.ndarray:
+    """``BITMAP_BITS`` bits, on where a number of the one column lands; the size is fixed, whatever the table's."""
+    bit = F.pmod(F.col(numbers.columns[0]), F.lit(BITMAP_BITS))
+    words = (numbers.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("word")).toArrow())
+    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
+    bitmap[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _is_on(bitmap: np.ndarray, number: np.ndarray) -> np.ndarray:
+    bit = number & (BITMAP_BITS - 1)
+    return (bitmap[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)) > 0
+
+
+def _shared_keys(bitmap: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 1_000):
+                keys = batch.column("keys").slice(k, 1_000)
+                key = keys.flatten().to_numpy()
+                node = np.repeat(batch.column("node").slice(k, 1_000).fill_null(0).to_numpy(), keys.value_lengths().to_numpy())
+                on = _is_on(bitmap, key)
+                yield pa.RecordBatch.from_arrays([pa.array(key[on]), pa.array(node[on])], ["key", "node"])
+    return run
+
+
 def _with_sets(words: int, bitmap: np.ndarray):
-    """Sets of the texts whose bit is on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column("bit").to_numpy()
-            on = bitmap[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)
-            for b in slices(iter([batch.filter(pa.array(on > 0))]), "text"):
+            on = _is_on(bitmap, batch.column("number").to_numpy())
+            for b in slices(iter([batch.filter(pa.array(on))]), "text"):
                 row, gram, _, node = _sets(b.column("text"), words)
                 yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(node), _lists(row, gram, b.num_rows)], ["id", "node", "grams"])
     return run
 
 
-def bitmap_of(ids: DataFrame) -> np.ndarray:
-    """``BITMAP_BITS`` bits, on where an id of the table hashes to; the size is fixed, whatever the table's."""
-    words = (ids.select(F.expr(_BIT).alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("word")).toArrow())
-    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
-    bitmap[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
-    return bitmap
-
-
 def linked_rows(row: np.ndarray, gram: np.ndarray, n: int, percent: int) -> np.ndarray:
     """For each of ``n`` sets, the smallest row it is linked with, directly or through others.
 
@@ -225,7 +240,8 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     id_type = texts.schema["id"].dataType.simpleString()
     rows = work.store(texts.mapInArrow(_described(words, percent), f"id {id_type}, size long, node long, keys array<long>"), "rows")
 
-    keyed = rows.select(F.explode("keys").alias("key"), "node")
+    repeated = rows.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key")
+    keyed = rows.select("node", "keys").mapInArrow(_shared_keys(bitmap_of(repeated)), "key long, node long")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", "b")
     candidates = keyed.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b")
     blocks = connected_components(work, candidates, "blocks")
@@ -236,8 +252,8 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = work.store(nodes.join(blocks, "node").withColumnRenamed("component", "block"), "members")
     pieces = members.groupBy("block").agg(F.ceil(F.sum("size") / block_ngrams).cast("int").alias("pieces"))
     # the filter may let other texts pass, the join does not
-    sets = (texts.where("id IS NOT NULL").withColumn("bit", F.expr(_BIT))
-            .mapInArrow(_with_sets(words, bitmap_of(members)), f"id {id_type}, node long, grams array<long>")
+    sets = (texts.where("id IS NOT NULL").withColumn("number", F.xxhash64("id"))
+            .mapInArrow(_with_sets(words, bitmap_of(members.select(F.xxhash64("id")))), f"id {id_type}, node long, grams array<long>")
             .join(members.join(pieces, "block").select("id", "node", "block", "pieces"), ["id", "node"]))
     # a block that was cut is compared piece against piece
     own = F.pmod(F.xxhash64("node"), F.col("pieces"))
@@ -255,14 +271,25 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group the row with the smallest id stays, with all its columns.
+    """The documents without near copies: of each group the one with the smallest id stays, with all its columns.
 
-    Rows that repeat an id count as copies, so one of them stays; rows without id all stay.
+    Rows that repeat an id are one document and stay or go together; rows without id all stay.
     """
     groups = group_similar_texts(docs, id_column, text_column, words, percent)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    unnamed = docs.where(F.col(id_column).isNull())
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column]).unionByName(unnamed)
+    copies = Workspace(docs.sparkSession, "copies").store(
+        groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct(), "copies")
+    number, bitmap = free_name(docs, "number"), bitmap_of(copies.select(F.xxhash64(id_column)))
+
+    def passing(suspect: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                on = _is_on(bitmap, b.column(number).to_numpy())
+                yield b.filter(pa.array(on == suspect)).drop_columns([number])
+        return docs.withColumn(number, F.xxhash64(id_column)).mapInArrow(run, docs.schema)
+
+    # only documents that may be copies have to be looked up
+    looked_up = passing(True).join(copies, id_column, "left_anti").select(*docs.columns)
+    return passing(False).unionAll(looked_up)
 
 
 def similar_documents(spark, sf_dir: str) -> DataFrame:
