@@ -23,7 +23,7 @@ DASH_TIME_PATTERN = r"^\d{4}-\d{2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # The reading text that means "no value".
 ERR_SENTINEL = "err"
 
@@ -137,6 +137,18 @@ def json_string(variant: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
+def strict_json(text: Column | str) -> Column:
+    """A text parsed as JSON, or NULL if anything follows the first value.
+
+    Parsing alone ignores what comes after a value.  Put into an array and into an
+    object, such a text is invalid in at least one of them or gives more than one element.
+    """
+    t = _col(text)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"a":'), t, F.lit("}")))
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.try_parse_json(t))
+
+
 def is_json_object(variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
 

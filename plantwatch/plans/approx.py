@@ -7,7 +7,6 @@ large or skewed the group is.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +61,14 @@ def sampled_group_failures(fact: DataFrame, dim: DataFrame, fraction: float = 0.
                            seed: int | None = None) -> DataFrame:
     """Failures per group estimated from a Bernoulli sample of star-joined fact rows, with a 95% interval.
 
-    Every joined row is kept independently with probability ``fraction``;
+    Only failures are sampled: rows are drawn independently, so leaving out the
+    other levels first changes nothing.  Every joined row is kept independently with probability ``fraction``;
     the estimate is the sampled count over ``fraction`` and the interval is
     the normal approximation of the binomial count.
     """
-    joined = star_failures_all_levels(fact, dim)
+    joined = star_failures_all_levels(failures(fact), dim)
     sample = joined.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = (sample.where(F.col("log_type") == "ERROR").groupBy("group_name")
+    counts = (sample.groupBy("group_name")
               .agg(F.count(F.lit(1)).alias("sampled")))
     est = F.col("sampled") / F.lit(fraction)
     half = F.lit(Z_95) * F.sqrt(F.col("sampled") * F.lit(1 - fraction)) / F.lit(fraction)
@@ -103,18 +103,12 @@ def sampled_failure_estimate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sampled_group_failures(lay.fact, lay.dim)
 
 
-def interval_half_width(sampled: int, fraction: float) -> float:
-    """Half width of the 95% interval for a sampled count (for callers checking coverage)."""
-    return Z_95 * math.sqrt(sampled * (1 - fraction)) / fraction
-
-
 __all__ = [
     "approx_distinct_sensors_per_day",
     "approx_reading_percentiles",
     "approx_top_failing_sensors",
     "distinct_sensors_per_day",
     "heavy_failing_sensors",
-    "interval_half_width",
     "reading_percentiles",
     "sampled_failure_estimate",
     "sampled_group_failures",

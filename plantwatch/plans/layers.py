@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions import cleaning as C
-from plantwatch.sources.raw import read_landed, spread_if_narrow
+from plantwatch.sources.raw import read_landed
 
 LOG_COLUMNS = ["sensor_code", "log_type", "temperature", "vibration", "log_datetime"]
 FACT_COLUMNS = ["sensor_id", "asset_id", "temperature", "vibration", "log_type", "log_datetime", "log_date"]
@@ -79,7 +79,7 @@ def parse_equipment_lines(equipment_lines: DataFrame, keep: tuple[str, ...] = ()
     ``group_name`` only when they are JSON strings (kept exactly as written
     after unescaping).  A line that is not a JSON object gives all NULLs.
     """
-    v = F.try_parse_json("line")
+    v = C.strict_json("line")
     return equipment_lines.where(F.col("line") != F.lit("")).select(
         *keep,
         C.json_long(v, "equipment_id").alias("equipment_id"),
@@ -135,16 +135,6 @@ def failures(fact: DataFrame) -> DataFrame:
     return fact.where(C.is_failure("log_type"))
 
 
-def star_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Failures joined to every dimension row with the same non-null ``asset_id``.
-
-    The dimension is aliased ``dm`` so callers can pick its columns.
-    """
-    f = failures(fact).where(F.col("asset_id").isNotNull())
-    d = dim.where(F.col("asset_id").isNotNull()).alias("dm")
-    return f.alias("fact").join(d, F.col("fact.asset_id") == F.col("dm.asset_id"), "inner")
-
-
 def star_failure_counts(fact: DataFrame, dim: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Failures counted per ``asset_id`` (and ``keys`` of the fact), then joined to the dimension.
 
@@ -176,7 +166,7 @@ class Layers:
 
     @cached_property
     def log_lines(self) -> DataFrame:
-        return spread_if_narrow(self.landed("sensor_log_lines"))
+        return self.landed("sensor_log_lines")
 
     @cached_property
     def map_lines(self) -> DataFrame:

@@ -7,7 +7,10 @@ on the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,19 +20,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions.cleaning import is_failure
-from plantwatch.plans.layers import Layers, failures
+from plantwatch.plans.layers import Layers
 
 REGIMES = 4
 SEED = 7
 HOLDOUT_DAYS = 7
-HISTORY_DAYS = 14
+#: Longer than this without any line, and days beyond count as misdated.
+LONGEST_PAUSE_DAYS = 31
 
 
 def _finite(c: str) -> F.Column:
-    return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < F.lit(1e6))
+    return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < F.lit(float("inf")))
+
 
+def recorded_span(days: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day of the recorded span, leaving out misdated lines; None without any date.
 
-def cluster_readings(logs: DataFrame, k: int = REGIMES, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+    ``days`` has one date column.  The span reaches from the day in the middle of all
+    rows in both directions until nothing was logged for ``LONGEST_PAUSE_DAYS``.  Only one row per
+    calendar day comes to the driver.
+    """
+    c = days.columns[0]
+    counted = sorted(tuple(r) for r in days.where(F.col(c).isNotNull()).groupBy(c).count().collect())
+    if not counted:
+        return None
+    half, middle = sum(n for _, n in counted) / 2, 0
+    while half > counted[middle][1]:
+        half -= counted[middle][1]
+        middle += 1
+    first = last = middle
+    while first and (counted[first][0] - counted[first - 1][0]).days <= LONGEST_PAUSE_DAYS:
+        first -= 1
+    while last + 1 < len(counted) and (counted[last + 1][0] - counted[last][0]).days <= LONGEST_PAUSE_DAYS:
+        last += 1
+    return counted[first][0], counted[last][0]
+
+
+def fit_converged(stages: Callable[[int], list], rows: DataFrame, rounds: Callable[[PipelineModel], int]) -> PipelineModel:
+    """Fit a pipeline, allowing more rounds until it stops on its own."""
+    allowed = 100
+    while True:
+        model = Pipeline(stages=stages(allowed)).fit(rows)
+        if rounds(model) < allowed:
+            return model
+        allowed *= 4
+
+
+def cluster_readings(logs: DataFrame, k: int = REGIMES, tol: float = 1e-6) -> DataFrame:
     """Operating regimes of (temperature, vibration): k-means on standardized readings until convergence.
 
     Returns one row per regime with its size, centre and ranges in original
@@ -37,12 +74,11 @@ def cluster_readings(logs: DataFrame, k: int = REGIMES, max_iter: int = 100, tol
     """
     rows = logs.where(_finite("temperature") & _finite("vibration")).select(
         "temperature", "vibration", is_failure("log_type").cast("int").alias("_fail"))
-    pipe = Pipeline(stages=[
+    model = fit_converged(lambda allowed: [
         VectorAssembler(inputCols=["temperature", "vibration"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(k=k, seed=SEED, maxIter=max_iter, tol=tol, featuresCol="_features", predictionCol="regime"),
-    ])
-    model = pipe.fit(rows)
+        KMeans(k=k, seed=SEED, maxIter=allowed, tol=tol, featuresCol="_features", predictionCol="regime"),
+    ], rows, lambda m: m.stages[-1].summary.numIter)
     scored = model.transform(rows)
     return scored.groupBy("regime").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -84,18 +120,17 @@ def train_failure_classifier(logs_with_id: DataFrame, holdout_days: int = HOLDOU
     Returns one row per held-out day with lines, actual and predicted
     failures, accuracy, and the held-out area under the ROC curve.
     """
-    last_day = logs_with_id.where(F.col("log_datetime").isNotNull()).agg(
-        F.max(F.to_date("log_datetime"))).first()[0]
+    first_day, last_day = recorded_span(logs_with_id.select(F.to_date("log_datetime")))
     train_end = F.date_sub(F.lit(last_day), holdout_days - 1)
-    data = failure_features(logs_with_id, train_end)
+    dated = logs_with_id.where(F.to_date("log_datetime").between(F.lit(first_day), F.lit(last_day)))
+    data = failure_features(dated, train_end)
     train = data.where(F.col("log_date") < train_end)
     test = data.where(F.col("log_date") >= train_end)
-    pipe = Pipeline(stages=[
+    model = fit_converged(lambda allowed: [
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipe.fit(train)
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=allowed, regParam=0.01),
+    ], train, lambda m: m.stages[-1].summary.totalIterations)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     return scored.groupBy("log_date").agg(
@@ -106,29 +141,28 @@ def train_failure_classifier(logs_with_id: DataFrame, holdout_days: int = HOLDOU
     ).withColumn("holdout_auc", F.lit(float(auc)))
 
 
-def forecast_next_day(fact: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Next-day failure forecast per asset from a linear trend over its recent daily counts.
+def forecast_next_day(fact: DataFrame) -> DataFrame:
+    """Next-day failure forecast per asset from a linear trend over its whole daily history.
 
-    Daily counts (days without failures count zero) over the last
-    ``history_days`` days feed a least-squares line per asset, computed
-    with grouped regression aggregates; the forecast is the line at the
-    next day, floored at zero, next to the recent mean for comparison.
+    Every asset with a reading gets a forecast, and days without failures count as
+    zero.  The least-squares line needs only each asset's sum of failures and of
+    failures times day, so no row per asset and day is made up.  The forecast is the
+    line at the day after the recorded span, floored at zero, next to the daily mean.
     """
-    f = failures(fact).where(F.col("asset_id").isNotNull() & F.col("log_date").isNotNull())
-    last = f.agg(F.max("log_date")).scalar()
-    daily = f.groupBy("asset_id", "log_date").agg(F.count(F.lit(1)).alias("failures"))
-    assets = daily.select("asset_id").distinct().withColumn("_last", last)
-    grid = assets.select("asset_id", "_last", F.explode(F.sequence(
-        F.date_sub("_last", history_days - 1), F.col("_last"))).alias("log_date"))
-    series = grid.join(daily, ["asset_id", "log_date"], "left").fillna(0, ["failures"])
-    x = F.datediff("log_date", "_last").cast("double")
-    y = F.col("failures").cast("double")
-    fit = series.groupBy("asset_id", "_last").agg(
-        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.avg(y).alias("recent_mean"))
-    return fit.select("asset_id", F.date_add("_last", 1).alias("forecast_date"),
-                      F.greatest(F.lit(0.0), F.coalesce(F.col("intercept") + F.col("slope"), F.col("recent_mean")))
-                      .alias("forecast"), "recent_mean", "slope")
+    span = recorded_span(fact.select("log_date"))
+    first, last = span or (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+    n = (last - first).days + 1
+    middle = (1 - n) / 2  # mean of the days counted back from the last one, which is 0
+    spread = n * (n * n - 1) / 12
+    dated = fact.where(F.col("asset_id").isNotNull() & F.col("log_date").between(F.lit(first), F.lit(last)))
+    failed = F.when(is_failure("log_type"), 1.0).otherwise(0.0)
+    sums = dated.groupBy("asset_id").agg(
+        (F.sum(failed) / n).alias("daily_mean"),
+        F.sum(failed * (F.datediff("log_date", F.lit(last)) - F.lit(middle))).alias("_moment"))
+    slope = F.col("_moment") / F.lit(spread) if n > 1 else F.lit(None).cast("double")
+    trend = F.col("daily_mean") + F.coalesce(slope, F.lit(0.0)) * F.lit(1 - middle)
+    return sums.select("asset_id", F.date_add(F.lit(last), 1).alias("forecast_date"),
+                       F.greatest(F.lit(0.0), trend).alias("forecast"), "daily_mean", slope.alias("slope"))
 
 
 def reading_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:

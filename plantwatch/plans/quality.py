@@ -66,7 +66,7 @@ def quarantine_log_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_equipment_lines(equipment_lines: DataFrame) -> DataFrame:
     """Non-empty equipment lines that give no usable record, with the first failing check."""
-    v = F.try_parse_json("line")
+    v = C.strict_json("line")
     rows = equipment_lines.where(F.col("line") != "").select(
         "file_path", "line_no", "line",
         C.is_json_object(v).alias("_obj"), C.json_long(v, "equipment_id").alias("_id"),
@@ -292,30 +292,28 @@ def duplicate_pairs(relation: DataFrame) -> DataFrame:
             .groupBy("equipment_id", "sensor_id").agg(_count().alias("copies")).where(F.col("copies") >= 2))
 
 
-def equipment_components(relation: DataFrame, max_iterations: int = 100) -> DataFrame:
+def equipment_components(relation: DataFrame) -> DataFrame:
     """Connected components of equipment linked by shared sensors (smallest id labels a component).
 
-    Label propagation over the equipment-sensor graph: each round gives every
-    sensor the smallest label of its equipment and every equipment the
-    smallest label of its sensors, until no label changes.  Rounds grow with
-    the graph's diameter, not its size; each round is two combinable
-    aggregates, and labels are checkpointed every round to cut the lineage.
+    Each round gives every sensor the smallest label of its equipment and every
+    equipment the smallest label of its sensors, then follows each label to its
+    own label, so labels travel twice as far from round to round.  It ends when
+    no label changes.  Labels are checkpointed every round to cut the lineage.
     """
     checkpoint_root(relation.sparkSession)
     edges = (relation.where(F.col("sensor_id").isNotNull() & F.col("equipment_id").isNotNull())
              .select("equipment_id", "sensor_id").distinct().checkpoint(eager=True))
     labels = edges.select("equipment_id").distinct().withColumn("label", F.col("equipment_id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         sensor_label = edges.join(labels, "equipment_id").groupBy("sensor_id").agg(F.min("label").alias("_sl"))
-        proposed = edges.join(sensor_label, "sensor_id").groupBy("equipment_id").agg(F.min("_sl").alias("_new"))
-        nxt = (labels.join(proposed, "equipment_id", "left")
-               .select("equipment_id", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                       (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"))
-               .checkpoint(eager=True))
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("equipment_id", "label")
-        if changed == 0:
-            break
+        near = edges.join(sensor_label, "sensor_id").groupBy("equipment_id").agg(F.min("_sl").alias("_near"))
+        own = near.select(F.col("equipment_id").alias("_near"), F.col("_near").alias("_far"))
+        following = (labels.join(near, "equipment_id").join(own, "_near")
+                     .select("equipment_id", F.col("_far").alias("label"), (F.col("_far") < F.col("label")).alias("_changed"))
+                     .checkpoint(eager=True))
+        changed = not following.where("_changed").isEmpty()
+        labels = following.select("equipment_id", "label")
     sizes = labels.groupBy("label").agg(_count().alias("size"))
     return labels.join(sizes, "label").select("equipment_id", F.col("label").alias("component"), "size")
 

@@ -43,12 +43,6 @@ LOG_FIELDS = T.StructType([
     T.StructField("vibration_value", T.StringType()),
 ])
 
-# The sensor map CSV, bound by position.
-RELATION_FIELDS = T.StructType([
-    T.StructField("equipment_id", T.StringType()),
-    T.StructField("sensor_id", T.StringType()),
-])
-
 # Warehouse tables.
 SILVER_EQUIPMENTS = T.StructType([
     T.StructField("equipment_id", T.LongType()),

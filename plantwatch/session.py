@@ -15,8 +15,6 @@ settings the jobs are tuned for (AQE with skew-join splitting, UTC, no UI).
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,11 +60,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """The warehouse folder for job outputs named by the session."""
     return spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")

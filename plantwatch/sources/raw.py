@@ -1,6 +1,6 @@
 """Readers for landed raw inputs.
 
-Two shapes of input are supported and give the same DataFrames downstream:
+Two forms of input are supported and give the same DataFrames downstream:
 
 * landed *line tables*: Parquet tables holding one row per line of each
   landed file (``sensor_log_lines``, ``sensor_map_lines``,
@@ -8,7 +8,7 @@ Two shapes of input are supported and give the same DataFrames downstream:
   (``equipment_exports``), read with :func:`read_landed`;
 * the landed *files* themselves (``*.log``, ``*.csv``, ``*.jsonl``, JSON array
   exports), read with the ``read_*_files`` functions, which turn files into the
-  same line-table shape using Spark's file metadata columns.
+  same line-table layout using Spark's file metadata columns.
 
 All parsing and typing is left to :mod:`plantwatch.plans.layers`.
 """
@@ -41,24 +41,6 @@ def read_landed(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# A scan with at most this many splits is spread over the cores before parsing.
-NARROW_SCAN_SPLITS = 16
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields only a handful of splits.
-
-    A landed table stored as one large Parquet row group is read by a single
-    task, which would then parse every line alone.  Only scans of at most
-    ``NARROW_SCAN_SPLITS`` splits (and fewer splits than cores) are spread, so
-    a large input, which always has many splits, is never shuffled just to
-    fill idle cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits < cores and splits <= NARROW_SCAN_SPLITS else df
-
-
 def _with_file_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -102,7 +84,7 @@ def read_equipment_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Exported JSON array documents, one row per file, as the ``equipment_exports`` shape.
+    """Exported JSON array documents, one row per file, as the ``equipment_exports`` layout.
 
     The export id is not known from a bare file, so it is a stable hash of the
     path; ``exported_at`` is the file's modification time.

@@ -45,9 +45,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a whole table; with ``schema`` the stored columns are checked and ordered."""
-    df = spark.read.parquet(path)
-    return conform(df, schema) if schema is not None else df
+    """Read a whole table; with ``schema`` as declared, also if it holds no file or only null partitions."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def clustered_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -104,12 +103,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Save ``df`` as one CSV file with a header, rows in ``order_by`` order.
 
-    The rows are range-sorted across the cluster and then concatenated in
-    partition order by a single writer task, so only the final, already
-    reduced result passes through one task.
+    One writer task sorts and writes the final, already reduced result.  White space
+    around texts is kept, and an empty text is written as ``""``, a null as nothing.
     """
-    (df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+    (df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
+     .write.mode("overwrite").option("header", True).option("emptyValue", '""').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def register_tables(spark: SparkSession, warehouse: str, tables: dict[str, T.StructType],

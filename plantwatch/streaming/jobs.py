@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed log lines.
 
 The stream source is a landing folder that receives one file per landed log
-file, each holding that file's rows in the ``sensor_log_lines`` shape
+file, each holding that file's rows in the ``sensor_log_lines`` layout
 (``file_path, file_modified, line``).  Files are taken one per micro-batch,
 oldest first, so batches follow landing order.
 
@@ -36,7 +36,6 @@ from plantwatch.functions.cleaning import is_failure, ntz_literal
 from plantwatch.operators.sequence import gap_sessions
 from plantwatch.plans.layers import (
     PARSED_LOG_LINES_SQL,
-    gold_dim_assets,
     gold_fact_sensor_log,
     silver_sensor_logs,
     with_layers,
@@ -301,13 +300,6 @@ def stream_failure_sessions(spark: SparkSession, landing_dir: str, relation: Dat
                     F.col("events").alias("failures"))
 
 
-def static_dimension(equipment_lines: DataFrame) -> DataFrame:
-    """The asset dimension from equipment lines, for stream-static joins."""
-    from plantwatch.plans.layers import silver_equipment
-
-    return gold_dim_assets(silver_equipment(equipment_lines))
-
-
 # --- Reference SQL (DuckDB): the final result each job must reach once all files are processed -------------
 
 _FACT_WITH_FILES_SQL = """

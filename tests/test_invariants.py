@@ -96,8 +96,7 @@ def test_classifier_beats_chance_on_held_out_days(spark):
 def test_clusters_cover_every_finite_reading(spark):
     lay = Layers(spark, scale_dir(RAW))
     clusters = models.cluster_readings(lay.logs).collect()
-    n = lay.logs.where(F.col("temperature").isNotNull() & F.col("vibration").isNotNull()
-                       & (F.abs("temperature") < 1e6) & (F.abs("vibration") < 1e6)).count()
+    n = lay.logs.where(F.col("temperature").isNotNull() & F.col("vibration").isNotNull()).count()
     assert len(clusters) == models.REGIMES and sum(r["readings"] for r in clusters) == n
 
 
