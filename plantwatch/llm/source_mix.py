@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.stored import free_name
+from plantwatch.llm.stored import Workspace, free_name
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -64,7 +64,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     rate; a source without any characters has the rate ``size``.  All columns stay.  Rows
     that repeat an id are repeated alike.  An empty table gives an empty mix.
     """
-    rates = repetition_rates(docs, weights, temperature, size, source_column, text_column)
+    # a stored table has a known size, so Spark broadcasts it if it is small and spares the texts a shuffle by source
+    rates = Workspace(docs.sparkSession, "source-mix").store(
+        repetition_rates(docs, weights, temperature, size, source_column, text_column), "rates")
     names = {c: free_name(docs, c) for c in ("mix_source", "mix_rate", "mix_copy", "mix_order")}
     rates = rates.withColumnsRenamed({c: names[c] for c in rates.columns})
     copies = poisson(F.col(names["mix_rate"]), uniform(F.lit(seed), F.col(id_column)))
