@@ -7,20 +7,22 @@ as their sizes or their accumulated overlap rule them out.
 
 Finding the blocks is exact.  If the Jaccard similarity of two sets is at least
 t, they differ in at most ``d = (1-t)/(1+t) * (|x|+|y|)`` n-grams.  Deal the
-n-grams of both into more than d parts by hash: at least one part is then equal
-in both.  So every text emits a key per part, and texts with an equal key belong
-to one block.  A key covers several n-grams, so passages or phrases that many
-texts share do not bring unrelated texts together.
+n-grams of both into m parts by hash: at least m - d parts are then equal in both.
+Every text has a key per part, and of these only the d + 1 that fewest texts have
+are needed: two sets that match have one of them in common.  A text with more than
+d keys of its own matches nothing, and passages or phrases that many texts share
+do not bring unrelated texts together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.llm.stored import Workspace, connected_components, free_name
@@ -28,6 +30,8 @@ from plantwatch.llm.words import mix, shingles_of, slices, words_of
 
 #: N-grams that one task multiplies at once; larger blocks are cut and compared piece by piece.
 BLOCK_NGRAMS = 1 << 21
+#: Parts beyond those that may differ, as one in so many of these: more parts tell texts apart better and cost more keys.
+SPARE_SHARE = 6
 #: Size of the filters that spare rows without a possible partner a shuffle.
 BITMAP_BITS = 1 << 25
 #: Entries expanded at a time while overlaps are accumulated.
@@ -35,39 +39,47 @@ _EXPAND = 1 << 21
 
 
 def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bands of set sizes: first size, number of parts, and empty parts allowed, per band.
+    """Bands of set sizes: first size, number of parts, and most parts that may differ, per band.
 
     A set can only match sets of its own band and the two next to it.
     """
-    first, parts, spare = [1], [], []
+    first, parts, differ = [1], [], []
     ratio = (100 / percent) ** 2
     while first[-1] <= largest or len(parts) < 2:
         lo = first[-1]
         hi = max(lo + 1, int(lo * ratio))
-        differ = (100 - percent) * 2 * (hi - 1) // (100 + percent)
-        empty = (differ + 1) * np.exp(-lo / (differ + 1))
-        spare.append(ceil(empty + 3 * sqrt(empty)) if differ else 0)
-        parts.append(differ + 1 + spare[-1])
+        d = (100 - percent) * 2 * (hi - 1) // (100 + percent)
+        wanted = 1 + d + d // SPARE_SHARE
+        empty = wanted * np.exp(-lo / wanted)
+        differ.append(d)
+        parts.append(wanted + (ceil(empty + 3 * sqrt(empty)) if d else 0))
         first.append(hi)
-    return np.array(first), np.array(parts), np.array(spare)
+    return np.array(first), np.array(parts), np.array(differ)
 
 
-def part_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) of every block key; ``row`` and ``gram`` are sorted, ``size`` is per row.
+class Keys(NamedTuple):
+    """Block keys in groups: a set's ``need`` rarest keys of a group hold one of any matching set's."""
 
-    Empty parts give no key.  A pair could then be missed only if both sets have
-    more empty parts than their band allows, so such sets emit the keys of a
-    prefix filter as well: their smallest n-gram hashes, enough for any two
-    matching sets to share one.
+    row: np.ndarray
+    group: np.ndarray
+    key: np.ndarray
+    need: np.ndarray
+
+
+def part_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int) -> Keys:
+    """The block keys of every set; ``row`` and ``gram`` are sorted, ``size`` is per row.
+
+    Groups 0 and 1 hold the keys of the parts, dealt as in the set's own band and
+    the next one.  Empty parts give no key.  A pair could then be missed only if both
+    sets have so many empty parts that all their equal parts may be empty, so such sets
+    have their n-grams as keys as well, in groups 2 and 3.
     """
     if not len(row):
-        return row, gram
-    first, parts, spare = size_bands(percent, int(size.max()))
+        return Keys(row, row, gram, row)
+    first, parts, differ = size_bands(percent, int(size.max()))
     band = np.searchsorted(first, size, "right") - 1
     reaches_up = 100 * size // percent >= first[band + 1]
-    start = np.cumsum(size) - size
-    place = np.arange(len(row)) - start[row]
-    rows, keys = [], []
+    found = []
     for up in (0, 1):
         use = (size > 0) & (reaches_up if up else True)
         b = np.minimum(band + up, len(parts) - 1)
@@ -82,13 +94,11 @@ def part_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int)
         part = np.arange(len(total)) - offset[owner]
         full = np.bincount(slot, minlength=len(total)) > 0
         salt = mix((b[owner] * 2_000_003 + part).astype(np.uint64))
-        rows.append(owner[full])
-        keys.append(mix(total[full] + salt[full]))
-        thin = use & (np.bincount(owner[~full], minlength=len(size)) > spare[b])
-        prefix = thin[row] & (place <= size[row] + (-percent * size[row]) // 100)
-        rows.append(row[prefix])
-        keys.append(mix(gram[prefix] ^ mix(b[row[prefix]].astype(np.uint64) + np.uint64(1 << 40))))
-    return np.concatenate(rows), np.concatenate(keys)
+        found.append((owner[full], up, mix(total[full] + salt[full]), differ[b[owner[full]]] + 1))
+        thin = use & (np.bincount(owner[~full], minlength=len(size)) >= parts[b] - differ[b])
+        r, g = row[thin[row]], gram[thin[row]]
+        found.append((r, 2 + up, mix(g ^ mix(b[r].astype(np.uint64) + np.uint64(1 << 40))), size[r] + (-percent * size[r]) // 100 + 1))
+    return Keys(*(np.concatenate(x) for x in zip(*((r, np.full(len(r), group), key, need) for r, group, key, need in found))))
 
 
 def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -114,12 +124,17 @@ def _described(words: int, percent: int):
             use = first & b.column("id").is_valid().to_numpy(zero_copy_only=False) & (size > 0)
             keep = use[row]
             renumber = np.cumsum(use) - 1
-            r, k = part_keys(renumber[row[keep]], gram[keep], size[use], percent)
-            r = np.flatnonzero(use)[r]
-            order = np.argsort(r, kind="stable")
+            found = part_keys(renumber[row[keep]], gram[keep], size[use], percent)
+            r = np.flatnonzero(use)[found.row]
+            order = np.lexsort((found.group, r))
+            r, group = r[order], found.group[order]
+            last = np.append((r[1:] != r[:-1]) | (group[1:] != group[:-1]), True)[:len(r)]
+            held = np.diff(np.flatnonzero(last), prepend=-1)
+            spare = held - found.need[order][last]
             yield pa.RecordBatch.from_arrays(
-                [b.column("id"), pa.array(size), pa.array(node, mask=size == 0), _lists(r[order], k[order], b.num_rows)],
-                ["id", "size", "node", "keys"])
+                [b.column("id"), pa.array(size), pa.array(node, mask=size == 0), _lists(r, found.key[order], b.num_rows),
+                 _lists(r[last], held, b.num_rows), _lists(r[last], spare, b.num_rows)],
+                ["id", "size", "node", "keys", "held", "spare"])
     return run
 
 
@@ -142,11 +157,15 @@ def _shared_keys(bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1_000):
-                keys = batch.column("keys").slice(k, 1_000)
-                key = keys.flatten().to_numpy()
-                node = np.repeat(batch.column("node").slice(k, 1_000).fill_null(0).to_numpy(), keys.value_lengths().to_numpy())
+                part = batch.slice(k, 1_000)
+                key, held, spare = (part.column(c).flatten().to_numpy() for c in ("keys", "held", "spare"))
+                groups = part.column("held").value_lengths().to_numpy()
+                node = np.repeat(part.column("node").fill_null(0).to_numpy(), groups)
+                place = np.arange(len(node)) - np.repeat(np.cumsum(groups) - groups, groups)
                 on = _is_on(bitmap, key)
-                yield pa.RecordBatch.from_arrays([pa.array(key[on]), pa.array(node[on])], ["key", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[on])] + [pa.array(np.repeat(x, held)[on]) for x in (node, place, spare)],
+                    ["key", "node", "part", "spare"])
     return run
 
 
@@ -238,12 +257,20 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     work = Workspace(spark, "similar-texts")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = work.store(texts.mapInArrow(_described(words, percent), f"id {id_type}, size long, node long, keys array<long>"), "rows")
+    rows = work.store(texts.mapInArrow(_described(words, percent), f"id {id_type}, size long, node long, keys array<long>, held array<long>, spare array<long>"), "rows")
 
     repeated = rows.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key")
-    keyed = rows.select("node", "keys").mapInArrow(_shared_keys(bitmap_of(repeated)), "key long, node long")
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", "b")
-    candidates = keyed.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b")
+    keyed = (rows.select("node", "keys", "held", "spare")
+             .mapInArrow(_shared_keys(bitmap_of(repeated)), "key long, node long, part long, spare long").distinct())
+    frequent = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    # of a text's keys, those that no other text has come first, so all shared ones beyond its spare keys are left
+    text = Window.partitionBy("node", "part")
+    rarest = work.store(
+        keyed.join(frequent, "key")
+        .select("key", "node", "spare", F.count("*").over(text).alias("shared"), F.row_number().over(text.orderBy("texts", "key")).alias("place"))
+        .where("place <= shared - spare").select("key", "node"), "rarest")
+    hubs = rarest.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", "b")
+    candidates = rarest.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b")
     blocks = connected_components(work, candidates, "blocks")
 
     # one text stands for all its copies

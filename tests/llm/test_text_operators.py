@@ -60,6 +60,26 @@ def groups(items: dict[int, object], linked) -> dict[int, int]:
     return {i: top(i) for i in ids}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_just_match_share_a_needed_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 19, 40, 63, 100, 250, 900, 4_000] * 8:
+        union = rng.integers(1, 2**63, size, dtype=np.uint64)
+        common = -(-percent * size // 100)
+        mine = common + int(rng.integers(0, size - common + 1))
+        a, b = np.sort(union[:mine]), np.sort(np.concatenate((union[:common], union[mine:])))
+        keys = similar_texts.part_keys(np.repeat([0, 1], [len(a), len(b)]), np.concatenate((a, b)), np.array([len(a), len(b)]), percent)
+        # any order of the keys will do, as long as it is the same for both
+        order = np.argsort(keys.key * np.uint64(rng.integers(2**62) * 2 + 1))
+        needed: list[set[int]] = [set(), set()]
+        seen: Counter = Counter()
+        for row, group, key, need in zip(*(x[order].tolist() for x in keys)):
+            if seen[row, group] < need:
+                needed[row].add(key)
+            seen[row, group] += 1
+        assert needed[0] & needed[1], (size, len(a), len(b))
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_texts_match_brute_force(docs, texts, words, percent):
     sets = {}
