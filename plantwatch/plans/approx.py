@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.plans.layers import Layers, failures
+from plantwatch.plans.layers import Layers, MappedReadings, count_failures, failures
 from plantwatch.schemas import GOLD_READING
 
 PERCENTILES = [0.5, 0.95, 0.99]
@@ -43,7 +43,7 @@ def distinct_sensors_per_day(logs_with_id: DataFrame) -> DataFrame:
         F.approx_count_distinct("sensor_id", DISTINCT_RSD).alias("sensors"))
 
 
-def heavy_failing_sensors(fact: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_failing_sensors(fact: DataFrame | MappedReadings, share: float = 0.01) -> DataFrame:
     """Sensors causing at least ``share`` of all failure facts.
 
     Counts per sensor are a combinable aggregate whose result has one row
@@ -51,9 +51,8 @@ def heavy_failing_sensors(fact: DataFrame, share: float = 0.01) -> DataFrame:
     the share are kept, so the reported counts are exact and the answer
     holds at most ``1 / share`` rows.
     """
-    f = failures(fact)
-    counts = f.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("failures"))
-    total = f.agg(F.count(F.lit(1))).scalar()
+    counts = count_failures(fact, "sensor_id")
+    total = counts.agg(F.sum("failures")).scalar()
     return counts.where(F.col("failures") >= F.lit(share) * total).select("sensor_id", "failures")
 
 
@@ -94,7 +93,7 @@ def approx_distinct_sensors_per_day(spark: SparkSession, raw_dir: str) -> DataFr
 
 def approx_top_failing_sensors(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sensors each causing at least one percent of all failures."""
-    return heavy_failing_sensors(Layers(spark, raw_dir).fact)
+    return heavy_failing_sensors(Layers(spark, raw_dir).mapped)
 
 
 def sampled_failure_estimate(spark: SparkSession, raw_dir: str) -> DataFrame:

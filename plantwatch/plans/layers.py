@@ -18,6 +18,7 @@ and pushes filters through the parse.
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +136,39 @@ def failures(fact: DataFrame) -> DataFrame:
     return fact.where(C.is_failure("log_type"))
 
 
-def star_failure_counts(fact: DataFrame, dim: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+class MappedReadings(NamedTuple):
+    """The fact before its join: typed readings with ``sensor_id``, and the bridge that maps them to assets."""
+
+    readings: DataFrame
+    relation: DataFrame
+
+
+def bridge_copies(relation: DataFrame) -> DataFrame:
+    """Distinct pairs of the bridge as ``sensor_id, asset_id, copies``: how often each pair is listed."""
+    return (relation.where(F.col("sensor_id").isNotNull())
+            .groupBy("sensor_id", F.col("equipment_id").alias("asset_id")).agg(F.count(F.lit(1)).alias("copies")))
+
+
+def count_failures(fact: DataFrame | MappedReadings, *keys: str) -> DataFrame:
+    """``failures`` per ``keys``, which are columns of the fact or ``log_hour``, the start of the event's hour.
+
+    Before its join, the fact is counted per sensor first, so the bridge join sees
+    counts instead of failure rows and a hot sensor is reduced on the map side.
+    """
+    def counted(rows: DataFrame, by: list[str]) -> DataFrame:
+        if "log_hour" in by:
+            rows = rows.where(F.col("log_datetime").isNotNull()).withColumn("log_hour", F.window("log_datetime", "1 hour")["start"])
+        return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("failures"))
+
+    if isinstance(fact, DataFrame):
+        return counted(failures(fact), list(keys))
+    readings = failures(fact.readings).where(F.col("sensor_id").isNotNull()).withColumn("log_date", F.to_date("log_datetime"))
+    per_sensor = counted(readings, ["sensor_id"] + [k for k in keys if k not in ("sensor_id", "asset_id")])
+    return (per_sensor.join(bridge_copies(fact.relation), "sensor_id").groupBy(*keys)
+            .agg(F.sum(F.col("failures") * F.col("copies")).cast("long").alias("failures")))
+
+
+def star_failure_counts(fact: DataFrame | MappedReadings, dim: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Failures counted per ``asset_id`` (and ``keys`` of the fact), then joined to the dimension.
 
     Gives one row per matching dimension row with ``failures``, the number of
@@ -144,8 +177,7 @@ def star_failure_counts(fact: DataFrame, dim: DataFrame, keys: tuple[str, ...] =
     instead of every failure row, whether or not the dimension is small
     enough to broadcast.
     """
-    counts = (failures(fact).where(F.col("asset_id").isNotNull())
-              .groupBy("asset_id", *keys).agg(F.count(F.lit(1)).alias("failures")))
+    counts = count_failures(fact, "asset_id", *keys).where(F.col("asset_id").isNotNull())
     d = dim.where(F.col("asset_id").isNotNull()).select("asset_id", "name", "group_name")
     return counts.join(d, "asset_id", "inner")
 
@@ -200,6 +232,11 @@ class Layers:
     def fact(self) -> DataFrame:
         return gold_fact_sensor_log(self.logs, self.relation)
 
+    @cached_property
+    def mapped(self) -> MappedReadings:
+        """The fact before its join, for answers that count first."""
+        return MappedReadings(self.logs_with_id, self.relation)
+
     @cached_property
     def logs_with_id(self) -> DataFrame:
         """Silver readings with the integer ``sensor_id`` (NULL when the code does not read)."""

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.functions.cleaning import is_failure, normalized_level
+from plantwatch.functions.cleaning import is_failure, normalized_level, to_gold_reading
 from plantwatch.operators.ranking import global_positions, rank_within
-from plantwatch.plans.layers import Layers, failures, star_failure_counts, with_layers
+from plantwatch.plans.layers import (Layers, MappedReadings, bridge_copies, count_failures, star_failure_counts,
+                                     with_layers)
 
 
 def _count() -> F.Column:
@@ -26,24 +27,22 @@ def _failure_count() -> F.Column:
 
 # --- DataFrame forms -------------------------------------------------------------
 
-def daily_asset_failures(fact: DataFrame) -> DataFrame:
+def daily_asset_failures(fact: DataFrame | MappedReadings) -> DataFrame:
     """Failures per ``(asset_id, log_date)``, NULLs as their own values; no dimension join."""
-    return failures(fact).groupBy("asset_id", "log_date").agg(_count().alias("failures"))
+    return count_failures(fact, "asset_id", "log_date")
 
 
-def daily_group_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def daily_group_failures(fact: DataFrame | MappedReadings, dim: DataFrame) -> DataFrame:
     """Star-joined failures per ``(group_name, log_date)`` with the distinct failing assets."""
     return (star_failure_counts(fact, dim, ("log_date",)).groupBy("group_name", "log_date")
             .agg(F.sum("failures").cast("long").alias("failures"), F.count_distinct("asset_id").alias("assets")))
 
 
-def hourly_asset_failures(fact: DataFrame) -> DataFrame:
+def hourly_asset_failures(fact: DataFrame | MappedReadings) -> DataFrame:
     """Failures per asset in fixed one-hour event-time windows (empty hours absent)."""
-    f = failures(fact).where(F.col("log_datetime").isNotNull())
-    return (f.groupBy("asset_id", F.window("log_datetime", "1 hour").alias("w"))
-            .agg(_count().alias("failures"))
-            .select("asset_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "failures"))
+    return count_failures(fact, "asset_id", "log_hour").select(
+        "asset_id", F.col("log_hour").alias("window_start"),
+        (F.col("log_hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "failures")
 
 
 def asset_failure_rate(fact: DataFrame) -> DataFrame:
@@ -71,11 +70,11 @@ def unmapped_sensors(logs_with_id: DataFrame, relation: DataFrame) -> DataFrame:
     return per_sensor.join(mapped, "sensor_id", "left_anti")
 
 
-def assets_with_no_failures(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def assets_with_no_failures(fact: DataFrame | MappedReadings, dim: DataFrame) -> DataFrame:
     """Dimension assets without any failure; name and group are their least non-null values."""
     assets = (dim.where(F.col("asset_id").isNotNull()).groupBy("asset_id")
               .agg(F.min("name").alias("name"), F.min("group_name").alias("group_name")))
-    failing = failures(fact).where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
+    failing = count_failures(fact, "asset_id").where(F.col("asset_id").isNotNull())
     return assets.join(failing, "asset_id", "left_anti")
 
 
@@ -108,8 +107,16 @@ def _exact_avg(c: str) -> F.Column:
     return F.sum(c).cast("double") / F.count(c)
 
 
-def daily_sensor_stats(fact: DataFrame) -> DataFrame:
+def daily_sensor_stats(fact: DataFrame | MappedReadings) -> DataFrame:
     """Per sensor and day: readings, and min/max/avg of temperature and vibration."""
+    if isinstance(fact, MappedReadings):
+        readings = fact.readings.where(F.col("sensor_id").isNotNull()).select(
+            "sensor_id", F.to_date("log_datetime").alias("log_date"),
+            to_gold_reading("temperature").alias("temperature"), to_gold_reading("vibration").alias("vibration"))
+        # a sensor listed n times has every reading n times, which leaves all but the count as it is
+        listed = bridge_copies(fact.relation).groupBy("sensor_id").agg(F.sum("copies").alias("_listed"))
+        return (daily_sensor_stats(readings).join(listed, "sensor_id")
+                .withColumn("readings", F.col("readings") * F.col("_listed")).drop("_listed"))
     return fact.where(F.col("log_date").isNotNull()).groupBy("sensor_id", "log_date").agg(
         _count().alias("readings"),
         F.min("temperature").alias("temp_min"), F.max("temperature").alias("temp_max"),
@@ -118,15 +125,14 @@ def daily_sensor_stats(fact: DataFrame) -> DataFrame:
         _exact_avg("vibration").alias("vib_avg"))
 
 
-def weekly_hour_profile(fact: DataFrame) -> DataFrame:
+def weekly_hour_profile(fact: DataFrame | MappedReadings) -> DataFrame:
     """Failures by ISO day of week (1 = Monday) and hour of day, with contributing days."""
-    f = failures(fact).where(F.col("log_datetime").isNotNull())
-    return (f.groupBy((F.weekday("log_datetime") + 1).alias("day_of_week"),
-                      F.hour("log_datetime").alias("hour"))
-            .agg(_count().alias("failures"), F.count_distinct("log_date").alias("days")))
+    return (count_failures(fact, "log_hour")
+            .groupBy((F.weekday("log_hour") + 1).alias("day_of_week"), F.hour("log_hour").alias("hour"))
+            .agg(F.sum("failures").cast("long").alias("failures"), F.count_distinct(F.to_date("log_hour")).alias("days")))
 
 
-def group_asset_day_rollup(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def group_asset_day_rollup(fact: DataFrame | MappedReadings, dim: DataFrame) -> DataFrame:
     """Failure totals at the (group, asset, day), (group, asset), (group) and grand-total levels."""
     j = star_failure_counts(fact, dim, ("log_date",))
     rolled = j.rollup("group_name", "asset_id", "log_date").agg(
@@ -148,7 +154,7 @@ def asset_levels(fact: DataFrame) -> DataFrame:
     return agg.select("asset_id", *[x.lower() for x in LEVELS], other.alias("other"), "strict_failures")
 
 
-def top_assets_by_group(fact: DataFrame, dim: DataFrame, k: int = 3) -> DataFrame:
+def top_assets_by_group(fact: DataFrame | MappedReadings, dim: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` assets with most star-joined failures in each group, ties kept."""
     counts = (star_failure_counts(fact, dim).groupBy("group_name", "asset_id")
               .agg(F.sum("failures").cast("long").alias("failures")))
@@ -156,7 +162,7 @@ def top_assets_by_group(fact: DataFrame, dim: DataFrame, k: int = 3) -> DataFram
         "group_name", "asset_id", "failures", "rnk")
 
 
-def sensor_shares(fact: DataFrame) -> DataFrame:
+def sensor_shares(fact: DataFrame | MappedReadings) -> DataFrame:
     """Each sensor's share of its asset's failures and the cumulative share in descending order.
 
     The cumulative share is a running sum in the order (asset, failures desc,
@@ -164,8 +170,7 @@ def sensor_shares(fact: DataFrame) -> DataFrame:
     made relative to the asset's first row, so an asset with very many
     sensors is never gathered into one task.
     """
-    counts = (failures(fact).where(F.col("asset_id").isNotNull())
-              .groupBy("asset_id", "sensor_id").agg(_count().alias("failures")))
+    counts = count_failures(fact, "asset_id", "sensor_id").where(F.col("asset_id").isNotNull())
     totals = counts.groupBy("asset_id").agg(F.sum("failures").alias("asset_failures"))
     scanned = global_positions(
         counts, [F.col("asset_id").asc(), F.col("failures").desc(), F.col("sensor_id").asc_nulls_first()],
@@ -195,18 +200,18 @@ def asset_percentiles(fact: DataFrame) -> DataFrame:
 
 def failures_per_asset_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failures per asset and calendar day from the gold fact."""
-    return daily_asset_failures(Layers(spark, raw_dir).fact)
+    return daily_asset_failures(Layers(spark, raw_dir).mapped)
 
 
 def failures_per_group_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failures per equipment group and day, with the number of failing assets."""
     lay = Layers(spark, raw_dir)
-    return daily_group_failures(lay.fact, lay.dim)
+    return daily_group_failures(lay.mapped, lay.dim)
 
 
 def hourly_failures_per_asset(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failures per asset in one-hour event-time windows."""
-    return hourly_asset_failures(Layers(spark, raw_dir).fact)
+    return hourly_asset_failures(Layers(spark, raw_dir).mapped)
 
 
 def failure_rate_per_asset(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -228,7 +233,7 @@ def unmapped_sensor_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def assets_without_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dimension assets that never failed."""
     lay = Layers(spark, raw_dir)
-    return assets_with_no_failures(lay.fact, lay.dim)
+    return assets_with_no_failures(lay.mapped, lay.dim)
 
 
 def facts_missing_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -244,18 +249,18 @@ def equipment_attribute_conflicts(spark: SparkSession, raw_dir: str) -> DataFram
 
 def sensor_daily_reading_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily temperature and vibration summary per sensor."""
-    return daily_sensor_stats(Layers(spark, raw_dir).fact)
+    return daily_sensor_stats(Layers(spark, raw_dir).mapped)
 
 
 def failures_by_hour_of_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failures by day of week and hour of day across the whole span."""
-    return weekly_hour_profile(Layers(spark, raw_dir).fact)
+    return weekly_hour_profile(Layers(spark, raw_dir).mapped)
 
 
 def failure_rollup_group_asset_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failure totals rolled up over group, asset and day."""
     lay = Layers(spark, raw_dir)
-    return group_asset_day_rollup(lay.fact, lay.dim)
+    return group_asset_day_rollup(lay.mapped, lay.dim)
 
 
 def asset_level_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -266,12 +271,12 @@ def asset_level_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_assets_per_group(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The three most failing assets of each group, ties kept."""
     lay = Layers(spark, raw_dir)
-    return top_assets_by_group(lay.fact, lay.dim, 3)
+    return top_assets_by_group(lay.mapped, lay.dim, 3)
 
 
 def sensor_share_of_asset_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each sensor's share of its asset's failures."""
-    return sensor_shares(Layers(spark, raw_dir).fact)
+    return sensor_shares(Layers(spark, raw_dir).mapped)
 
 
 def asset_failure_percentile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -162,3 +162,21 @@ def test_no_nested_loop_or_cartesian_joins(spark):
             assert not joins & {"BroadcastNestedLoopJoin", "CartesianProduct"}, joins
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_failures_are_counted_before_the_bridge_join(spark):
+    from plantwatch.plans import monitoring, sequences
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = scale_dir("sf0.001")
+        for query in (analyses.sensor_failure_ranking, analyses.total_failures, monitoring.sensor_daily_reading_stats,
+                      sequences.failure_burst_sessions, sequences.time_between_failures):
+            tree = query(spark, raw)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+            scan = next(i for i in range(len(tree)) if "Relation" in tree[i] and "file_modified" in tree[i])
+            # the nearest step above the log scan that is a join or an aggregate must be the aggregate
+            above = [step for step in reversed(tree[:scan]) if step.lstrip(" :+-").startswith(("Join", "Aggregate"))]
+            assert above[0].lstrip(" :+-").startswith("Aggregate"), query.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
