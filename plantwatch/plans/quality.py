@@ -25,7 +25,7 @@ from plantwatch.plans.layers import (
     with_sensor_id,
 )
 from plantwatch.session import checkpoint_root, warehouse_root
-from plantwatch.sources.tables import append_table, overwrite_table, table_path
+from plantwatch.sources.tables import append_table, overwrite_table, scan_table, table_exists, table_path
 
 REDELIVERED_FOLDER = "redelivered/"
 
@@ -337,11 +337,18 @@ def equipment_line_quarantine(spark: SparkSession, raw_dir: str, warehouse: str
 
 
 def file_ingest_audit(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Per landed file counts and event range; appended to the ingestion log table."""
+    """Per landed file counts and event range; files not logged yet are appended to the ingestion log table.
+
+    A file is known by its path and landing time, so a rerun adds nothing and a
+    file that landed again is logged again.
+    """
     audit = ingest_audit(Layers(spark, raw_dir).log_lines).checkpoint(eager=True)
     path = table_path(warehouse or warehouse_root(spark), "quality.ingest_log")
-    append_table(audit.withColumn("audited_at", F.localtimestamp()),
-                 path, T.StructType(INGEST_AUDIT.fields + [T.StructField("audited_at", T.TimestampNTZType())]))
+    schema = T.StructType(INGEST_AUDIT.fields + [T.StructField("audited_at", T.TimestampNTZType())])
+    new = audit
+    if table_exists(spark, path):
+        new = audit.join(scan_table(spark, path, schema), ["file_path", "file_modified"], "left_anti")
+    append_table(new.withColumn("audited_at", F.localtimestamp()), path, schema)
     return audit
 
 

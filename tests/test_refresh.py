@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantwatch import schemas
-from plantwatch.plans import equipment, refresh
+from plantwatch.plans import equipment, quality, refresh
 from plantwatch.plans.layers import Layers
 from plantwatch.sources.tables import SchemaMismatch, overwrite_table, scan_table, table_path
 from tests.conftest import normalized, scale_dir
@@ -124,3 +124,17 @@ def test_command_line_full_refresh(spark, scratch, capsys):
     assert main(["full-refresh", "--raw", scale_dir("sf0.001"), "--warehouse", wh]) == 0
     out = capsys.readouterr().out
     assert f"gold fact rows: {Layers(spark, scale_dir('sf0.001')).fact.count()}" in out
+
+
+def test_ingest_audit_logs_each_landed_file_once(spark, scratch):
+    lines = Layers(spark, scale_dir("sf0.001")).log_lines
+    latest = lines.agg(F.max("file_modified")).first()[0]
+    wh, early = os.path.join(scratch, "wh"), os.path.join(scratch, "early")
+    lines.where(F.col("file_modified") < F.lit(latest)).write.parquet(os.path.join(early, "sensor_log_lines.parquet"))
+    logged = []
+    for raw in (early, early, scale_dir("sf0.001")):
+        audit = quality.file_ingest_audit(spark, raw, wh)
+        log = spark.read.parquet(table_path(wh, "quality.ingest_log"))
+        assert _rows(log.select(*audit.columns)) == _rows(audit)
+        logged.append(log.count())
+    assert logged[0] == logged[1] < logged[2]
