@@ -148,7 +148,8 @@ def bitmap_of(numbers: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _is_on(bitmap: np.ndarray, number: np.ndarray) -> np.ndarray:
+def is_on(bitmap: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Whether each number's bit is on."""
     bit = number & (BITMAP_BITS - 1)
     return (bitmap[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)) > 0
 
@@ -162,7 +163,7 @@ def _shared_keys(bitmap: np.ndarray):
                 groups = part.column("held").value_lengths().to_numpy()
                 node = np.repeat(part.column("node").fill_null(0).to_numpy(), groups)
                 place = np.arange(len(node)) - np.repeat(np.cumsum(groups) - groups, groups)
-                on = _is_on(bitmap, key)
+                on = is_on(bitmap, key)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[on])] + [pa.array(np.repeat(x, held)[on]) for x in (node, place, spare)],
                     ["key", "node", "part", "spare"])
@@ -172,7 +173,7 @@ def _shared_keys(bitmap: np.ndarray):
 def _with_sets(words: int, bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            on = _is_on(bitmap, batch.column("number").to_numpy())
+            on = is_on(bitmap, batch.column("number").to_numpy())
             for b in slices(iter([batch.filter(pa.array(on))]), "text"):
                 row, gram, _, node = _sets(b.column("text"), words)
                 yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(node), _lists(row, gram, b.num_rows)], ["id", "node", "grams"])
@@ -310,7 +311,7 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
     def passing(suspect: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                on = _is_on(bitmap, b.column(number).to_numpy())
+                on = is_on(bitmap, b.column(number).to_numpy())
                 yield b.filter(pa.array(on == suspect)).drop_columns([number])
         return docs.withColumn(number, F.xxhash64(id_column)).mapInArrow(run, docs.schema)
 

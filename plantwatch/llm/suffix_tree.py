@@ -2,244 +2,201 @@
 
 The tree predicts the next word from the words before it.  A longer context is kept
 only if it is frequent and its next words differ enough from those of the shorter
-one; each word is scored in the longest context kept.  The most frequent words are
-symbols of their own, all others are grouped by their last letter and then told apart
-by their share of the group.  So the tree has a size bound that does not depend on
-the corpus, while word counts cover every word of it.
+one; each word is scored in the longest context kept.  The tree grows with the corpus,
+so it is never held in one place: it is a table of word sequences, each with what it
+adds to the score of a text wherever it occurs.  Scoring is a join on the sequence.
+
+Of every next word one occurrence counts as chance and goes to the shorter context.  A
+next word seen once is thus predicted like one never seen, and only sequences that
+repeat have to be kept to know the whole distribution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantwatch.llm.similar_texts import bitmap_of, is_on
 from plantwatch.llm.stored import Workspace
-from plantwatch.llm.words import slices, text_bytes, words_of
-
-#: Words that are symbols of their own.
-OWN_SYMBOLS = 1_000
-_GROUPS = 64
-_END, _START = OWN_SYMBOLS + _GROUPS, OWN_SYMBOLS + _GROUPS + 1
-_SYMBOLS = _START + 1
-#: Contexts of several words must make up this share of the corpus, so there are at most 1 / share of them.
-CONTEXT_SHARE = 3e-4
-#: Most frequent words whose counts every task holds (24 bytes each); the counts of all others are joined.
-NEAR_WORDS = 1 << 17
-#: Added to every count, also for one word that was never seen.
+from plantwatch.llm.words import mix, slices, words_of
+
+#: A context must occur this often, however large the corpus is.
+LEAST_COUNT = 8
+#: Most frequent sequences whose values every task holds (32 bytes each); the values of all others are joined.
+NEAR = 1 << 19
+#: Added to every word's count, also for one word that was never seen.
 _ADD = 0.1
-_END_WORD = np.uint64(0)
+_END, _START = 0, 1
 
 
-def _ends_of_docs(doc: np.ndarray, n: int) -> np.ndarray:
-    """Places of the end tokens when each of ``n`` texts gets one behind its words."""
-    return np.cumsum(np.bincount(doc, minlength=n) + 1) - 1
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and hash of every token: a start, the words and an end per text."""
+    w, n = words_of(texts), len(texts)
+    size = np.bincount(w.doc, minlength=n) + 2
+    first = np.cumsum(size) - size
+    token = np.full(len(w.doc) + 2 * n, _END, np.uint64)
+    token[first] = _START
+    token[np.arange(len(w.doc)) + 2 * w.doc + 1] = w.hash
+    doc = np.repeat(np.arange(n), size)
+    return doc, np.arange(len(token)) - first[doc], token
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in slices(batches, "text"):
-        w = words_of(b.column("text"))
-        data, _ = text_bytes(b.column("text"))
-        word, first, count = np.unique(w.hash, return_index=True, return_counts=True)
-        group = _group(data, w.end[first])
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(word, _END_WORD).view(np.int64)), pa.array(np.append(group, -1).astype(np.int32)),
-                                          pa.array(np.append(count, b.num_rows))], ["word", "grp", "n"])
+def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hash of a sequence from those of the sequence without its last and without its first word."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
 
 
-def _group(data: np.ndarray, end: np.ndarray) -> np.ndarray:
-    last = data[end - 1].astype(np.int64)
-    last[(last >= 65) & (last <= 90)] += 32
-    return last % _GROUPS
+def _pairs(depth: int, contexts: np.ndarray, repeated: np.ndarray):
+    """Counts of the sequences of ``depth`` words and a next one that can repeat in a frequent context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            _, place, g = _tokens(b.column("text"))
+            for _ in range(depth - 1):
+                g = np.append(g[:1], _joined(g[:-1], g[1:]))
+            at = np.flatnonzero(place >= depth)
+            at = at[is_on(contexts, g[at - 1].view(np.int64))]
+            at = at[is_on(repeated, g[at].view(np.int64))]
+            _, first, n = np.unique(_joined(g[at - 1], g[at]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(g[at[first] - 1].view(np.int64)), pa.array(g[at[first]].view(np.int64)), pa.array(n)],
+                                             ["context", "shorter", "n"])
+    return run
 
 
-class Near:
-    """Counts and symbols of the most frequent words, looked up by hash."""
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        context, shorter = (b.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        yield b.append_column("gram", pa.array(_joined(context, shorter).view(np.int64)))
 
-    def __init__(self, word: np.ndarray, n: np.ndarray):
-        word, own = word.view(np.uint64), np.full(len(word), -1)
-        real = np.flatnonzero(word != _END_WORD)[:OWN_SYMBOLS]
-        own[real] = np.arange(len(real))
-        order = np.argsort(word)
-        self.word, self.log, self.own = word[order], np.log10(n[order] + _ADD), own[order]
 
-    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.word):
-            return np.zeros(len(word), np.int64), np.zeros(len(word), bool)
-        at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
-        return at, self.word[at] == word
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in slices(batches, "text"):
+        word, n = np.unique(words_of(b.column("text")).hash, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(word, np.uint64(_END)).view(np.int64)), pa.array(np.append(n, b.num_rows))], ["gram", "n"])
 
 
-def _coded(near: Near, end_log: float):
-    """Per text: its symbols, log counts of the words that are near, and the words that are not."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
-            n = b.num_rows
-            w = words_of(b.column("text"))
-            data, _ = text_bytes(b.column("text"))
-            at, found = near.find(w.hash)
-            own = np.where(found, near.own[at] if len(near.own) else -1, -1)
-            symbols = np.full(len(w.doc) + n, _END, np.int16)
-            symbols[np.arange(len(w.doc)) + w.doc] = np.where(own >= 0, own, OWN_SYMBOLS + _group(data, w.end))
-            log = np.where(found, near.log[at] if len(near.log) else 0.0, 0.0)
-            far_doc, far_word = w.doc[~found], w.hash[~found]
-            order = np.lexsort((far_word, far_doc))
-            far_doc, far_word = far_doc[order], far_word[order]
-            new = np.flatnonzero(np.concatenate(([True], (far_doc[1:] != far_doc[:-1]) | (far_word[1:] != far_word[:-1])))) if len(far_doc) else far_doc
-            times = np.diff(np.append(new, len(far_doc)))
-            ends = pa.array(np.concatenate(([0], _ends_of_docs(w.doc, n) + 1)).astype(np.int32))
-            far_ends = pa.array(np.searchsorted(far_doc[new], np.arange(n + 1)).astype(np.int32))
-            columns = {"id": b.column("id"), "held_out": b.column("held_out"),
-                       "symbols": pa.ListArray.from_arrays(ends, pa.array(symbols)),
-                       "near_log": pa.array(np.bincount(w.doc, log, n) + float(end_log)),
-                       "grouped_log": pa.array(np.bincount(w.doc, log * (own < 0), n).astype(float)),
-                       "near_words": pa.array(np.bincount(w.doc, found, n).astype(np.int64)),
-                       "far": pa.ListArray.from_arrays(far_ends, pa.array(far_word[new].view(np.int64))),
-                       "times": pa.ListArray.from_arrays(far_ends, pa.array(times.astype(np.int32)))}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-    return run
+def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, starts: int) -> DataFrame | None:
+    """The contexts of ``depth`` words with their next words, or None if no context is frequent.
 
+    ``shorter`` has the sequences of ``depth`` words: ``gram``, ``n``, ``log`` (log10 probability
+    of the last word) and ``ends`` (whether that is the end of a text).  A context is ``kept`` if
+    it saves more nats over the corpus than it has next words of its own.
+    """
+    contexts = shorter.where(f"n >= {LEAST_COUNT} AND NOT ends").select(F.col("gram").alias("context"), F.col("n").alias("total"))
+    if depth == 1 and starts >= LEAST_COUNT:
+        contexts = contexts.unionAll(work.spark.sql(f"SELECT {_START}L, {starts}L"))
+    if contexts.isEmpty():
+        return None
+    count = _pairs(depth, bitmap_of(contexts.select("context")), bitmap_of(shorter.where("n > 1").select("gram")))
+    pairs = (texts.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
+             .mapInArrow(_named, "context long, shorter long, n long, gram long"))
+    before = shorter.select(F.col("gram").alias("shorter"), F.col("log").alias("before"), "ends")
+    same = Window.partitionBy("context")
+    saved = F.sum(F.expr("n * (after - before)")).over(same) + (F.col("total") - F.sum("n").over(same)) * F.col("other")
+    level = (pairs.join(before, "shorter").join(contexts, "context")
+             .withColumn("other", F.log10((F.col("total") - F.sum(F.col("n") - 1).over(same)) / F.col("total")))
+             .withColumn("after", F.expr("log10((n - 1) / total + power(10, other + before))"))
+             .withColumn("kept", saved * float(np.log(10)) > F.count("*").over(same))
+             .select("gram", "n", F.expr("if(kept, after, before)").alias("log"), "ends", "context", "total", "kept", "other",
+                     F.expr("after - before - other").alias("gain")))
+    return work.store(level, f"level-{depth}")
 
-def contexts(symbols: np.ndarray, size: np.ndarray, depth: int) -> np.ndarray:
-    """For each symbol, the ``depth`` symbols before it as one number, the nearest in the lowest place."""
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(size) - size, size)
-    code = np.zeros(len(symbols), np.int64)
-    for back in range(depth, 0, -1):
-        before = np.full(len(symbols), _START, np.int64)
-        before[back:] = np.where(place[back:] >= back, symbols[:len(symbols) - back], _START)
-        code = code * _SYMBOLS + before
-    return code
 
+class Near:
+    """Values of the most frequent sequences, looked up by hash."""
 
-def _pairs(depth: int, wanted: np.ndarray | None):
-    """Counts of each symbol after each context of ``depth`` symbols; ``wanted`` contexts only, if given."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1_000):
-                lists = batch.column("symbols").slice(k, 1_000)
-                symbols = lists.flatten().to_numpy().astype(np.int64)
-                code = contexts(symbols, lists.value_lengths().to_numpy(), depth)
-                key = code * _SYMBOLS + symbols
-                if wanted is not None:
-                    key = key[np.isin(code, wanted)]
-                key, n = np.unique(key, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["pair", "n"])
-    return run
+    def __init__(self, values: DataFrame):
+        gram, *value = (c.to_numpy() for c in values.toArrow().columns)
+        order = np.argsort(gram)
+        self.gram, self.value = gram[order], [v[order] for v in value]
 
+    def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.gram):
+            return np.zeros(len(gram), np.int64), np.zeros(len(gram), bool)
+        at = np.minimum(np.searchsorted(self.gram, gram), len(self.gram) - 1)
+        return at, self.gram[at] == gram
 
-class SuffixTree:
-    """Contexts kept at each depth, with smoothed log10 probabilities of the next symbol."""
-
-    def __init__(self, pairs: np.ndarray, n: np.ndarray):
-        total = np.bincount(pairs % _SYMBOLS, n, _SYMBOLS)
-        total[_START] = 0
-        self.root = np.log10((total + _ADD) / (total.sum() + _ADD * _SYMBOLS))
-        self.levels: list[tuple[np.ndarray, ...]] = []
-
-    def score(self, code: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol in the longest context kept."""
-        out = self.root[symbol]
-        for depth, (kept, other, pair, log) in enumerate(self.levels, 1):
-            if not len(kept):
-                continue
-            short = code % _SYMBOLS ** depth
-            at = np.minimum(np.searchsorted(kept, short), len(kept) - 1)
-            key = short * _SYMBOLS + symbol
-            seen = np.minimum(np.searchsorted(pair, key), len(pair) - 1)
-            out = np.where(kept[at] == short, np.where(pair[seen] == key, log[seen], out + other[at]), out)
-        return out
-
-    def grow(self, pair: np.ndarray, n: np.ndarray) -> None:
-        """Add the contexts one symbol longer whose next symbols diverge from what the tree predicts.
-
-        A context must save more nats over the corpus than it has different next
-        symbols.  That number also weighs the shorter context in the smoothing.
-        """
-        order = np.argsort(pair)
-        pair, n = pair[order], n[order]
-        code, at, kinds = np.unique(pair // _SYMBOLS, return_inverse=True, return_counts=True)
-        total = np.bincount(at, n, len(code))
-        shorter = self.score(pair // _SYMBOLS, pair % _SYMBOLS)
-        saved = np.bincount(at, n * (np.log(n / total[at]) - shorter * np.log(10)), len(code))
-        keep = saved > kinds
-        log = np.log10((n + kinds[at] * 10 ** shorter) / (total + kinds)[at])
-        self.levels.append((code[keep], np.log10(kinds / (total + kinds))[keep], pair[keep[at]], log[keep[at]]))
-
-
-def _scored(tree: SuffixTree, group_log: np.ndarray):
+
+def _coded(near: Near, bitmap: np.ndarray, longest: int):
+    """Per text: the summed values of its sequences that are near, and those that are not but may have a value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1_000):
-                b = batch.slice(k, 1_000)
-                lists = b.column("symbols")
-                symbols, size = lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy()
-                log = tree.score(contexts(symbols, size, len(tree.levels)), symbols) - group_log[symbols]
-                doc = np.repeat(np.arange(b.num_rows), size)
-                yield pa.RecordBatch.from_arrays([*b.drop_columns(["symbols"]).columns, pa.array(size.astype(np.int64)), pa.array(np.bincount(doc, log, b.num_rows).astype(float))],
-                                                 [c for c in b.schema.names if c != "symbols"] + ["n_tokens", "tree_log"])
+        for b in slices(batches, "text"):
+            n = b.num_rows
+            doc, place, g = _tokens(b.column("text"))
+            sums, far = np.zeros((len(near.value), n)), []
+            for length in range(1, longest + 1):
+                if length > 1:
+                    g = np.append(g[:1], _joined(g[:-1], g[1:]))
+                there = place >= length - 1
+                d, gram = doc[there], g[there].view(np.int64)
+                on = is_on(bitmap, gram)
+                d, gram = d[on], gram[on]
+                at, found = near.find(gram)
+                for k, value in enumerate(near.value):
+                    sums[k] += np.bincount(d[found], value[at[found]], n)
+                far.append((d[~found], gram[~found]))
+            far_doc, far_gram = (np.concatenate(x) for x in zip(*far))
+            order = np.lexsort((far_gram, far_doc))
+            far_doc, far_gram = far_doc[order], far_gram[order]
+            new = np.flatnonzero(np.append(True, (far_doc[1:] != far_doc[:-1]) | (far_gram[1:] != far_gram[:-1]))[:len(far_doc)])
+            ends = pa.array(np.searchsorted(far_doc[new], np.arange(n + 1)).astype(np.int32))
+            times = np.diff(np.append(new, len(far_doc))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [b.column("id"), b.column("held_out"), pa.array(np.bincount(doc, minlength=n) - 1), *map(pa.array, sums),
+                 pa.ListArray.from_arrays(ends, pa.array(far_gram[new])), pa.ListArray.from_arrays(ends, pa.array(times))],
+                ["id", "held_out", "n_tokens", "known", "base", "gain", "far", "times"])
     return run
 
 
-def _numbers(df: DataFrame) -> list[np.ndarray]:
-    return [c.to_numpy() for c in df.toArrow().columns]
-
-
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 5) -> DataFrame:
     """log10 probability of every whole text, learnt from the rows where ``held_out`` is not true.
 
     Tokens are the words (no ASCII white space, A to Z lower-cased) and one end.  Returns
     per row the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in training),
     ``train_tokens`` (all training tokens), ``base_score`` (words on their own, counts
-    raised by a tenth) and ``score`` (the tree).  Null and empty texts consist of the end
-    alone.  Repeated rows are scored, and learnt from, each on its own; a null id is kept.
+    raised by a tenth) and ``score`` (the tree, with contexts of up to ``depth`` words).
+    Null and empty texts consist of the end alone.  Repeated rows are scored, and learnt
+    from, each on its own; a null id is kept.
     """
-    spark = docs.sparkSession
-    work = Workspace(spark, "suffix-tree")
+    work = Workspace(docs.sparkSession, "suffix-tree")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    counts = work.store(texts.where("NOT held_out").select("text").mapInArrow(_counted, "word long, grp int, n long")
-                        .groupBy("word").agg(F.first("grp").alias("grp"), F.sum("n").alias("n")), "counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    word, group, n = _numbers(counts.orderBy(F.desc("n"), "word").limit(NEAR_WORDS))
-    near = Near(word, n)
-    ends = int(n[word == 0].sum()) or (counts.where("word = 0").agg(F.sum("n")).first()[0] or 0)
-
-    # what the words of each group weigh together, without those that are symbols of their own
-    weight = np.zeros((2, _GROUPS))
-    for grp, tokens, kinds in counts.where("grp >= 0").groupBy("grp").agg(F.sum("n"), F.count("*")).collect():
-        weight[:, grp] = tokens, kinds
-    own = np.flatnonzero(word != 0)[:OWN_SYMBOLS]
-    weight -= [np.bincount(group[own], n[own], _GROUPS), np.bincount(group[own], minlength=_GROUPS)]
-    group_log = np.zeros(_SYMBOLS)
-    group_log[OWN_SYMBOLS:_END] = np.log10(weight[0] + _ADD * (weight[1] + 1))
-
-    coded = work.store(texts.mapInArrow(_coded(near, float(np.log10(ends + _ADD))), f"id {id_type}, held_out boolean, symbols array<short>, near_log double, "
-                       "grouped_log double, near_words long, far array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "coded")
-
-    learnt = coded.where("NOT held_out").select("symbols")
-    tree, wanted = None, None
-    for level in range(1, depth + 1):
-        pair, n = _numbers(learnt.mapInArrow(_pairs(level, wanted), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-        tree = tree or SuffixTree(pair, n)
-        tree.grow(pair, n)
-        frequent = (n >= CONTEXT_SHARE * total) & (pair % _SYMBOLS != _END)
-        wanted = np.sort(pair[frequent] % _SYMBOLS + pair[frequent] // _SYMBOLS * _SYMBOLS)
-
-    far = (coded.select("row", F.explode(F.arrays_zip("far", "times")).alias("w")).select("row", F.col("w.far").alias("word"), "w.times")
-           .join(counts.select("word", "n"), "word", "left").groupBy("row")
-           .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + _ADD)).alias("far_log"),
-                F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("far_words")))
-    scored = coded.drop("far", "times").mapInArrow(_scored(tree, group_log), f"id {id_type}, held_out boolean, near_log double, grouped_log double, "
-                                                   "near_words long, row long, n_tokens long, tree_log double")
-    far_log = F.coalesce("far_log", F.lit(0.0))
-    return scored.join(far, "row", "left").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens",
-        (F.col("near_words") + F.coalesce("far_words", F.lit(0)) + F.lit(int(ends > 0))).cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("near_log") + far_log - F.col("n_tokens") * F.lit(float(np.log10(total + _ADD * (distinct + 1))))).alias("base_score"),
-        (F.col("tree_log") + F.col("grouped_log") + far_log).alias("score"))
+    learnt = texts.where("NOT held_out").select("text")
+    counts = work.store(learnt.mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "counts")
+    total, distinct, starts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.expr(f"if(gram = {_END}, n, 0)")), F.lit(0))).first()
+    all_log = float(np.log10(total + _ADD * (distinct + 1)))
+
+    levels: list[DataFrame] = []
+    shorter: DataFrame | None = counts.select("gram", "n", (F.log10(F.col("n") + _ADD) - all_log).alias("log"), (F.col("gram") == _END).alias("ends"))
+    while shorter is not None and len(levels) < depth:
+        shorter = grow(work, learnt, shorter, len(levels) + 1, starts)
+        levels += [shorter] if shorter is not None else []
+
+    # a sequence counts as a context with its next word and as a next word in its context
+    words = counts.select("gram", "n", F.lit(1.0).alias("known"), (F.log10(F.col("n") + _ADD) - float(np.log10(_ADD))).alias("base"), F.lit(0.0).alias("gain"))
+    none = [F.lit(0.0), F.lit(0.0)]
+    parts = [part for level in levels for part in (level.where("kept").select("gram", "n", *none, "gain"),
+                                                   level.where("kept").select("context", "total", *none, "other").distinct())]
+    values = work.store(reduce(DataFrame.unionAll, parts, words).groupBy("gram")
+                        .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")]), "values")
+    for name in ("counts", *(f"level-{k + 1}" for k in range(len(levels)))):
+        work.drop(name)
+    near = Near(values.orderBy(F.desc("n"), "gram").limit(NEAR).drop("n"))
+    coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), len(levels) + 1),
+                                        f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, far array<long>, times array<int>")
+                       .withColumn("row", F.monotonically_increasing_id()), "coded")
+
+    far = (coded.select("row", F.explode(F.arrays_zip("far", "times")).alias("w")).select("row", F.col("w.far").alias("gram"), "w.times")
+           .join(values, "gram").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"far_{c}") for c in ("known", "base", "gain")]))
+    known, base, gain = (F.col(c) + F.coalesce(f"far_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
+    base_score = base + F.col("n_tokens") * (float(np.log10(_ADD)) - all_log)
+    return coded.drop("far", "times").join(far, "row", "left").select(
+        F.col("id").alias(id_column), "held_out", "n_tokens", F.round(known).cast("long").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"), (base_score + gain).alias("score"))
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

@@ -204,6 +204,43 @@ def test_suffix_tree_base_score_and_gain(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_suffix_tree_scores_match_brute_force(spark):
+    # rare words in a fixed order, which only contexts of two and more real words tell apart
+    r = random.Random(4)
+    phrases = ["red fox ran home", "old fox ran away", "red cat sat home", "tall man ran home"]
+    texts = [" ".join([*prose(i, 300), *r.choices(phrases, k=3), *prose(i + 500, 3)]) for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tokens = {i: ["<s>", *t.split(), "</s>"] for i, t in enumerate(texts)}
+    count = Counter(tuple(t[k:k + m]) for i, t in tokens.items() if i % 4 for m in range(1, 6) for k in range(len(t) - m + 1))
+    words = {g[0]: n for g, n in count.items() if len(g) == 1 and g != ("<s>",)}
+    total = sum(words.values()) + 0.1 * (len(words) + 1)
+    following = defaultdict(dict)
+    for g, n in count.items():
+        if len(g) > 1:
+            following[g[:-1]][g[-1]] = n
+    kept = {}
+
+    def chance(context: tuple, word: str) -> float:
+        while context and context not in kept:
+            context = context[1:]
+        if not context:
+            return (words.get(word, 0) + 0.1) / total
+        n, left = following[context].get(word, 1), kept[context]
+        return (n - 1 + left * chance(context[1:], word)) / count[context]
+
+    for context in sorted(following, key=len):
+        again = {w: n for w, n in following[context].items() if n > 1}
+        if count[context] >= suffix_tree.LEAST_COUNT and again:
+            kept[context] = count[context] - sum(n - 1 for n in again.values())
+            saved = sum(n * math.log(chance(context, w) / chance(context[1:], w)) for w, n in again.items())
+            if saved + (count[context] - sum(again.values())) * math.log(kept[context] / count[context]) <= len(again):
+                del kept[context]
+    assert {("fox", "ran"), ("red", "fox")} & set(kept) and max(map(len, kept)) > 2
+    for row in suffix_tree.score_texts(table, F.col("doc_id") % 4 == 0, depth=4).collect():
+        t = tokens[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(math.log10(chance(tuple(t[max(0, k - 4):k]), t[k])) for k in range(1, len(t))))
+
+
 def test_main_text_of_made_up_pages():
     page = ('<html><body><div id="header"><h1>Site</h1></div><ul class="menu"><li><a href="/a">a</a><li>b</ul><div class=post><h1>Title &eacute;</h1>'
             '<script>if (a < b) "</p>"</script><p>Long text with many words to read, really many.<p>Second <b>par</b>agraph &amp; more words.'
