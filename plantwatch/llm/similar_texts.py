@@ -41,11 +41,12 @@ _EXPAND = 1 << 21
 def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bands of set sizes: first size, number of parts, and most parts that may differ, per band.
 
-    A set can only match sets of its own band and the two next to it.
+    A set can only match sets of its own band and the two next to it, so the last band
+    is the one beyond that of the ``largest`` set.
     """
     first, parts, differ = [1], [], []
     ratio = (100 / percent) ** 2
-    while first[-1] <= largest or len(parts) < 2:
+    while len(parts) < 2 or first[-2] <= largest:
         lo = first[-1]
         hi = max(lo + 1, int(lo * ratio))
         d = (100 - percent) * 2 * (hi - 1) // (100 + percent)
@@ -82,7 +83,7 @@ def part_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int)
     found = []
     for up in (0, 1):
         use = (size > 0) & (reaches_up if up else True)
-        b = np.minimum(band + up, len(parts) - 1)
+        b = band + up
         n = np.where(use, parts[b], 0)
         offset = np.cumsum(n) - n
         mine = use[row]

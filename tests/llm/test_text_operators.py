@@ -91,6 +91,15 @@ def test_similar_texts_match_brute_force(docs, texts, words, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_on_both_sides_of_a_band_share_a_key_when_described_apart(percent):
+    for size in similar_texts.size_bands(percent, 5_000)[0].tolist():
+        grams = np.sort(np.random.default_rng(size).integers(1, 2**63, size, dtype=np.uint64))
+        if 100 * (size - 1) >= percent * size:
+            one, other = (set(similar_texts.part_keys(np.zeros(len(g), int), g, np.array([len(g)]), percent).key.tolist()) for g in (grams[1:], grams))
+            assert one & other, size
+
+
 def test_blocks_cut_into_pieces_lose_no_link(docs):
     whole = similar_texts.group_similar_texts(docs, words=3, percent=90).collect()
     cut = similar_texts.group_similar_texts(docs, words=3, percent=90, block_ngrams=200).collect()
