@@ -21,8 +21,17 @@ SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\
 ACCESS_KEY = r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])"
 DATE = r"(?<![\w-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2})(?![\w-]|\.[0-9])"
-PHONE = (r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w)")
-CARD = r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?!\w|[.-][0-9])"
+#: What a phone or card number must not run into: a whole address, date or card behind a space.
+_CARD_SHAPE = r"(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+_OTHER = r"(?:(?:[0-9]{1,3}\.){3}[0-9]{1,3}|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
+#: North American numbers have ten digits behind the country code; elsewhere groups vary.
+PHONE = (r"(?<![\w+])(?:\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?!\w)"
+         rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:(?: (?!{_OTHER})|[.-])?[0-9]{{2,4}}){{2}}"
+         rf"(?:(?: (?!{_OTHER}|{_CARD_SHAPE})|[.-])?[0-9]{{2,4}}){{0,2}}"
+         r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?!\w)")
+#: A group that no card begins with is a number of its own if a whole card follows.
+CARD = (rf"(?<![\w.+-])(?!(?:[0-9]{{1,3}}|[0-9]{{5,12}}|(?:[017-9][0-9]|2[0189])[0-9]{{2}})[ -]{_CARD_SHAPE})"
+        r"[0-9](?:[ -]?[0-9]){12,18}(?!\w|[.-][0-9])")
 ANY = "|".join((MAIL, SECRET, ACCESS_KEY, ADDRESS, DATE, PHONE, CARD))
 
 #: Dates are permuted among the days from 1900-01-01 to 2099-12-31, inside a square of _SIDE by _SIDE numbers.
@@ -76,7 +85,11 @@ def pseudonym(m: str, key: str) -> str:
         day = f"cast(datediff(try_to_timestamp({m}, '{pattern}'), date'1900-01-01') as bigint)"
         return f"coalesce(transform(array({day}), d -> date_format(date_add(date'1900-01-01', cast({walk} as int)), '{pattern}'))[0], {m})"
 
-    body = f"concat(left({m}, 1), {permuted_text(f'substr({m}, 2, length({m}) - 2)', key + '|card')})"
+    # the longest part that is a valid card; what stands behind it is another number
+    digits = f"regexp_replace(left({m}, e), '[ -]', '')"
+    card_end = (f"slice(filter(sequence(length({m}), 13, -1), e -> substr({m}, e, 1) between '0' and '9' and not substr({m}, e + 1, 1) between '0' and '9' "
+                f"and length({digits}) >= 13 and luhn_check({digits})), 1, 1)")
+    body = f"concat(left(c, 1), {permuted_text('substr(c, 2, length(c) - 2)', key + '|card')})"
     card = (f"transform(array({body}), b -> concat(b, filter(sequence(0, 9), d -> luhn_check(concat(regexp_replace(b, '[ -]', ''), d)))[0]))[0]")
     secret = r"^(\\w+(?:-\\w+)?\\s*[=:]\\s*[\"\']?)(.*)$"
     country = r"^([+][0-9]{1,3}(?![0-9]))?(.*)$"
@@ -89,7 +102,7 @@ def pseudonym(m: str, key: str) -> str:
             f"when {m} rlike '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$' then {date('dd.MM.yyyy')} "
             f"when {m} rlike '^[+(]|^[0-9]{{3}}[.-][0-9]{{3}}[.-][0-9]{{4}}$' then concat(coalesce(regexp_extract({m}, '{country}', 1), ''), "
             f"{permuted_text(f'''regexp_extract({m}, '{country}', 2)''', key + '|phone')}) "
-            f"when luhn_check(regexp_replace({m}, '[ -]', '')) then {card} else {m} end")
+            f"else coalesce(get(transform({card_end}, e -> concat(transform(array(left({m}, e)), c -> {card})[0], substr({m}, e + 1))), 0), {m}) end")
 
 
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", into: str = "n_pseudonyms") -> DataFrame:

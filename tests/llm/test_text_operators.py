@@ -278,6 +278,19 @@ def test_pseudonyms_keep_format_links_and_everything_else(spark):
     assert "4111111111111112" in got[1][0] and "300.1.1.1" in got[2][0] and "2024-13-01" in got[4][0]
 
 
+def test_pseudonyms_of_values_next_to_other_numbers(spark):
+    # invented personal data; each value must change as it does alone, and its neighbour must stay or change on its own
+    phone, foreign, card, address, date = "+1 (826) 555-4081", "+49 30 5554 4081", "4111 1111 1111 1111", "190.137.223.204", "2000-02-29"
+    solid = card.replace(" ", "")
+    rows = [[phone], [foreign], [card], [solid], [address], [date], [phone, address], [foreign, address], [phone, card], [foreign, card], [foreign, date],
+            [phone, "12"], [solid, "123"], [card, "123"], ["123", solid], ["123", card], ["1234", card], [card, card]]
+    table = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "i int, text string").coalesce(1)
+    got = {r["i"]: (r["text"], r["n_pseudonyms"]) for r in pseudonyms.pseudonymize(table, "key").collect()}
+    alone = {r[0]: got[i][0] for i, r in enumerate(rows) if len(r) == 1}
+    assert all(old != new for old, new in alone.items())
+    assert got == {i: (" ".join(alone.get(v, v) for v in r), sum(v in alone for v in r)) for i, r in enumerate(rows)}
+
+
 def test_pseudonyms_are_permutations(spark):
     text = spark.range(10_000).selectExpr("lpad(id, 4, '0') AS v").selectExpr(pseudonyms.permuted_text("v", "k") + " AS p")
     number = spark.range(64 * 64).selectExpr(pseudonyms.permuted_number("id", 64, "k") + " AS p")
