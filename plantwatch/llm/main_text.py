@@ -35,6 +35,8 @@ ASIDE_WORDS = frozenset("ad ads adbox advert advertisement advertising banner br
 #: Where a new element ends an open one without an end tag, unless one of the last group stands between.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: Elements that may stand in a head; any other one, or text, ends a head without an end tag.
+IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
 _ENCLOSING = frozenset({"table", "td", "th", "li", "button", "object", "div", "article", "section", "body", "blockquote"})
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>", re.S)
@@ -63,6 +65,8 @@ class Page:
         while at < end:
             found = _TAG.search(html, at)
             stop = found.start() if found else end
+            if opened["head"] and self.tag[stack[-1]] == "head" and html[at:stop].strip():
+                self._close(stack, opened, {"head"}, frozenset())
             if stop > at and not self.aside[stack[-1]]:
                 self._add(stack[-1], unescape(html[at:stop]))
             if not found:
@@ -77,6 +81,8 @@ class Page:
                 if tag not in INLINE:
                     self._add(stack[-1], " ")
                 continue
+            if opened["head"] and tag not in IN_HEAD:
+                self._close(stack, opened, {"head"}, frozenset())
             if tag not in INLINE:
                 if opened["p"]:
                     self._close(stack, opened, {"p"}, _ENCLOSING)

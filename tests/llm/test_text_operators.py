@@ -261,6 +261,12 @@ def test_main_text_of_made_up_pages():
     assert main_text.Page("<script>x").main_text() == ""
 
 
+@pytest.mark.parametrize("begin", ["<body>", "", "<p>", "<img src=a>"])
+def test_head_without_an_end_tag(begin):
+    page = f"<html><head><meta charset=utf-8><title>Site</title><style>p {{}}</style>\n{begin}The article begins.<p>It goes on.</html>"
+    assert main_text.Page(page).main_text() == "The article begins. It goes on."
+
+
 def test_pseudonyms_keep_format_links_and_everything_else(spark):
     # invented personal data
     rows = ["mail jo.99@mail5.example.com, twice jo.99@mail5.example.com", "card 4111 1111 1111 1111 not 4111111111111112", "ip 97.51.17.173. but 300.1.1.1",
