@@ -69,8 +69,11 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = None,
     (null counts as 0), then by length and leaf; ``paths_per_tree`` keeps that many per
     conversation, or all.  Returns ``conv``, ``leaf``, ``rank``, ``formatted`` and ``learn``,
     the spans of ``formatted`` (start and length in characters) that hold the texts of
-    ``learn_role``.  Null roles and texts count as empty.
+    ``learn_role``.  Null roles and texts count as empty; messages with a null ``conv``
+    form one conversation, whose ``conv`` is null.
     """
+    # a null inside a struct equals another one, also in a join
+    messages = messages.withColumn("conv", F.struct("conv"))
     turn = F.concat(F.lit(OPEN), escape(F.coalesce("role", F.lit(""))), F.lit(CLOSE))
     shown = messages.select("conv", "node", F.coalesce("score", F.lit(0.0)).alias("score"),
                             F.struct(turn.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"),
@@ -92,7 +95,7 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = None,
     joined = (turns.groupBy("conv", "leaf", "rank")
               .agg(F.sort_array(F.collect_list(F.struct((-F.col("up")).alias("at"), "written"))).alias("turns"),
                    F.sort_array(F.collect_list("span")).alias("learn")))
-    return joined.select("conv", "leaf", "rank", F.array_join("turns.written", "").alias("formatted"), "learn")
+    return joined.select("conv.conv", "leaf", "rank", F.array_join("turns.written", "").alias("formatted"), "learn")
 
 
 def conversation_messages(conversations: DataFrame) -> DataFrame:

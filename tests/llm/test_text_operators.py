@@ -350,6 +350,13 @@ def test_plain_conversations_stay_whole(spark):
     assert got == {c: [f"{c}<{t}" for t in range(3 * c + 1)] for c in range(5)} | {7: ["", "same", "same"]}
 
 
+def test_turns_without_a_conversation_id_stay(spark):
+    # an invented exchange
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc"), (1, 0, "user", "d")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat_format.conversation_digests(table).collect()} == {None: (2, 2), 1: (1, 0)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
