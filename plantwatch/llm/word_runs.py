@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.stored import free_name
-from plantwatch.llm.words import Words, mix, slices, text_bytes, words_of
+from plantwatch.llm.words import Words, members, mix, slices, text_bytes, words_of
 
 #: A run holds at least so many words and so many periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
@@ -46,12 +46,6 @@ class Borders(NamedTuple):
     high: np.ndarray
 
 
-def _ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All members of the ranges ``first .. first + size``, and the number of each one's range."""
-    which = np.repeat(np.arange(len(size)), size)
-    return np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size) + first[which], which
-
-
 def repetitive_stretches(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Marks the words that may lie in a run.
 
@@ -185,7 +179,7 @@ def runs_at(borders: Borders, names: Names) -> tuple[Runs, np.ndarray]:
             near, far = anchor + side * k, anchor + side * most
             base = number[anchor] * width
             lo, hi = np.searchsorted(key, base + np.minimum(near, far)), np.searchsorted(key, base + np.maximum(near, far), "right")
-            where, which = _ranges(lo, hi - lo)
+            where, which = members(lo, hi - lo)
             period = np.abs(order[where] - anchor[which])
             b = b[which]
             p, low, high = borders.at[b], borders.low[b], borders.high[b]
@@ -235,7 +229,7 @@ def find_runs(doc: np.ndarray, word: np.ndarray) -> Runs:
     order = np.argsort(grammar.rule, kind="stable")
     places, numbers = grammar.at[order], grammar.rule[order]
     lo, hi = np.searchsorted(numbers, rule), np.searchsorted(numbers, rule, "right")
-    where, which = _ranges(lo, hi - lo)
+    where, which = members(lo, hi - lo)
     shift = places[where] - grammar.inside.low[rule[which]]
 
     between = grammar.left[1:][part[grammar.left[1:]] == part[grammar.left[:-1]]]
@@ -257,7 +251,7 @@ def _collapsed(texts: pa.Array, words: Words, runs: Runs) -> pa.Array:
     doc, size = words.doc[keep], (words.end - words.start)[keep]
     spaced = np.append(doc[1:] == doc[:-1], False)[:len(doc)]
     data, _ = text_bytes(texts)
-    at, _ = _ranges(words.start[keep], size + spaced)
+    at, _ = members(words.start[keep], size + spaced)
     # a word's last place holds the space behind it, if another word follows
     out = data[at]
     out[(np.cumsum(size + spaced) - 1)[spaced]] = 32

@@ -132,3 +132,9 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     rows, out = rows[order], out[order]
     new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (out[1:] != out[:-1])))
     return rows[new], out[new]
+
+
+def members(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of the ranges ``first .. first + size``, one range after another, and each one's range."""
+    which = np.repeat(np.arange(len(size)), size)
+    return np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size) + first[which], which
