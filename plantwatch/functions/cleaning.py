@@ -26,6 +26,8 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 # The reading text that means "no value".
 ERR_SENTINEL = "err"
+# Only what the JSON standard allows.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -125,36 +127,37 @@ def normalized_level(log_type: Column | str) -> Column:
     return F.upper(F.trim(_col(log_type)))
 
 
-def json_long(variant: Column, key: str) -> Column:
+def json_long(record: Column, key: str) -> Column:
     """Value of ``key`` when it is a JSON integer that fits in 64 bits, else NULL."""
-    v = F.try_variant_get(variant, f"$.{key}", "variant")
+    v = record[key]
     return F.when(F.schema_of_variant(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "long"))
 
 
-def json_string(variant: Column, key: str) -> Column:
+def json_string(record: Column, key: str) -> Column:
     """Value of ``key`` when it is a JSON string (unescaped, kept as written), else NULL."""
-    v = F.try_variant_get(variant, f"$.{key}", "variant")
+    v = record[key]
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
-def strict_json(text: Column | str) -> Column:
-    """A text parsed as JSON, or NULL if anything follows the first value.
+def _one_json_value(text: Column, kind: str) -> Column:
+    """A text read as one JSON value of type ``kind``, or NULL if it is none or anything follows the value.
 
-    Parsing alone ignores what comes after a value.  Put into an array and into an
+    Reading alone ignores what comes after a value.  Put into an array and into an
     object, such a text is invalid in at least one of them or gives more than one element.
     """
-    t = _col(text)
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    named = F.try_parse_json(F.concat(F.lit('{"a":'), t, F.lit("}")))
-    return F.when((F.size(listed) == 1) & named.isNotNull(), F.try_parse_json(t))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", _STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), f"a {kind}", _STRICT_JSON)["a"]
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, F.lit(0)))
 
 
-def is_json_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
+def json_object(text: Column | str, *keys: str) -> Column:
+    """The values of ``keys`` in a text that is one valid JSON object, else NULL; of a repeated key the last value counts."""
+    return _one_json_value(_col(text), "struct<" + ",".join(f"{k}:variant" for k in keys) + ">")
 
 
-def is_json_array(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("ARRAY<"), F.lit(False))
+def json_elements(text: Column | str) -> Column:
+    """The elements of a text that is one valid JSON array, each as compact JSON text (strings without quotes), else NULL."""
+    return _one_json_value(_col(text), "array<string>")
 
 
 def ntz_literal(value) -> Column:

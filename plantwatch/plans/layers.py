@@ -27,6 +27,7 @@ from plantwatch.functions import cleaning as C
 from plantwatch.sources.raw import read_landed
 
 LOG_COLUMNS = ["sensor_code", "log_type", "temperature", "vibration", "log_datetime"]
+EQUIPMENT_KEYS = ("equipment_id", "name", "group_name")
 FACT_COLUMNS = ["sensor_id", "asset_id", "temperature", "vibration", "log_type", "log_datetime", "log_date"]
 
 
@@ -80,7 +81,7 @@ def parse_equipment_lines(equipment_lines: DataFrame, keep: tuple[str, ...] = ()
     ``group_name`` only when they are JSON strings (kept exactly as written
     after unescaping).  A line that is not a JSON object gives all NULLs.
     """
-    v = C.strict_json("line")
+    v = C.json_object("line", *EQUIPMENT_KEYS)
     return equipment_lines.where(F.col("line") != F.lit("")).select(
         *keep,
         C.json_long(v, "equipment_id").alias("equipment_id"),

@@ -17,6 +17,7 @@ from plantwatch.functions import cleaning as C
 from plantwatch.operators.sequence import hours_between
 from plantwatch.plans.analyses import average_failures_per_asset_by_group, rank_sensor_failures
 from plantwatch.plans.layers import (
+    EQUIPMENT_KEYS,
     Layers,
     failures,
     parse_log_lines,
@@ -66,10 +67,10 @@ def quarantine_log_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_equipment_lines(equipment_lines: DataFrame) -> DataFrame:
     """Non-empty equipment lines that give no usable record, with the first failing check."""
-    v = C.strict_json("line")
+    v = C.json_object("line", *EQUIPMENT_KEYS)
     rows = equipment_lines.where(F.col("line") != "").select(
         "file_path", "line_no", "line",
-        C.is_json_object(v).alias("_obj"), C.json_long(v, "equipment_id").alias("_id"),
+        v.isNotNull().alias("_obj"), C.json_long(v, "equipment_id").alias("_id"),
         C.json_string(v, "name").alias("_name"), C.json_string(v, "group_name").alias("_group"))
     reason = (F.when(~F.col("_obj"), "not_json").when(F.col("_id").isNull(), "bad_id")
               .when(F.col("_name").isNull(), "no_name").when(F.col("_group").isNull(), "no_group"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantwatch import schemas
 from plantwatch.functions import cleaning as C
-from plantwatch.plans import analyses, models, quality
+from plantwatch.plans import analyses, equipment, models, quality
 from plantwatch.plans.layers import silver_equipment
 from plantwatch.sources.tables import export_csv, overwrite_table, scan_table
 
@@ -36,7 +36,21 @@ def test_json_must_end_with_its_value(spark):
     lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
     assert sorted(r["equipment_id"] or 0 for r in silver_equipment(lines).collect()) == [0] * len(bad) + [1, 2]
     arrays = spark.createDataFrame([("[1, 2]",), ("[1] x",), ("[]",), ("[1]]",)], "t string")
-    assert [r[0] for r in arrays.select(C.is_json_array(C.strict_json("t"))).collect()] == [True, False, True, False]
+    assert [r[0] for r in arrays.select(C.json_elements("t").isNotNull()).collect()] == [True, False, True, False]
+
+
+def test_a_repeated_key_leaves_json_valid(spark):
+    # made-up records in which a key occurs twice
+    twice = '{"equipment_id": 1, "name": "old", "group_name": "g", "name": "new", "more": {"a": 1, "a": 2}}'
+    lines = spark.createDataFrame([("f", 1, twice), ("f", 2, '{"name": "a", "name": 7}')], "file_path string, line_no long, line string")
+    assert sorted(map(tuple, silver_equipment(lines).collect()), key=str) == [(1, "g", "new"), (None, None, None)]
+    assert [(r["line_no"], r["reason"]) for r in quality.quarantine_equipment_lines(lines).collect()] == [(2, "bad_id")]
+    docs = [(1, "[" + twice + ', {"equipment_id": 2, "name": "b"}]'), (2, '[3, "x", null, [4]]'), (3, "[" + twice)]
+    exports = spark.createDataFrame(docs, "export_id long, document string").withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+    got = [(r["export_id"], r["position"], r["equipment_id"], r["name"], r["record"]) for r in equipment.export_elements(exports).collect()]
+    assert got == [(1, 1, 1, "new", twice.replace(": ", ":").replace(", ", ",")), (1, 2, 2, "b", '{"equipment_id":2,"name":"b"}'),
+                   (2, 1, None, None, "3"), (2, 2, None, None, '"x"'), (2, 3, None, None, "null"), (2, 4, None, None, "[4]")]
+    assert [r[0] for r in equipment.rejected_exports(exports).collect()] == [3]
 
 
 def test_long_chain_of_equipment_is_one_component(spark):
