@@ -90,6 +90,24 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(keep, "file_path", "left_semi").select("file_path", "file_modified", "line")
 
 
+def unusual_files(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Log files whose share of failures lies over ``threshold`` standard errors from their gateway's median share.
+
+    A gateway is the file's name without its folders.  Lines are first counted per file, so the exact
+    median is taken over one number per file.  A gateway that usually has no failure, or nothing
+    else, has no standard error: each file with another share is listed, with ``z`` NULL.
+    """
+    files = parse_log_lines(lines, keep=("file_path",)).groupBy("file_path").agg(
+        _count().alias("lines"), F.count_if(C.is_failure("log_type")).alias("failures"))
+    files = files.withColumns({"gateway": F.substring_index("file_path", "/", -1), "failure_share": F.col("failures") / F.col("lines")})
+    usual = files.groupBy("gateway").agg(F.median("failure_share").alias("usual_share"))
+    u = F.col("usual_share")
+    z = F.when((u > 0) & (u < 1), (F.col("failure_share") - u) / F.sqrt(u * (1 - u) / F.col("lines")))
+    return (files.join(usual, "gateway").withColumn("z", z)
+            .where((F.abs("z") > threshold) | (F.col("z").isNull() & (F.col("failure_share") != u)))
+            .select("file_path", "gateway", "lines", "failures", "failure_share", "usual_share", "z"))
+
+
 def parse_steps(lines: DataFrame) -> DataFrame:
     """Every intermediate value of the log-line parse, one row per non-empty line.
 
@@ -353,6 +371,12 @@ def file_ingest_audit(spark: SparkSession, raw_dir: str, warehouse: str | None =
     return audit
 
 
+def file_level_error_rate_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Log files whose failure share departs from what their gateway usually has, as mislabelled levels do."""
+    lay = Layers(spark, raw_dir)
+    return unusual_files(lay.log_lines.unionByName(lay.landed("batch_log_lines")))
+
+
 def redelivered_lines_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Log lines with re-sent copies of files dropped, first deliveries kept whole."""
     return first_deliveries(Layers(spark, raw_dir).log_lines)

@@ -27,6 +27,8 @@ LANDED_TABLES = {
     "sensor_map_lines": schemas.SENSOR_MAP_LINES,
     "equipment_lines": schemas.EQUIPMENT_LINES,
     "equipment_exports": schemas.EQUIPMENT_EXPORTS,
+    "batch_log_lines": schemas.SENSOR_LOG_LINES,
+    "batch_equipment_lines": schemas.EQUIPMENT_LINES,
 }
 
 

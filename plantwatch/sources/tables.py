@@ -100,6 +100,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def empty_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value: object) -> None:
+    """Replace one partition of the table at ``path`` by one without rows."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    none = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    none.write.mode("overwrite").parquet(os.path.join(path, f"{column}={folder}"))
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Save ``df`` as one CSV file with a header, rows in ``order_by`` order.
 
