@@ -69,9 +69,13 @@ def silver_sensor_relation(map_lines: DataFrame) -> DataFrame:
     not an optionally signed run of digits is NULL.  Repeated pairs stay.
     """
     f1, f2 = C.split_fields("line", ",", 2)
-    return (map_lines.where((F.col("line_no") != 1) & (F.col("line") != F.lit("")))
-            .select(C.text_to_bigint(f1).alias("equipment_id"),
-                    C.text_to_bigint(f2).alias("sensor_id")))
+    lines = map_lines.where((F.col("line_no") != 1) & (F.col("line") != F.lit("")))
+    return typed_relation(lines.select(f1.alias("equipment_id"), f2.alias("sensor_id")))
+
+
+def typed_relation(fields: DataFrame) -> DataFrame:
+    """The bridge from its two text fields."""
+    return fields.select(*[C.text_to_bigint(c).alias(c) for c in ("equipment_id", "sensor_id")])
 
 
 def parse_equipment_lines(equipment_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from plantwatch import schemas
 from plantwatch.functions.cleaning import ntz_literal
 from plantwatch.plans import layers as L
+from plantwatch.plans.analyses import answer_questions, rank_sensor_failures
 from plantwatch.session import warehouse_root
+from plantwatch.sources.raw import read_lines, read_relation_csv
 from plantwatch.sources.tables import (
+    export_csv,
     overwrite_partitions,
     overwrite_table,
     register_tables,
@@ -94,13 +97,38 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None
     The fact is partitioned by ``log_date`` and overwritten whole, so a day no
     longer in the source leaves no partition behind.
     """
-    wh = _wh(spark, warehouse)
     layers = L.Layers(spark, raw_dir)
-    equipment = _write_read(spark, layers.equipment, wh, SILVER_EQUIPMENTS)
-    _write_read(spark, L.gold_dim_assets(equipment), wh, GOLD_DIM)
-    relation = _write_read(spark, layers.relation, wh, SILVER_RELATION)
-    logs = _write_read(spark, layers.logs, wh, SILVER_LOGS)
-    return _write_read(spark, L.gold_fact_sensor_log(logs, relation), wh, GOLD_FACT, ("log_date",))
+    return write_all_tables(spark, layers.equipment, layers.relation, layers.logs, _wh(spark, warehouse))
+
+
+def write_all_tables(spark: SparkSession, equipment: DataFrame, relation: DataFrame, logs: DataFrame, warehouse: str) -> DataFrame:
+    """Write the three silver tables, then the gold ones from what was written; returns the gold fact."""
+    equipment = _write_read(spark, equipment, warehouse, SILVER_EQUIPMENTS)
+    _write_read(spark, L.gold_dim_assets(equipment), warehouse, GOLD_DIM)
+    relation = _write_read(spark, relation, warehouse, SILVER_RELATION)
+    logs = _write_read(spark, logs, warehouse, SILVER_LOGS)
+    return _write_read(spark, L.gold_fact_sensor_log(logs, relation), warehouse, GOLD_FACT, ("log_date",))
+
+
+def refresh_from_files(spark: SparkSession, logs: str, relation: str, equipment: str, warehouse: str | None = None) -> DataFrame:
+    """The daily run over landed files: rebuild all five tables, then answer the four questions from them.
+
+    ``logs``, ``relation`` and ``equipment`` are folders or globs of log, CSV and JSON Lines files.
+    Large files are split among tasks.  The ranking of all sensors is also saved as one CSV with a
+    header, ``exports/sensor_failure_ranking`` in the warehouse.
+    """
+    wh = _wh(spark, warehouse)
+    write_all_tables(spark, L.silver_equipment(read_lines(spark, equipment)), L.typed_relation(read_relation_csv(spark, relation)),
+                     L.silver_sensor_logs(read_lines(spark, logs)), wh)
+    return stored_answers(spark, wh)
+
+
+def stored_answers(spark: SparkSession, warehouse: str | None = None) -> DataFrame:
+    """Answer the four questions from the stored fact and dimension, and save the ranking as CSV."""
+    wh = _wh(spark, warehouse)
+    stored = L.StoredLayers(spark, wh)
+    export_csv(rank_sensor_failures(stored.fact, stored.dim), table_path(wh, "exports.sensor_failure_ranking"), ["asset_id", "rnk"])
+    return answer_questions(stored.fact, stored.dim)
 
 
 def register_warehouse(spark: SparkSession, warehouse: str | None = None, prefix: str = "") -> list[str]:

@@ -60,6 +60,21 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_columns(spark.read.text(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of text files as ``line``; only a line feed ends a line.  Large files are split among tasks."""
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(F.col("value").alias("line"))
+
+
+def read_relation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Sensor map CSV files as text columns ``equipment_id, sensor_id``, bound by position.
+
+    Each file's header is skipped, whichever task reads its start.  Missing fields are NULL, further
+    ones are ignored, quotes are ordinary characters, and blank lines give no row.
+    """
+    return (spark.read.schema("equipment_id string, sensor_id string").option("recursiveFileLookup", True)
+            .option("header", True).option("lineSep", "\n").option("quote", "").option("mode", "PERMISSIVE").csv(path))
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Small text files as ``(file_path, line_no, line)`` with 1-based line numbers.
 
