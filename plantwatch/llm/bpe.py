@@ -77,11 +77,15 @@ class Vocabulary:
         ends = np.cumsum(length) - 1
         symbol[ends] = self.last[data[ends]]
         done_symbol, done_word = [], []
+        rank = np.full(len(symbol), _NONE)
+        stale = np.arange(len(symbol))
         while len(symbol):
-            key = symbol[:-1] << 32 | symbol[1:]
+            # only pairs next to the last merges have changed
+            left = stale[stale < len(symbol) - 1]
+            key = symbol[left] << 32 | symbol[left + 1]
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.full(len(symbol), _NONE)
-            rank[:-1] = np.where((self.keys[at] == key) & (word[1:] == word[:-1]), self.ranks[at], _NONE)
+            rank[stale] = _NONE
+            rank[left] = np.where((self.keys[at] == key) & (word[left + 1] == word[left]), self.ranks[at], _NONE)
             first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             lowest = np.minimum.reduceat(rank, first)
             size = np.diff(np.append(first, len(word)))
@@ -101,7 +105,9 @@ class Vocabulary:
             symbol[hit] = self.merged[rank[hit]]
             keep = ~final
             keep[hit + 1] = False
-            symbol, word = symbol[keep], word[keep]
+            changed = np.zeros(len(symbol), bool)
+            changed[hit] = changed[np.maximum(hit - 1, 0)] = True
+            symbol, word, rank, stale = symbol[keep], word[keep], rank[keep], np.flatnonzero(changed[keep])
         symbol, word = np.concatenate(done_symbol), np.concatenate(done_word)
         return symbol[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(raw))
 
@@ -118,7 +124,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._known_letters = regex.compile(vocabulary.pattern).findall
+        self._known_letters = regex.compile(vocabulary.pattern + r"|\n").findall
         self._clean = Sequence([NFC(), Replace(Regex(r"\s+"), " "), Lowercase()]).normalize_str
         self._any_letters = Split(Regex(vocabulary.pattern), "removed", invert=True).pre_tokenize_str
         self._special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")").split if vocabulary.special else None
@@ -127,24 +133,33 @@ class Encoder:
     def _forget(self) -> None:
         self._known, self._tokens, self._sizes = {"": 0}, np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def _words(self, string: str) -> list[str]:
-        if max(string) < "\u0530":
-            # Latin, Greek and Cyrillic letters are the same in every version of Unicode
-            return self._known_letters(unicodedata.normalize("NFC", string).replace("Σ", "σ").lower())
-        return [w for w, _ in self._any_letters(self._clean(string))]
+    def _split_plain(self, strings: list[str]) -> tuple[list[str], np.ndarray]:
+        """Words of strings of Latin, Greek and Cyrillic letters, which are the same in every version of Unicode.
+
+        All strings are split in one pass; the line feeds between them tell which string a word is from.
+        """
+        text = unicodedata.normalize("NFC", "\n".join(strings)).replace("Σ", "σ").lower()
+        found = self._known_letters(text)
+        ends = np.fromiter(map("\n".__eq__, found), bool, len(found))
+        return [w for w in found if w != "\n"], np.cumsum(ends)[~ends]
 
     def _learn(self, strings: list[str]) -> None:
-        words, owner, places, fixed = [], [], [], []
-        for k, string in enumerate(strings):
+        plain, others = [], []
+        for string in strings:
+            (plain if max(string) < "\u0530" and "<" not in string else others).append(string)
+        words, first_owners = self._split_plain(plain)
+        strings, owner, places, fixed = plain + others, [], [], []
+        for k, string in enumerate(others, len(plain)):
             for odd, part in enumerate(self._special(string) if self._special and "<" in string else [string]):
                 if odd % 2:
                     fixed.append(self.vocabulary.special[part])
                     places.append(len(words))
                     found = ["!"]  # holds the place of the special token
                 else:
-                    found = self._words(part) if part else []
+                    found = [w for w, _ in self._any_letters(self._clean(part))] if part else []
                 words += found
                 owner += [k] * len(found)
+        owner = np.concatenate((first_owners, np.array(owner, np.int64)))
         distinct = {w: k for k, w in enumerate(dict.fromkeys(words))}
         tokens, size = self.vocabulary.encode_words(list(distinct)) if words else (self._tokens[:0], self._sizes[:0])
         tokens, size = _gathered(tokens, size, np.fromiter(map(distinct.__getitem__, words), np.int64, len(words)))
@@ -152,7 +167,7 @@ class Encoder:
             tokens[(np.cumsum(size) - size)[places]] = fixed
         self._known.update(zip(strings, range(len(self._known), len(self._known) + len(strings))))
         self._tokens = np.concatenate((self._tokens, tokens))
-        total = np.bincount(np.array(owner, np.int64), size, len(strings)).astype(np.int64)
+        total = np.bincount(owner, size, len(strings)).astype(np.int64)
         self._sizes = np.concatenate((self._sizes, total))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,11 @@ END_TOKEN = 2
 HASHED_SIZE, COORDINATES, BITS = 4096, 4, 12
 
 
+def id_type(tokens: int) -> np.dtype:
+    """The shortest type that holds every token id."""
+    return np.dtype("<u2" if tokens <= 1 << 16 else "<u4")
+
+
 def token_directions(tokens: int) -> np.ndarray:
     """What one occurrence of each token adds to the coordinates: the signed random direction of its place in the hashed vector."""
     h = mix(np.arange(1, tokens + 1, dtype=np.uint64))
@@ -60,24 +65,25 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _encoded(docs: DataFrame, vocabulary_path: str, text: str, names: dict[str, str]) -> DataFrame:
-    """``docs`` with the closed token list of each text in place of the text, its length and its coordinates."""
+    """``docs`` with the closed token list of each text, as bytes, in place of the text, its length and its coordinates."""
     vocabulary = Vocabulary(vocabulary_path)
+    width = id_type(len(vocabulary.tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, directions = Encoder(vocabulary), token_directions(len(vocabulary.tokens))
         for b in slices(batches, text):
             tokens, size = encoder.encode(b.column(text).to_pylist())
             ends = np.cumsum(size)
-            tokens = np.insert(tokens, ends, END_TOKEN).astype(np.int32)
+            tokens = np.insert(tokens.astype(width), ends, END_TOKEN)
             ends = np.concatenate(([0], ends + np.arange(1, len(size) + 1)))
             at = np.add.reduceat(directions[tokens], ends[:-1], axis=0) / (size + 1)[:, None]
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))
+            ids = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((ends * tokens.itemsize).astype(np.int32)), pa.py_buffer(tokens)])
             rest = [(n, c) for n, c in zip(b.schema.names, b.columns) if n != text]
             yield pa.RecordBatch.from_arrays(
-                [*(c for _, c in rest), lists, pa.array(size + 1), *(pa.array(a) for a in at.T.astype(np.float64))],
+                [*(c for _, c in rest), ids, pa.array(size + 1), *(pa.array(a) for a in at.T.astype(np.float64))],
                 [*(n for n, _ in rest), names["ids"], names["doc_tokens"], *(names[f"x{k}"] for k in range(COORDINATES))])
 
-    schema = docs.drop(text).withColumns({names["ids"]: F.lit(None).cast("array<int>"), names["doc_tokens"]: F.lit(0).cast("long")} |
+    schema = docs.drop(text).withColumns({names["ids"]: F.lit(None).cast("binary"), names["doc_tokens"]: F.lit(0).cast("long")} |
                                          {names[f"x{k}"]: F.lit(0.0) for k in range(COORDINATES)}).schema
     return docs.mapInArrow(run, schema)
 
@@ -116,6 +122,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, text_column: str = "te
     wanted = ["row", "first", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", *(f"x{k}" for k in range(COORDINATES))]
     names = {n: free_name(docs, n) for n in wanted}
     row, axes = names["row"], [names[f"x{k}"] for k in range(COORDINATES)]
+    width = id_type(len(Vocabulary(vocabulary_path).tokens))
     coded = work.store(_encoded(docs, vocabulary_path, text_column, names).withColumn(row, F.monotonically_increasing_id()), "coded")
     places = _curve_places(coded, row, names["doc_tokens"], axes).withColumnRenamed("first", names["first"])
     kept = [c for c in docs.columns if c != text_column]
@@ -123,7 +130,11 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, text_column: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b.column(names["ids"]).flatten().to_numpy().astype("<u4")
+            if not b.num_rows:
+                continue
+            column = b.column(names["ids"])
+            at = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + b.num_rows + 1]
+            ids = np.frombuffer(column.buffers()[2], np.uint8)[at[0]:at[-1]].view(width).astype("<u4")
             first, size = (b.column(names[c]).to_numpy() for c in ("first", "doc_tokens"))
             number = first // sequence_tokens
             sequence, doc = members(number, (first + size - 1) // sequence_tokens - number + 1)
