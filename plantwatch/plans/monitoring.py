@@ -196,8 +196,49 @@ def asset_percentiles(fact: DataFrame) -> DataFrame:
                       F.ceil(F.lit(10) * F.col("position") / n).cast("int").alias("decile"))
 
 
+def shared_sensor_failures(fact: MappedReadings) -> DataFrame:
+    """Failures per asset, split into those of sensors that sit on several assets and those of its own."""
+    counts = count_failures(fact, "sensor_id", "asset_id")
+    shared = (fact.relation.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id")
+              .agg(F.count_distinct("equipment_id").alias("_assets")).where("_assets > 1"))
+    split = counts.join(shared, "sensor_id", "left").groupBy("asset_id").agg(
+        F.sum("failures").alias("failures"), F.sum(F.when(F.col("_assets").isNotNull(), F.col("failures")).otherwise(0)).alias("shared_failures"))
+    return split.select("asset_id", "failures", "shared_failures", (F.col("failures") - F.col("shared_failures")).alias("own_failures"),
+                        (F.col("shared_failures") / F.col("failures")).alias("shared_share"))
+
+
+def weekly_report(fact: MappedReadings, current: DataFrame) -> DataFrame:
+    """One row per equipment and week, Monday to Sunday, that has any dated reading.
+
+    Readings are counted per sensor and week before the bridge join.  The list of weeks is bounded by
+    the calendar, so each equipment gets it as an array.
+    """
+    monday = F.date_sub("log_date", F.weekday("log_date"))
+    weekly = (fact.readings.where("sensor_id IS NOT NULL AND log_datetime IS NOT NULL").withColumn("log_date", F.to_date("log_datetime"))
+              .groupBy("sensor_id", monday.alias("week_start")).agg(_count().alias("readings"), F.count_if(is_failure("log_type")).alias("failures")))
+    mapped = weekly.join(bridge_copies(fact.relation), "sensor_id").withColumns(
+        {c: F.col(c) * F.col("copies") for c in ("readings", "failures")})
+    worst = F.max(F.when(F.col("failures") > 0, F.struct("failures", (-F.col("sensor_id")).alias("sensor"))))
+    weeks = mapped.agg(F.collect_set("week_start")).scalar()
+    per_week = mapped.groupBy("asset_id", "week_start").agg(
+        F.sum("readings").alias("readings"), F.sum("failures").alias("failures"), _count().alias("heard"), worst.alias("worst"))
+    before = per_week.select("asset_id", F.date_add("week_start", 7).alias("week_start"), F.col("failures").alias("failures_before"))
+    installed = bridge_copies(fact.relation).groupBy("asset_id").agg(_count().alias("sensors"))
+    rows = (current.select(F.col("equipment_id").alias("asset_id"), "name", "group_name").withColumn("week_start", F.explode(weeks))
+            .join(per_week, ["asset_id", "week_start"], "left").join(before, ["asset_id", "week_start"], "left").join(installed, "asset_id", "left")
+            .na.fill(0, ["sensors", "heard", "readings", "failures", "failures_before"]))
+    return rows.select("asset_id", "week_start", "name", "group_name", "sensors", (F.col("sensors") - F.col("heard")).alias("silent_sensors"), "readings",
+                       "failures", "failures_before", (-F.col("worst.sensor")).alias("worst_sensor"), F.col("worst.failures").alias("worst_failures"))
+
+
 # --- (spark, raw_dir) forms ----------------------------------------------------------
 
+def asset_failure_mix_by_sensor_group(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much of each asset's failures comes from sensors that it shares with other assets."""
+    return shared_sensor_failures(Layers(spark, raw_dir).mapped)
+
+
+
 def failures_per_asset_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failures per asset and calendar day from the gold fact."""
     return daily_asset_failures(Layers(spark, raw_dir).mapped)
@@ -404,3 +445,10 @@ SELECT asset_id, failures,
        CAST(ceil(10.0 * ROW_NUMBER() OVER (ORDER BY failures, asset_id) / COUNT(*) OVER ()) AS INTEGER) AS decile
 FROM c
 """)
+
+ASSET_FAILURE_MIX_BY_SENSOR_GROUP_SQL = with_layers("""
+, s AS (SELECT sensor_id FROM silver_relation WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING COUNT(DISTINCT equipment_id) >= 2)
+SELECT asset_id, COUNT(*) AS failures, COUNT(s.sensor_id) AS shared_failures, COUNT(*) - COUNT(s.sensor_id) AS own_failures,
+       COUNT(s.sensor_id) / COUNT(*) AS shared_share
+FROM fact LEFT JOIN s ON fact.sensor_id = s.sensor_id WHERE log_type = 'ERROR' GROUP BY asset_id
+""")
