@@ -20,40 +20,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.functions.cleaning import is_failure
-from plantwatch.plans.layers import Layers
+from plantwatch.plans.layers import Layers, enrich_readings, parse_log_lines, with_sensor_id
 
 REGIMES = 4
 SEED = 7
 HOLDOUT_DAYS = 7
-#: Longer than this without any line, and days beyond count as misdated.
-LONGEST_PAUSE_DAYS = 31
+#: Lines farther from the middle date of their file count as misdated.
+FARTHEST_DAYS = 31
 
 
 def _finite(c: str) -> F.Column:
     return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) < F.lit(float("inf")))
 
 
-def recorded_span(days: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last day of the recorded span, leaving out misdated lines; None without any date.
+def well_dated_readings(lines: DataFrame) -> DataFrame:
+    """Readings with ``sensor_id`` of all lines but misdated ones.
 
-    ``days`` has one date column.  The span reaches from the day in the middle of all
-    rows in both directions until nothing was logged for ``LONGEST_PAUSE_DAYS``.  Only one row per
-    calendar day comes to the driver.
+    A file covers a short time, so a line is misdated if it lies more than ``FARTHEST_DAYS`` from the
+    middle date of its file, or more than a day after the file landed.  How long sensors were silent
+    before or after doesn't matter.  Readings without a date stay.
     """
-    c = days.columns[0]
-    counted = sorted(tuple(r) for r in days.where(F.col(c).isNotNull()).groupBy(c).count().collect())
-    if not counted:
-        return None
-    half, middle = sum(n for _, n in counted) / 2, 0
-    while half > counted[middle][1]:
-        half -= counted[middle][1]
-        middle += 1
-    first = last = middle
-    while first and (counted[first][0] - counted[first - 1][0]).days <= LONGEST_PAUSE_DAYS:
-        first -= 1
-    while last + 1 < len(counted) and (counted[last + 1][0] - counted[last][0]).days <= LONGEST_PAUSE_DAYS:
-        last += 1
-    return counted[first][0], counted[last][0]
+    rows = with_sensor_id(parse_log_lines(lines, keep=("file_path", "file_modified"))).withColumn("_day", F.unix_date(F.to_date("log_datetime")))
+    middles = rows.groupBy("file_path").agg(F.percentile_approx("_day", 0.5).alias("_middle"))
+    near = (F.abs(F.col("_day") - F.col("_middle")) <= FARTHEST_DAYS) & (F.col("_day") <= F.unix_date(F.to_date("file_modified")) + 1)
+    return rows.join(middles, "file_path").where(F.coalesce(near, F.col("_day").isNull())).drop("file_path", "file_modified", "_day", "_middle")
 
 
 def fit_converged(stages: Callable[[int], list], rows: DataFrame, rounds: Callable[[PipelineModel], int]) -> PipelineModel:
@@ -120,10 +110,9 @@ def train_failure_classifier(logs_with_id: DataFrame, holdout_days: int = HOLDOU
     Returns one row per held-out day with lines, actual and predicted
     failures, accuracy, and the held-out area under the ROC curve.
     """
-    first_day, last_day = recorded_span(logs_with_id.select(F.to_date("log_datetime")))
+    last_day = logs_with_id.agg(F.max(F.to_date("log_datetime"))).first()[0]
     train_end = F.date_sub(F.lit(last_day), holdout_days - 1)
-    dated = logs_with_id.where(F.to_date("log_datetime").between(F.lit(first_day), F.lit(last_day)))
-    data = failure_features(dated, train_end)
+    data = failure_features(logs_with_id, train_end)
     train = data.where(F.col("log_date") < train_end)
     test = data.where(F.col("log_date") >= train_end)
     model = fit_converged(lambda allowed: [
@@ -149,12 +138,11 @@ def forecast_next_day(fact: DataFrame) -> DataFrame:
     failures times day, so no row per asset and day is made up.  The forecast is the
     line at the day after the recorded span, floored at zero, next to the daily mean.
     """
-    span = recorded_span(fact.select("log_date"))
-    first, last = span or (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+    first, last = (day or dt.date(1970, 1, 1) for day in fact.agg(F.min("log_date"), F.max("log_date")).first())
     n = (last - first).days + 1
     middle = (1 - n) / 2  # mean of the days counted back from the last one, which is 0
     spread = n * (n * n - 1) / 12
-    dated = fact.where(F.col("asset_id").isNotNull() & F.col("log_date").between(F.lit(first), F.lit(last)))
+    dated = fact.where(F.col("asset_id").isNotNull() & F.col("log_date").isNotNull())
     failed = F.when(is_failure("log_type"), 1.0).otherwise(0.0)
     sums = dated.groupBy("asset_id").agg(
         (F.sum(failed) / n).alias("daily_mean"),
@@ -172,9 +160,10 @@ def reading_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def failure_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failure prediction from readings, sensor history and hour, scored on held-out days."""
-    return train_failure_classifier(Layers(spark, raw_dir).logs_with_id)
+    return train_failure_classifier(well_dated_readings(Layers(spark, raw_dir).log_lines))
 
 
 def failure_forecast_per_asset(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Next-day failure count forecast per asset."""
-    return forecast_next_day(Layers(spark, raw_dir).fact)
+    lay = Layers(spark, raw_dir)
+    return forecast_next_day(enrich_readings(well_dated_readings(lay.log_lines), lay.relation))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantwatch import schemas
 from plantwatch.functions import cleaning as C
 from plantwatch.plans import analyses, equipment, models, quality
-from plantwatch.plans.layers import silver_equipment
+from plantwatch.plans.layers import enrich_readings, silver_equipment
 from plantwatch.sources.tables import export_csv, overwrite_table, scan_table
 
 DAY = dt.date(2024, 3, 1)
@@ -60,10 +60,24 @@ def test_long_chain_of_equipment_is_one_component(spark):
 
 
 def test_misdated_line_leaves_forecasts_alone(spark):
-    rows = [(1, 1, "ERROR", d) for d in range(10) for _ in range(5)] + [(2, 2, "INFO", 3)]
-    usual = {r["asset_id"]: tuple(r) for r in models.forecast_next_day(fact_rows(spark, rows)).collect()}
-    stray = {r["asset_id"]: tuple(r) for r in models.forecast_next_day(fact_rows(spark, rows + [(3, 3, "ERROR", 27_000)])).collect()}
-    assert stray == usual and usual[1][2] == 5.0 and usual[2][2] == 0.0
+    bridge = spark.createDataFrame([(k, k) for k in (1, 2, 3)], "equipment_id long, sensor_id long")
+
+    def forecasts(rows):
+        """From ``rows`` of (file day, sensor, level, line date), days counted from the first."""
+        lines = [(f"{d}.log", dt.datetime.combine(DAY, dt.time()) + dt.timedelta(days=d + 1), f"[{date} 8:0:0]\t{level}\tsensor[{s}]:\tt\t1, v\t1)") for d, s, level, date in rows]
+        readings = models.well_dated_readings(spark.createDataFrame(lines, schemas.SENSOR_LOG_LINES))
+        return {r["asset_id"]: tuple(r) for r in models.forecast_next_day(enrich_readings(readings, bridge)).collect()}
+
+    def on(day: int) -> str:
+        return (DAY + dt.timedelta(days=day)).isoformat()
+
+    rows = [(d, 1, "ERROR", on(d)) for d in range(10) for _ in range(5)] + [(3, 2, "INFO", on(3))]
+    usual = forecasts(rows)
+    assert forecasts(rows + [(4, 3, "ERROR", "2099-01-01"), (5, 3, "ERROR", "2001-01-01"), (40, 3, "ERROR", "2098-01-01")]) == usual
+    assert usual[1][2] == 5.0 and usual[2][2] == 0.0
+    # days after a pause of months count like any other
+    later = forecasts(rows + [(d, 1, "ERROR", on(d)) for d in range(120, 125)])
+    assert later[1][1] == DAY + dt.timedelta(days=125) and later[1][3] == 55 / 125
     assert models.forecast_next_day(fact_rows(spark, [])).count() == 0
 
 
