@@ -55,6 +55,20 @@ def _write_read(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
     return scan_table(spark, path, schema)
 
 
+def _write_fact(spark: SparkSession, fact: DataFrame, warehouse: str, source: str) -> DataFrame:
+    """Write the day-partitioned fact and, in its folder, note the input that it was built from.
+
+    Replacing the table removes the note first, so a stopped run leaves a fact without one.
+    """
+    stored = _write_read(spark, fact, warehouse, GOLD_FACT, ("log_date",))
+    spark.createDataFrame([(source,)], "source string").coalesce(1).write.parquet(_source_note(warehouse))
+    return stored
+
+
+def _source_note(warehouse: str) -> str:
+    return f"{table_path(warehouse, GOLD_FACT)}/_source"
+
+
 def write_silver_sensor_logs(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Raw log lines to the silver readings table (one row per non-empty line)."""
     layers = L.Layers(spark, raw_dir)
@@ -86,7 +100,7 @@ def write_gold_fact_sensor_log(spark: SparkSession, raw_dir: str, warehouse: str
     written, so all five tables come from one run.
     """
     layers = L.Layers(spark, raw_dir)
-    return _write_read(spark, layers.fact, _wh(spark, warehouse), GOLD_FACT, ("log_date",))
+    return _write_fact(spark, layers.fact, _wh(spark, warehouse), raw_dir)
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -98,16 +112,16 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None
     longer in the source leaves no partition behind.
     """
     layers = L.Layers(spark, raw_dir)
-    return write_all_tables(spark, layers.equipment, layers.relation, layers.logs, _wh(spark, warehouse))
+    return write_all_tables(spark, layers.equipment, layers.relation, layers.logs, _wh(spark, warehouse), raw_dir)
 
 
-def write_all_tables(spark: SparkSession, equipment: DataFrame, relation: DataFrame, logs: DataFrame, warehouse: str) -> DataFrame:
+def write_all_tables(spark: SparkSession, equipment: DataFrame, relation: DataFrame, logs: DataFrame, warehouse: str, source: str) -> DataFrame:
     """Write the three silver tables, then the gold ones from what was written; returns the gold fact."""
     equipment = _write_read(spark, equipment, warehouse, SILVER_EQUIPMENTS)
     _write_read(spark, L.gold_dim_assets(equipment), warehouse, GOLD_DIM)
     relation = _write_read(spark, relation, warehouse, SILVER_RELATION)
     logs = _write_read(spark, logs, warehouse, SILVER_LOGS)
-    return _write_read(spark, L.gold_fact_sensor_log(logs, relation), warehouse, GOLD_FACT, ("log_date",))
+    return _write_fact(spark, L.gold_fact_sensor_log(logs, relation), warehouse, source)
 
 
 def refresh_from_files(spark: SparkSession, logs: str, relation: str, equipment: str, warehouse: str | None = None) -> DataFrame:
@@ -119,7 +133,7 @@ def refresh_from_files(spark: SparkSession, logs: str, relation: str, equipment:
     """
     wh = _wh(spark, warehouse)
     write_all_tables(spark, L.silver_equipment(read_lines(spark, equipment)), L.typed_relation(read_relation_csv(spark, relation)),
-                     L.silver_sensor_logs(read_lines(spark, logs)), wh)
+                     L.silver_sensor_logs(read_lines(spark, logs)), wh, logs)
     return stored_answers(spark, wh)
 
 
@@ -149,7 +163,8 @@ def fact_days_refresh(spark: SparkSession, raw_dir: str, since=None,
 
     Touched days are rebuilt from *all* lines, whatever their landing time,
     and written with dynamic partition overwrite, so every other day stays
-    as it is.  If the fact table does not exist yet it is built whole first.
+    as it is.  If no fact from this folder is stored yet, it is first built from
+    the files landed until then.
     The set of touched days is bounded by the calendar span, so it is
     broadcast to the semi-join.  Returns the fact rows of the touched days.
 
@@ -158,10 +173,12 @@ def fact_days_refresh(spark: SparkSession, raw_dir: str, since=None,
     wh = _wh(spark, warehouse)
     path = table_path(wh, GOLD_FACT)
     layers = L.Layers(spark, raw_dir)
-    if not table_exists(spark, path):
-        full_refresh(spark, raw_dir, wh)
     if since is None:
         since = layers.log_lines.agg(F.max("file_modified") - F.expr("INTERVAL 4 DAYS")).first()[0]
+    note = _source_note(wh)
+    if not table_exists(spark, note) or scan_table(spark, note).first()["source"] != raw_dir:
+        landed = layers.log_lines.where(F.col("file_modified") <= ntz_literal(since))
+        _write_fact(spark, L.gold_fact_sensor_log(L.silver_sensor_logs(landed), layers.relation), wh, raw_dir)
     days = touched_days(layers.log_lines, layers.relation, since).checkpoint(eager=True)
     rebuilt = layers.fact.join(F.broadcast(days), layers.fact["log_date"].eqNullSafe(days["log_date"]), "left_semi")
     overwrite_partitions(rebuilt, path, schemas.GOLD_FACT_SENSOR_LOG, ["log_date"])
@@ -202,12 +219,7 @@ def run_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_fact_days_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full build of the tables, then a partial fact refresh of days touched in the last four landing days.
-
-    The full build first makes the stored fact match this folder's data, so
-    the partial refresh starts from the state its law assumes.
-    """
-    full_refresh(spark, raw_dir)
+    """Partial fact refresh of the days touched in the last four landing days."""
     return fact_days_refresh(spark, raw_dir)
 
 

@@ -66,6 +66,43 @@ def test_partial_refresh_equals_full_rebuild(spark, scratch):
                                               | (F.col("log_date").isNull() if None in days else F.lit(False))))
 
 
+def test_partial_refresh_leaves_other_days_alone(spark, scratch):
+    raw, path = scale_dir("sf0.001"), table_path(scratch, "gold.fact_sensor_log")
+
+    def files():
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    # nothing is stored yet, so the files landed before come first, and only touched days are written again
+    refresh.fact_days_refresh(spark, raw, since="2024-03-25 00:00:00", warehouse=scratch)
+    want = _rows(Layers(spark, raw).fact)
+    assert _rows(scan_table(spark, path, schemas.GOLD_FACT_SENSOR_LOG)) == want
+    before = files()
+    touched = refresh.fact_days_refresh(spark, raw, since="2024-03-30 00:00:00", warehouse=scratch)
+    days = {str(r[0]) for r in touched.select("log_date").distinct().collect()}
+    kept = {f for f in before if not any(f"log_date={d}/" in f for d in days | {"__HIVE_DEFAULT_PARTITION__"})}
+    assert kept and all(files().get(f) == before[f] for f in kept)
+    assert _rows(scan_table(spark, path, schemas.GOLD_FACT_SENSOR_LOG)) == want
+
+
+def test_answers_from_landed_files(spark, scratch):
+    raw = scale_dir("odd")
+    lay, folders = Layers(spark, raw), []
+    for name, order in (("log_lines", []), ("map_lines", ["line_no"]), ("equipment_lines", ["line_no"])):
+        folders.append(os.path.join(scratch, name))
+        lines = getattr(lay, name)
+        lines.repartition("file_path").sortWithinPartitions("file_path", *order).select("file_path", "line").write.partitionBy("file_path").text(folders[-1])
+    first = refresh.refresh_from_files(spark, *folders, warehouse=scratch).collect()
+    assert refresh.refresh_from_files(spark, *folders, warehouse=scratch).collect() == first == refresh.stored_answers(spark, scratch).collect()
+    for name, rows in {"gold.dm_assets": lay.dim, "silver.tbl_equipment_sensors_relation": lay.relation, "gold.fact_sensor_log": lay.fact}.items():
+        assert _rows(scan_table(spark, table_path(scratch, name), schemas.TABLES[name])) == _rows(rows)
+    ranked = [r for r in first if r["question"] == 4]
+    assert [r["question"] for r in first] == sorted(r["question"] for r in first)
+    assert sum(r["failures"] for r in ranked) == first[0]["failures"] > 0
+    assert [(r["asset_id"], r["rnk"]) for r in ranked] == sorted((r["asset_id"], r["rnk"]) for r in ranked)
+    saved = spark.read.option("header", True).csv(os.path.join(scratch, "exports", "sensor_failure_ranking"))
+    assert [int(r["rnk"]) for r in saved.collect()] == [r["rnk"] for r in ranked]
+
+
 def test_write_checks_columns_by_name(spark, scratch):
     df = spark.createDataFrame([(1, "a", "g")], "equipment_id long, name string, grup_name string")
     with pytest.raises(SchemaMismatch):
