@@ -50,7 +50,7 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     """The landing folder as a stream of log lines, ``files_per_batch`` files per micro-batch, oldest first."""
     return (spark.readStream.schema(schemas.SENSOR_LOG_LINES)
             .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
-            .parquet(landing_dir))
+            .option("recursiveFileLookup", True).parquet(landing_dir))
 
 
 def _run(query_builder, checkpoint: str) -> None:
