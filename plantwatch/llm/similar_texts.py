@@ -32,8 +32,10 @@ from plantwatch.llm.words import mix, shingles_of, slices, words_of
 BLOCK_NGRAMS = 1 << 21
 #: Parts beyond those that may differ, as one in so many of these: more parts tell texts apart better and cost more keys.
 SPARE_SHARE = 6
-#: Size of the filters that spare rows without a possible partner a shuffle.
-BITMAP_BITS = 1 << 25
+#: Least and most bits of the filters that spare rows without a possible partner a shuffle; the most are 32 MB.
+BITMAP_BITS = 1 << 20, 1 << 28
+#: Keys that one task searches for repeated ones.
+SLOT_KEYS = 1 << 22
 #: Entries expanded at a time while overlaps are accumulated.
 _EXPAND = 1 << 21
 
@@ -139,23 +141,52 @@ def _described(words: int, percent: int):
     return run
 
 
-def bitmap_of(numbers: DataFrame) -> np.ndarray:
-    """``BITMAP_BITS`` bits, on where a number of the one column lands; the size is fixed, whatever the table's."""
-    bit = F.pmod(F.col(numbers.columns[0]), F.lit(BITMAP_BITS))
+def bitmap_of(numbers: DataFrame, expected: int | None = None) -> np.ndarray:
+    """Bits of which one is on wherever a number of the one column lands.
+
+    There are sixteen bits or more per number as long as ``BITMAP_BITS`` allows; beyond that the
+    filter lets more rows pass.  ``expected`` is about how many numbers there are, if that is known.
+    """
+    wanted = 16 * (numbers.count() if expected is None else expected)
+    bits = min(max(1 << wanted.bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1])
+    bit = F.pmod(F.col(numbers.columns[0]), F.lit(bits))
     words = (numbers.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("word")).toArrow())
-    bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
+    bitmap = np.zeros(bits // 64, np.uint64)
     bitmap[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
     return bitmap
 
 
 def is_on(bitmap: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Whether each number's bit is on."""
-    bit = number & (BITMAP_BITS - 1)
+    bit = number & (64 * len(bitmap) - 1)
     return (bitmap[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1)) > 0
 
 
-def _shared_keys(bitmap: np.ndarray):
+def repeated_keys(rows: DataFrame, slot_bits: int) -> DataFrame:
+    """``number``: the first ``32 + slot_bits`` bits of every key that occurs twice in the lists ``keys``.
+
+    Keys are dealt by their first bits.  Of each list only the gaps between the next 32 bits in sorted
+    order are shuffled, byte by byte, which takes two bytes per key in place of eight.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            number = np.sort(b.column("keys").flatten().to_numpy().view(np.uint64) >> np.uint64(32 - slot_bits))
+            slot, first = np.unique(number >> np.uint64(32), return_index=True)
+            parts = [np.diff(x.astype("<u4"), prepend=np.uint32(0)) for x in np.split(number, first[1:])] if len(slot) else []
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array([x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in parts], pa.binary())],
+                                             ["slot", "gaps"])
+
+    def repeated(key: tuple, table: pa.Table) -> pa.Table:
+        lists = (np.frombuffer(x.as_py(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in table.column("gaps"))
+        number = np.sort(np.concatenate([np.cumsum(x, dtype=np.uint32) for x in lists]))
+        twice = np.unique(number[1:][number[1:] == number[:-1]])
+        return pa.table({"number": twice.astype(np.int64) + (key[0].as_py() << 32)})
+
+    return rows.select("keys").mapInArrow(packed, "slot long, gaps binary").groupBy("slot").applyInArrow(repeated, "number long")
+
+
+def _shared_keys(bitmap: np.ndarray, slot_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1_000):
@@ -164,7 +195,7 @@ def _shared_keys(bitmap: np.ndarray):
                 groups = part.column("held").value_lengths().to_numpy()
                 node = np.repeat(part.column("node").fill_null(0).to_numpy(), groups)
                 place = np.arange(len(node)) - np.repeat(np.cumsum(groups) - groups, groups)
-                on = is_on(bitmap, key)
+                on = is_on(bitmap, (key.view(np.uint64) >> np.uint64(32 - slot_bits)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[on])] + [pa.array(np.repeat(x, held)[on]) for x in (node, place, spare)],
                     ["key", "node", "part", "spare"])
@@ -261,9 +292,13 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     id_type = texts.schema["id"].dataType.simpleString()
     rows = work.store(texts.mapInArrow(_described(words, percent), f"id {id_type}, size long, node long, keys array<long>, held array<long>, spare array<long>"), "rows")
 
-    repeated = rows.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select("key")
+    # the key lists are large, so they are kept apart from what is needed to the end
+    described = work.store(rows.select("id", "size", "node"), "described")
+    n_keys = rows.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    slot_bits = min((n_keys // SLOT_KEYS).bit_length(), 31)
+    bitmap = bitmap_of(repeated_keys(rows, slot_bits), expected=n_keys // 4)
     keyed = (rows.select("node", "keys", "held", "spare")
-             .mapInArrow(_shared_keys(bitmap_of(repeated)), "key long, node long, part long, spare long").distinct())
+             .mapInArrow(_shared_keys(bitmap, slot_bits), "key long, node long, part long, spare long").distinct())
     frequent = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     # of a text's keys, those that no other text has come first, so all shared ones beyond its spare keys are left
     text = Window.partitionBy("node", "part")
@@ -271,12 +306,13 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
         keyed.join(frequent, "key")
         .select("key", "node", "spare", F.count("*").over(text).alias("shared"), F.row_number().over(text.orderBy("texts", "key")).alias("place"))
         .where("place <= shared - spare").select("key", "node"), "rarest")
+    work.drop("rows")
     hubs = rarest.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last").select("key", "b")
     candidates = rarest.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b")
     blocks = connected_components(work, candidates, "blocks")
 
     # one text stands for all its copies
-    nodes = work.store(rows.where("node IS NOT NULL AND id IS NOT NULL").groupBy("node")
+    nodes = work.store(described.where("node IS NOT NULL AND id IS NOT NULL").groupBy("node")
                        .agg(F.min("id").alias("id"), F.first("size").alias("size")), "nodes")
     members = work.store(nodes.join(blocks, "node").withColumnRenamed("component", "block"), "members")
     pieces = members.groupBy("block").agg(F.ceil(F.sum("size") / block_ngrams).cast("int").alias("pieces"))
@@ -293,7 +329,7 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     named = nodes.select("node", F.col("id").alias("least_id")).join(
         groups.select(F.col("node").alias("least_id"), "component"), "least_id", "left")
-    return (rows.select("id", "size", "node").join(named, "node", "left")
+    return (described.join(named, "node", "left")
             .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "least_id", "id")).alias("component_id")))
 
