@@ -26,12 +26,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe xmp".split())
-#: Elements that never hold article text, and words in class, id or role that say the same.
+#: Elements that never hold article text, and names in class, id or role that say the same.
 ASIDE = frozenset("head nav footer aside form button select option dialog menu object canvas svg audio video".split()) | RAW
 ASIDE_WORDS = frozenset("ad ads adbox advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent disqus footer masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo "
                         "promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
                         "contentinfo search".split())
+#: What such a name may be joined with, as in "comments-area"; with other words it says something else, as in "comments-open".
+_AROUND = frozenset("area bar block body bottom box btn button col column container content desktop footer header inner item items left link "
+                    "links list main mobile outer page panel posts primary right section secondary site slot text title top unit wrap wrapper".split())
 #: Where a new element ends an open one without an end tag, unless one of the last group stands between.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -41,18 +44,29 @@ _ENCLOSING = frozenset({"table", "td", "th", "li", "button", "object", "div", "a
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
+_UNSEEN = re.compile(r"(?:^|\s)(?:aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*|'[^']*)display\s*:\s*none)", re.I)
 _PART = re.compile(r"[^a-z]+")
 
 
+def names_an_aside(name: str) -> bool:
+    """Whether a class, id or role is that of a menu, an advert, comments and the like, taken as a whole."""
+    parts = set(filter(None, _PART.split(name.lower())))
+    return not ASIDE_WORDS.isdisjoint(parts) and parts <= ASIDE_WORDS | _AROUND
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether an element isn't shown: by an attribute of its own, not by a word in another one's value."""
+    return "hidden" in _VALUE.sub(" ", attributes).lower().replace("/", " ").split() or bool(_UNSEEN.search(attributes))
+
+
 def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is something beside the article: a menu, an advert, comments and the like."""
+    """Whether an element is something beside the article.  Headings and the page's own frame are never judged by their names."""
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    if tag in ("html", "body", "article", "main") and "comment" not in attributes.lower() or not attributes:
+    if not attributes or tag in ("html", "body", "main") or len(tag) == 2 and tag[0] == "h" and tag[1].isdigit():
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return not ASIDE_WORDS.isdisjoint(_PART.split(names.lower())) or bool(_HIDDEN.search(attributes))
+    return is_hidden(attributes) or any(map(names_an_aside, " ".join("".join(m) for m in _NAMES.findall(attributes)).split()))
 
 
 class Page:
@@ -60,7 +74,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.text_of, self.texts = ["body"], [0], [], []
-        self.aside, self.article, self.links = [False], [-1], [0]
+        self.aside, self.article, self.links = [False], [False], [0]
         stack, opened, at, end = [0], Counter(), 0, len(html)
         while at < end:
             found = _TAG.search(html, at)
@@ -97,8 +111,8 @@ class Page:
             top, k = stack[-1], len(self.tag)
             self.tag.append(tag)
             self.parent.append(top)
-            self.article.append(k if tag in ("article", "main") and self.article[top] < 0 else self.article[top])
-            self.aside.append(self.aside[top] or is_aside(tag, attributes, self.article[top] >= 0))
+            self.article.append(self.article[top] or tag in ("article", "main"))
+            self.aside.append(self.aside[top] or is_aside(tag, attributes, self.article[top]))
             self.links.append(self.links[top] or int(tag == "a"))
             stack.append(k)
             opened[tag] += 1
@@ -146,17 +160,14 @@ class Page:
             total[self.parent[k]] += density[k]
         best = total.index(max(total))
         inside = [False] * n
-        if self.article[best] >= 0:
-            inside[self.article[best]] = True  # the page itself says where the article begins and ends
-        else:
-            inside[best], path = True, [best]
-            while path[-1]:
-                path.append(self.parent[path[-1]])
-            least = min(density[k] for k in path)
-            above = set(path)
-            for k in range(1, n):
-                if self.parent[k] in above and k not in above and density[k] >= least:
-                    inside[k] = True
+        inside[best], path = True, [best]
+        while path[-1]:
+            path.append(self.parent[path[-1]])
+        least = min(density[k] for k in path)
+        above = set(path)
+        for k in range(1, n):
+            if self.parent[k] in above and k not in above and density[k] >= least:
+                inside[k] = True
         for k in range(1, n):
             inside[k] = inside[k] or inside[self.parent[k]]
         return " ".join("".join(t for k, t in zip(self.text_of, self.texts) if inside[k]).split())
