@@ -33,9 +33,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data is replaced by pseudonyms of the same format; lengths follow the new text."""
-    count = free_name(docs, "n_pseudonyms")
-    length = F.when(F.col(count) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return pseudonymize(docs, pseudonym_key(spark)).withColumn("n_chars", length).select(*docs.columns)
+    count, private = free_name(docs, "n_pseudonyms"), pseudonymize(docs, pseudonym_key(spark))
+    if "n_chars" in docs.columns:
+        changed = F.length("text").cast(docs.schema["n_chars"].dataType)
+        private = private.withColumn("n_chars", F.when(F.col(count) > 0, changed).otherwise(F.col("n_chars")))
+    return private.select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
