@@ -121,7 +121,7 @@ class Near:
         return at, self.gram[at] == gram
 
 
-def _coded(near: Near, bitmap: np.ndarray, longest: int):
+def _coded(near: Near, bitmap: np.ndarray, grown: np.ndarray, longest: int):
     """Per text: the summed values of its sequences that are near, and those that are not but may have a value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
@@ -129,9 +129,12 @@ def _coded(near: Near, bitmap: np.ndarray, longest: int):
             doc, place, g = _tokens(b.column("text"))
             sums, far = np.zeros((len(near.value), n)), []
             for length in range(1, longest + 1):
+                there = place >= length - 1
                 if length > 1:
+                    # both shorter sequences in one with a value have been counted themselves
+                    counted = is_on(grown, g.view(np.int64))
+                    there[1:] &= counted[1:] & counted[:-1]
                     g = np.append(g[:1], _joined(g[:-1], g[1:]))
-                there = place >= length - 1
                 d, gram = doc[there], g[there].view(np.int64)
                 on = is_on(bitmap, gram)
                 d, gram = d[on], gram[on]
@@ -183,10 +186,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                                                    level.where("kept").select("context", "total", *none, "other").distinct())]
     values = work.store(reduce(DataFrame.unionAll, parts, words).groupBy("gram")
                         .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")]), "values")
+    known_start = work.spark.range(1).select(F.lit(_START).cast("long").alias("gram"))
+    grown = bitmap_of(reduce(DataFrame.unionAll, [level.select("gram") for level in levels], counts.select("gram").unionAll(known_start)))
     for name in ("counts", *(f"level-{k + 1}" for k in range(len(levels)))):
         work.drop(name)
     near = Near(values.orderBy(F.desc("n"), "gram").limit(NEAR).drop("n"))
-    coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), len(levels) + 1),
+    coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), grown, len(levels) + 1),
                                         f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, far array<long>, times array<int>")
                        .withColumn("row", F.monotonically_increasing_id()), "coded")
 
