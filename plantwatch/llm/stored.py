@@ -49,6 +49,10 @@ class Workspace:
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
             self._written.remove(path)
 
+    def free_shuffles(self) -> None:
+        """Free the disk of finished steps: Spark removes their shuffle files once the driver has collected their plans."""
+        self.spark._jvm.System.gc()
+
 
 def connected_components(work: Workspace, edges: DataFrame, name: str) -> DataFrame:
     """Smallest node reachable from each node: ``(node, component)`` for all nodes of ``edges (a, b)``.

@@ -92,8 +92,11 @@ def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, star
     if contexts.isEmpty():
         return None
     count = _pairs(depth, bitmap_of(contexts.select("context")), bitmap_of(shorter.where("n > 1").select("gram")))
-    pairs = (texts.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
-             .mapInArrow(_named, "context long, shorter long, n long, gram long"))
+    # most pairs occur once; those that repeat are stored, so that what was shuffled to find them is gone before the joins
+    repeating = work.store(texts.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n")).where("n > 1"),
+                           f"pairs-{depth}")
+    work.free_shuffles()
+    pairs = repeating.mapInArrow(_named, "context long, shorter long, n long, gram long")
     before = shorter.select(F.col("gram").alias("shorter"), F.col("log").alias("before"), "ends")
     same = Window.partitionBy("context")
     saved = F.sum(F.expr("n * (after - before)")).over(same) + (F.col("total") - F.sum("n").over(same)) * F.col("other")
@@ -103,7 +106,21 @@ def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, star
              .withColumn("kept", saved * float(np.log(10)) > F.count("*").over(same))
              .select("gram", "n", F.expr("if(kept, after, before)").alias("log"), "ends", "context", "total", "kept", "other",
                      F.expr("after - before - other").alias("gain")))
-    return work.store(level, f"level-{depth}")
+    stored = work.store(level, f"level-{depth}")
+    work.drop(f"pairs-{depth}")
+    return stored
+
+
+def most_frequent(values: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows with the greatest ``n``, found without sorting; hashes decide between equal ones."""
+    sizes = values.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    n, size = (c.to_numpy() for c in sizes.columns)
+    up_to = np.cumsum(size)
+    last = int(np.searchsorted(up_to, most, "right"))
+    if last == len(n):
+        return values
+    share = (most - (up_to[last] - size[last])) / size[last]
+    return values.where((F.col("n") > int(n[last])) | ((F.col("n") == int(n[last])) & (F.col("gram") < int((share - 0.5) * 2**64))))
 
 
 class Near:
@@ -177,6 +194,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     shorter: DataFrame | None = counts.select("gram", "n", (F.log10(F.col("n") + _ADD) - all_log).alias("log"), (F.col("gram") == _END).alias("ends"))
     while shorter is not None and len(levels) < depth:
         shorter = grow(work, learnt, shorter, len(levels) + 1, starts)
+        work.free_shuffles()
         levels += [shorter] if shorter is not None else []
 
     # a sequence counts as a context with its next word and as a next word in its context
@@ -190,7 +208,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     grown = bitmap_of(reduce(DataFrame.unionAll, [level.select("gram") for level in levels], counts.select("gram").unionAll(known_start)))
     for name in ("counts", *(f"level-{k + 1}" for k in range(len(levels)))):
         work.drop(name)
-    near = Near(values.orderBy(F.desc("n"), "gram").limit(NEAR).drop("n"))
+    work.free_shuffles()
+    near = Near(most_frequent(values, NEAR).drop("n"))
     coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), grown, len(levels) + 1),
                                         f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, far array<long>, times array<int>")
                        .withColumn("row", F.monotonically_increasing_id()), "coded")

@@ -213,6 +213,13 @@ def test_suffix_tree_base_score_and_gain(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_most_frequent_sequences_are_picked_by_count(spark):
+    values = spark.range(4000).selectExpr("xxhash64(id) AS gram", "id % 4 AS n")
+    got = {r["n"]: r["count"] for r in suffix_tree.most_frequent(values, 1500).groupBy("n").count().collect()}
+    assert got[3] == 1000 and 400 < got[2] < 600 and set(got) == {2, 3}
+    assert suffix_tree.most_frequent(values, 4000).count() == 4000
+
+
 def test_suffix_tree_scores_match_brute_force(spark):
     # rare words in a fixed order, which only contexts of two and more real words tell apart
     r = random.Random(4)
