@@ -2,15 +2,17 @@
 
 The stream source is a landing folder that receives one file per landed log
 file, each holding that file's rows in the ``sensor_log_lines`` layout
-(``file_path, file_modified, line``).  Files are taken one per micro-batch,
-oldest first, so batches follow landing order.
+(``file_path, file_modified, line``).  Files are taken oldest first, so batches
+follow landing order, and as many at once as ``BATCH_SIZE`` allows: a backlog of
+many small files takes a few micro-batches, not one per file.  No result depends
+on which files share a batch.
 
 Every job keeps its progress in a checkpoint folder and survives restarts:
 
 * :func:`stream_fact` appends gold fact rows through Spark's file sink,
   whose commit log makes the output exactly-once;
-* :func:`stream_line_dedup` and :func:`stream_sensor_state` use Spark's own
-  stateful operators (deduplication, aggregation);
+* :func:`stream_sensor_state` uses Spark's own streaming aggregation;
+* :func:`stream_line_dedup` compares each batch with the lines written before it;
 * :func:`stream_sliding_failures` and :func:`stream_failure_alerts` keep
   running window counts in Spark's aggregation state and write the windows
   each batch changed under ``batch_id=N``;
@@ -28,7 +30,7 @@ import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantwatch import schemas
@@ -36,20 +38,25 @@ from plantwatch.functions.cleaning import is_failure, ntz_literal
 from plantwatch.operators.sequence import gap_sessions
 from plantwatch.plans.layers import (
     PARSED_LOG_LINES_SQL,
+    bridge_copies,
     gold_fact_sensor_log,
+    parse_log_lines,
     silver_sensor_logs,
     with_layers,
     with_sensor_id,
 )
 
+#: Bytes of files that one micro-batch takes at most.
+BATCH_SIZE = 512 << 20
 LATE_AFTER_SECONDS = 2 * 3600
 ALERT_THRESHOLD = 20
+DEDUP_TABLE = "line string, file_path string, file_modified timestamp_ntz, digest binary, batch_id int"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of log lines, ``files_per_batch`` files per micro-batch, oldest first."""
+def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing folder as a stream of log lines, oldest files first, up to ``BATCH_SIZE`` per micro-batch."""
     return (spark.readStream.schema(schemas.SENSOR_LOG_LINES)
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+            .option("maxBytesPerTrigger", BATCH_SIZE).option("latestFirst", False)
             .option("recursiveFileLookup", True).parquet(landing_dir))
 
 
@@ -87,18 +94,22 @@ def stream_fact(spark: SparkSession, landing_dir: str, relation: DataFrame, out_
 def stream_line_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep the first arrival of each distinct non-empty line text.
 
-    Spark's streaming deduplication keeps every seen line in its state
-    store; no watermark bounds it because lines without a time, and repeats
-    days apart, must still be recognised.  The state is keyed by the line's
-    SHA-256 digest (32 bytes, whatever the line's length) while emitted rows
-    carry the full text.  Within a batch (one file) all copies share their
-    path and landing time, so any copy is the first.
+    What was written for earlier batches is the job's memory: a new batch is
+    first reduced to its own first arrivals, and lines written before are left
+    out.  Lines are compared by their SHA-256 digest (32 bytes, whatever the
+    line's length).  No time bounds that memory, because lines without a time,
+    and repeats days apart, must still be recognised.
     """
-    lines = read_landing(spark, landing_dir).where(F.col("line") != "")
-    dedup = (lines.withColumn("_digest", F.sha2("line", 256)).dropDuplicates(["_digest"])
-             .select("line", "file_path", "file_modified"))
-    _run(dedup.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
-    return spark.read.parquet(out_dir)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = batch.where(F.col("line") != "").groupBy("line").agg(F.min(F.struct("file_modified", "file_path")).alias("f"))
+        new = first.select("line", "f.file_path", "f.file_modified", F.unhex(F.sha2("line", 256)).alias("digest"))
+        if batch_id:
+            earlier = _read_or_empty(spark, out_dir, DEDUP_TABLE).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier.select("digest"), "digest", "left_anti").select(*new.columns)
+        _write_partial(new, out_dir, batch_id)
+
+    _run(read_landing(spark, landing_dir).writeStream.foreachBatch(process), checkpoint)
+    return _read_or_empty(spark, out_dir, DEDUP_TABLE).select("line", "file_path", "file_modified")
 
 
 def stream_sensor_state(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
@@ -142,14 +153,15 @@ def stream_hourly_failures(spark: SparkSession, landing_dir: str, relation: Data
                            checkpoint: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Failures per asset and event-time hour, dropping rows later than the watermark.
 
-    The watermark for a batch is the greatest event time of all earlier
-    batches minus ``late_after_seconds``; a row strictly before it is
-    dropped.  Each batch stores its kept counts per ``(asset, hour)`` and its
-    greatest event time; a window is emitted (to ``final``) once, in the batch
-    whose watermark first passes its end.  Returns all windows with kept
-    failures once the input is processed.
+    The watermark for a file is the greatest event time of all earlier files
+    minus ``late_after_seconds``; a row strictly before it is dropped.  Files
+    that share a batch are put in landing order by a table of one row per file.
+    Each batch stores its kept counts per ``(asset, hour)`` and its greatest
+    event time; a window is emitted (to ``final``) once, in the batch whose
+    watermark first passes its end.  Returns all windows with kept failures once
+    the input is processed.
     """
-    relation = static_side(relation)
+    bridge = static_side(bridge_copies(relation))
     counts_dir = os.path.join(state_dir, "counts")
     progress_dir = os.path.join(state_dir, "progress")
     final_dir = os.path.join(state_dir, "final")
@@ -167,16 +179,20 @@ def stream_hourly_failures(spark: SparkSession, landing_dir: str, relation: Data
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = earlier_max(batch_id)
-        rows = gold_fact_sensor_log(silver_sensor_logs(batch), relation)
-        if earlier is not None:
-            rows = rows.where(F.col("log_datetime").isNull() | (F.col("log_datetime") >= ntz_literal(watermark(earlier))))
-        rows = rows.persist()
-        batch_max = rows.agg(F.max("log_datetime")).first()[0]
+        readings = with_sensor_id(parse_log_lines(batch, keep=("file_path", "file_modified"))).where("log_datetime IS NOT NULL")
+        rows = readings.join(bridge, "sensor_id").select("file_path", "file_modified", "asset_id", "copies", "log_datetime",
+                                                         is_failure("log_type").alias("failed")).persist()
+        landed_before = Window.orderBy("file_modified", "file_path").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.lit(None).cast("timestamp_ntz") if earlier is None else ntz_literal(earlier)
+        files = rows.groupBy("file_path", "file_modified").agg(F.max("log_datetime").alias("newest")).select(
+            "file_path", "file_modified", "newest", F.greatest(seen, F.max("newest").over(landed_before)).alias("seen"))
+        batch_max = files.agg(F.max("newest")).first()[0]
         newest = max([t for t in (earlier, batch_max) if t is not None], default=None)
         _write_partial(spark.createDataFrame([(newest,)], "max_event timestamp_ntz"), progress_dir, batch_id)
-        kept = rows.where(is_failure("log_type") & F.col("log_datetime").isNotNull())
+        on_time = F.col("seen").isNull() | (F.timestamp_add("SECOND", F.lit(late_after_seconds), F.col("log_datetime")) >= F.col("seen"))
+        kept = rows.where("failed").join(files, ["file_path", "file_modified"]).where(on_time)
         part = (kept.groupBy("asset_id", F.window("log_datetime", "1 hour").alias("w"))
-                .agg(F.count(F.lit(1)).alias("failures"))
+                .agg(F.sum("copies").alias("failures"))
                 .select("asset_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "failures"))
         _write_partial(part, counts_dir, batch_id)

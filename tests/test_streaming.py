@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plantwatch.plans.layers import Layers
@@ -142,3 +144,32 @@ def test_each_alert_written_once(spark, scratch):
     f = lay.fact.where((F.col("log_type") == "ERROR") & F.col("log_datetime").isNotNull() & F.col("asset_id").isNotNull())
     exact = f.groupBy("asset_id", F.window("log_datetime", "10 minutes").alias("w")).count().where("count >= 3")
     assert set(keys) == {(r["asset_id"], r["w"]["start"]) for r in exact.collect()}
+
+
+def _made_up_landing(folder: str) -> str:
+    """Three small files made up for the test; the last one brings a late failure and lines that came before."""
+    times = (["1:0:0", "1:20:0"], ["5:0:0", "5:5:0"], ["5:9:0", "1:30:0", "5:0:0"])
+    os.makedirs(folder)
+    for i, clock in enumerate(times):
+        landed, path = dt.datetime(2024, 3, 2, i), os.path.join(folder, f"{i}.parquet")
+        lines = [f"[2024-03-1 {t}]\tERROR\tsensor[7]:\t(temperature\t20.5, vibration\t1)" for t in clock]
+        pq.write_table(pa.table({"file_path": [f"{i}.log"] * len(lines), "file_modified": pa.array([landed] * len(lines), pa.timestamp("us")), "line": lines}), path)
+        os.utime(path, (landed.timestamp(),) * 2)
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    "stream_fact",
+])
+def test_small_files_share_a_batch_and_give_the_same_rows(spark, scratch, monkeypatch, job):
+    bridge = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "equipment_id long, sensor_id long")
+    dim = spark.createDataFrame([(1, "a", "g"), (2, "b", "g")], "asset_id long, name string, group_name string")
+    extra = {"stream_sliding_failures": (bridge, dim), "stream_line_dedup": (), "stream_sensor_state": ()}.get(job, (bridge,))
+    landing, rows = _made_up_landing(os.path.join(scratch, "landing")), []
+    for name, size, batches in (("together", jobs.BATCH_SIZE, 1), ("apart", 1, 3)):
+        monkeypatch.setattr(jobs, "BATCH_SIZE", size)
+        progress = os.path.join(scratch, name, "progress")
+        options = {"threshold": 2} if job == "stream_failure_alerts" else {}
+        rows.append(_rows(getattr(jobs, job)(spark, landing, *extra, os.path.join(scratch, name, "tables"), progress, **options)))
+        assert len([x for x in os.listdir(os.path.join(progress, "commits")) if x.isdigit()]) == batches
+    assert rows[0] and rows[0] == rows[1]
