@@ -165,6 +165,7 @@ def _made_up_landing(folder: str) -> str:
     "stream_hourly_failures",
     "stream_sensor_state",
     "stream_line_dedup",
+    "stream_sliding_failures",
 ])
 def test_small_files_share_a_batch_and_give_the_same_rows(spark, scratch, monkeypatch, job):
     bridge = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "equipment_id long, sensor_id long")
