@@ -90,10 +90,11 @@ def sensor_outages(readings: DataFrame) -> DataFrame:
     """
     times = timed_readings(readings).groupBy("sensor_id", "log_datetime").agg(F.max("failed").alias("failed"))
     times = times.withColumn("day", F.to_date("log_datetime"))
-    in_day = Window.partitionBy("sensor_id", "day").orderBy("log_datetime")
+    # what follows a time is looked up backwards: a frame that grows costs one step per row, one that shrinks starts anew for each
+    in_day, day_back = (Window.partitionBy("sensor_id", "day").orderBy(t) for t in ("log_datetime", F.desc("log_datetime")))
     works = F.when(~F.col("failed"), F.col("log_datetime"))
     runs = times.select("*", F.max(works).over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-                        F.min(works).over(in_day.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+                        F.min(works).over(day_back.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
                         F.coalesce(~F.lag("failed").over(in_day), F.lit(True)).alias("fresh"))
     starts = F.col("failed") & F.col("fresh") & F.col("before").isNotNull()
     hours = F.when(starts & F.col("after").isNotNull(), hours_between("log_datetime", "after"))
@@ -105,9 +106,9 @@ def sensor_outages(readings: DataFrame) -> DataFrame:
     points = days.select("sensor_id", F.explode(F.array_distinct(F.array(
         "first", F.struct(F.col("works").alias("log_datetime"), F.lit(False).alias("failed")),
         F.struct(F.col("fails").alias("log_datetime"), F.lit(True).alias("failed")), "last"))).alias("p")).select("sensor_id", "p.*").where("log_datetime IS NOT NULL")
-    whole = Window.partitionBy("sensor_id").orderBy("log_datetime")
+    whole, whole_back = (Window.partitionBy("sensor_id").orderBy(t) for t in ("log_datetime", F.desc("log_datetime")))
     over_days = points.select(
-        "*", F.min(works).over(whole.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+        "*", F.min(works).over(whole_back.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
         F.max("log_datetime").over(Window.partitionBy("sensor_id")).alias("end"),
         F.coalesce(~F.lag("failed").over(whole), F.lit(True)).alias("fresh"))
     closed = F.when(F.col("failed") & F.col("fresh") & F.col("after").isNotNull(), hours_between("log_datetime", "after"))
@@ -145,8 +146,8 @@ def failure_free_curve(readings: DataFrame, relation: DataFrame, current: DataFr
     groups = current.select(F.col("equipment_id").alias("asset_id"), "group_name")
     per_group = (lengths.join(mapped_assets(relation), "sensor_id").join(groups, "asset_id", "left")
                  .groupBy("group_name", "hours").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed")))
-    by_hours = Window.partitionBy("group_name").orderBy("hours")
-    at_risk = per_group.withColumn("at_risk", F.sum("n").over(by_hours.rowsBetween(0, Window.unboundedFollowing))).where("failed > 0")
+    by_hours, hours_back = (Window.partitionBy("group_name").orderBy(h) for h in ("hours", F.desc("hours")))
+    at_risk = per_group.withColumn("at_risk", F.sum("n").over(hours_back.rowsBetween(Window.unboundedPreceding, 0))).where("failed > 0")
     left = F.product(1 - F.col("failed") / F.col("at_risk")).over(by_hours.rowsBetween(Window.unboundedPreceding, 0))
     return at_risk.select("group_name", F.col("hours").cast("long").alias("hours"), "at_risk", "failed", left.alias("failure_free"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -134,3 +135,10 @@ def test_share_without_a_new_failure(spark, rows, bridge, frames):
             want.append((group, hours, at_risk, failed, share))
     current = spark.createDataFrame(list(groups.items()), "equipment_id long, group_name string")
     near([tuple(r) for r in reliability.failure_free_curve(*frames, current).collect()], want)
+
+
+def test_no_window_looks_ahead_with_a_shrinking_frame(frames):
+    """Such a frame is summed up anew for every row, so its time grows with the square of a sensor's readings."""
+    readings, relation = frames
+    plan = reliability.recovery_times(readings, relation)._jdf.queryExecution().analyzed().toString().lower()
+    assert "rowframe" in plan and not re.search(r"rowframe, (?!unboundedpreceding)[^,]*, unboundedfollowing", plan)
