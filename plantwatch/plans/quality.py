@@ -29,6 +29,8 @@ from plantwatch.session import checkpoint_root, warehouse_root
 from plantwatch.sources.tables import append_table, overwrite_table, scan_table, table_exists, table_path
 
 REDELIVERED_FOLDER = "redelivered/"
+#: Lines that one task groups by their whole text.
+LINES_PER_TASK = 500_000
 
 LOG_QUARANTINE = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("line", T.StringType()),
@@ -129,6 +131,15 @@ def parse_steps(lines: DataFrame) -> DataFrame:
         vib_text.alias("vibration_text"), vib.alias("vibration"), C.to_gold_reading(vib).alias("gold_vibration"))
 
 
+def dealt_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines dealt out by ``keys`` to so many tasks that each gets about ``LINES_PER_TASK``, however many there are.
+
+    Grouping whole lines keeps nearly all of them in memory.  Dealt out first, they are grouped
+    only where a task's share is bounded, and not once more by the tasks that read them.
+    """
+    return lines.repartition(lines.count() // LINES_PER_TASK + 1, *keys)
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines written two or more times in the same file."""
     return (lines.where(F.col("line") != "").groupBy("file_path", "line").agg(_count().alias("copies"))
@@ -138,25 +149,18 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def redeliveries(lines: DataFrame) -> DataFrame:
     """Files delivered more than once and whether all deliveries hold the same multiset of lines.
 
-    Exact: each line's count is compared across deliveries, which takes two
-    grouped aggregates and no per-file collection of lines.
+    Exact: each line's count is compared across deliveries.  Only lines of files that were
+    delivered more than once are read for that, and no file's lines are collected.
     """
-    per_line = lines.groupBy(logical_path("file_path").alias("logical_path"), "file_path", "line").agg(
-        _count().alias("_c"))
-    files = lines.groupBy(logical_path("file_path").alias("logical_path"), "file_path").agg(
-        F.max("file_modified").alias("_landed"))
-    per_logical = files.groupBy("logical_path").agg(
-        F.count_distinct("file_path").alias("deliveries"), F.min("_landed").alias("first_landed"),
-        F.max("_landed").alias("last_landed"))
-    line_spread = per_line.groupBy("logical_path", "line").agg(
-        F.count_distinct("file_path").alias("_in"), F.min("_c").alias("_lo"), F.max("_c").alias("_hi"))
-    joined = line_spread.join(per_logical.select("logical_path", "deliveries"), "logical_path")
-    differs = joined.groupBy("logical_path").agg(
-        F.max(((F.col("_in") != F.col("deliveries")) | (F.col("_lo") != F.col("_hi"))).cast("int")).alias("_diff"))
-    multi = per_logical.where(F.col("deliveries") >= 2)
+    files = lines.groupBy("file_path").agg(F.max("file_modified").alias("_landed")).withColumn("logical_path", logical_path("file_path"))
+    multi = files.groupBy("logical_path").agg(
+        _count().alias("deliveries"), F.min("_landed").alias("first_landed"), F.max("_landed").alias("last_landed")).where(F.col("deliveries") >= 2)
+    again = lines.select("file_path", "line", logical_path("file_path").alias("logical_path")).join(multi.select("logical_path", "deliveries"), "logical_path")
+    spread = (dealt_lines(again, "logical_path", "line").groupBy("logical_path", "deliveries", "line", "file_path").agg(_count().alias("_c"))
+              .groupBy("logical_path", "deliveries", "line").agg(_count().alias("_in"), F.min("_c").alias("_lo"), F.max("_c").alias("_hi")))
+    differs = spread.groupBy("logical_path").agg(F.max((F.col("_in") != F.col("deliveries")) | (F.col("_lo") != F.col("_hi"))).alias("_diff"))
     return multi.join(differs, "logical_path", "left").select(
-        "logical_path", "deliveries", "first_landed", "last_landed",
-        (F.coalesce(F.col("_diff"), F.lit(0)) == 0).alias("same_content"))
+        "logical_path", "deliveries", "first_landed", "last_landed", (~F.coalesce("_diff", F.lit(False))).alias("same_content"))
 
 
 def date_format_profile(lines: DataFrame) -> DataFrame:

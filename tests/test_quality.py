@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 from plantwatch import schemas
+from plantwatch.plans import quality
 from plantwatch.plans.quality import first_deliveries, redeliveries, repeated_lines
 
 BASE = "raw/equipment-failure-sensors"
@@ -42,3 +43,17 @@ def test_repeated_lines_count_exact_copies(spark):
     got = sorted((r["file_path"], r["line"], r["copies"]) for r in repeated_lines(df).collect())
     counts = Counter((p, line) for p, _, line in rows if line != "")
     assert got == sorted((p, line, n) for (p, line), n in counts.items() if n >= 2)
+
+
+def _deliveries(spark):
+    """Lines made up for the test: file b came twice with the same lines, file c with others."""
+    lines = {"x/a": "ppq", "x/b": "pqq", "redelivered/x/b": "qpq", "x/c": "pq", "redelivered/x/c": "pqq"}
+    return spark.createDataFrame([(path, dt.datetime(2024, 3, 1, k), line) for k, (path, text) in enumerate(lines.items()) for line in text],
+                                 "file_path string, file_modified timestamp_ntz, line string")
+
+
+def test_redelivered_lines_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 4)
+    lines = _deliveries(spark)
+    assert quality.dealt_lines(lines, "line").rdd.getNumPartitions() == 4
+    assert sorted((r["logical_path"], r["deliveries"], r["same_content"]) for r in quality.redeliveries(lines).collect()) == [("x/b", 2, True), ("x/c", 2, False)]
