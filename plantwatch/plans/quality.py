@@ -142,7 +142,7 @@ def dealt_lines(lines: DataFrame, *keys: str) -> DataFrame:
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines written two or more times in the same file."""
-    return (lines.where(F.col("line") != "").groupBy("file_path", "line").agg(_count().alias("copies"))
+    return (dealt_lines(lines, "file_path", "line").where(F.col("line") != "").groupBy("file_path", "line").agg(_count().alias("copies"))
             .where(F.col("copies") >= 2))
 
 

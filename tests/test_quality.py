@@ -57,3 +57,10 @@ def test_redelivered_lines_are_dealt_out_before_they_are_grouped(spark, monkeypa
     lines = _deliveries(spark)
     assert quality.dealt_lines(lines, "line").rdd.getNumPartitions() == 4
     assert sorted((r["logical_path"], r["deliveries"], r["same_content"]) for r in quality.redeliveries(lines).collect()) == [("x/b", 2, True), ("x/c", 2, False)]
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 4)
+    got = quality.repeated_lines(_deliveries(spark))
+    assert sorted(tuple(r) for r in got.collect())[0] == ("redelivered/x/b", "q", 2)
+    assert "repartition_by_num" in got._jdf.queryExecution().executedPlan().toString().lower()
