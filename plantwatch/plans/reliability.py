@@ -16,6 +16,7 @@ from plantwatch.functions.cleaning import is_failure
 from plantwatch.operators.sequence import epoch_seconds, hours_between, previous_distinct
 from plantwatch.plans.equipment import current_records
 from plantwatch.plans.layers import Layers
+from plantwatch.sources.tables import stored_once
 
 HOUR, WINDOW = 3600, 600
 
@@ -40,7 +41,8 @@ def compare_early_readings(readings: DataFrame) -> DataFrame:
     Whether a failure follows within an hour depends only on the last failure of the reading's own clock
     hour and the first one of the next, so readings are joined to one row per sensor and hour.
     """
-    rows = timed_readings(readings).withColumn("hour", F.floor(epoch_seconds("log_datetime") / HOUR))
+    rows = stored_once(timed_readings(readings).select("sensor_id", "log_datetime", "temperature", "vibration", "failed"))
+    rows = rows.withColumn("hour", F.floor(epoch_seconds("log_datetime") / HOUR))
     hourly = rows.where("failed").groupBy("sensor_id", "hour").agg(F.min("log_datetime").alias("first"), F.max("log_datetime").alias("last"))
     none = F.lit(None).cast("timestamp_ntz")
     ahead = (hourly.select("sensor_id", "hour", "last", none.alias("next"))

@@ -9,6 +9,7 @@ silently becoming NULL, and columns are written in declared order.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantwatch.session import checkpoint_root
+
 
 class SchemaMismatch(ValueError):
     """A DataFrame does not fit the declared schema of the table it is written to."""
@@ -100,6 +103,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and stored in the session's shared folder, for jobs that read them several times."""
+    path = os.path.join(checkpoint_root(df.sparkSession), f"rows-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def empty_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value: object) -> None:
     """Replace one partition of the table at ``path`` by one without rows."""
     folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)

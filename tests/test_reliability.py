@@ -142,3 +142,9 @@ def test_no_window_looks_ahead_with_a_shrinking_frame(frames):
     readings, relation = frames
     plan = reliability.recovery_times(readings, relation)._jdf.queryExecution().analyzed().toString().lower()
     assert "rowframe" in plan and not re.search(r"rowframe, (?!unboundedpreceding)[^,]*, unboundedfollowing", plan)
+
+
+def test_early_readings_are_parsed_once(frames):
+    """Counting failures by hour and comparing readings both read the stored rows."""
+    files = reliability.compare_early_readings(frames[0]).inputFiles()
+    assert files and all("/rows-" in f for f in files)
