@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.cleaning import is_failure
 from plantwatch.plans.layers import Layers, enrich_readings, parse_log_lines, with_sensor_id
+from plantwatch.sources.tables import stored_once
 
 REGIMES = 4
 SEED = 7
@@ -110,9 +111,10 @@ def train_failure_classifier(logs_with_id: DataFrame, holdout_days: int = HOLDOU
     Returns one row per held-out day with lines, actual and predicted
     failures, accuracy, and the held-out area under the ROC curve.
     """
-    last_day = logs_with_id.agg(F.max(F.to_date("log_datetime"))).first()[0]
+    logs = stored_once(logs_with_id.select("sensor_id", "log_datetime", "log_type", "temperature", "vibration"))
+    last_day = logs.agg(F.max(F.to_date("log_datetime"))).first()[0]
     train_end = F.date_sub(F.lit(last_day), holdout_days - 1)
-    data = failure_features(logs_with_id, train_end)
+    data = stored_once(failure_features(logs, train_end))
     train = data.where(F.col("log_date") < train_end)
     test = data.where(F.col("log_date") >= train_end)
     model = fit_converged(lambda allowed: [
