@@ -63,8 +63,8 @@ def cluster_readings(logs: DataFrame, k: int = REGIMES, tol: float = 1e-6) -> Da
     Returns one row per regime with its size, centre and ranges in original
     units, and the share of failure lines in it.
     """
-    rows = logs.where(_finite("temperature") & _finite("vibration")).select(
-        "temperature", "vibration", is_failure("log_type").cast("int").alias("_fail"))
+    rows = stored_once(logs.where(_finite("temperature") & _finite("vibration")).select(
+        "temperature", "vibration", is_failure("log_type").cast("int").alias("_fail")))
     model = fit_converged(lambda allowed: [
         VectorAssembler(inputCols=["temperature", "vibration"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
