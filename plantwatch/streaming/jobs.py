@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantwatch import schemas
-from plantwatch.functions.cleaning import is_failure, ntz_literal
+from plantwatch.functions.cleaning import FAILURE_LEVEL, is_failure, ntz_literal
 from plantwatch.operators.sequence import gap_sessions
 from plantwatch.plans.layers import (
     PARSED_LOG_LINES_SQL,
@@ -145,7 +145,8 @@ def static_side(df: DataFrame) -> DataFrame:
 
 
 def _failure_facts(batch: DataFrame, relation: DataFrame) -> DataFrame:
-    fact = gold_fact_sensor_log(silver_sensor_logs(batch), relation)
+    """Fact rows of failures with a time; only lines that hold the failure level anywhere are taken apart."""
+    fact = gold_fact_sensor_log(silver_sensor_logs(batch.where(F.contains("line", F.lit(FAILURE_LEVEL)))), relation)
     return fact.where(is_failure("log_type") & F.col("log_datetime").isNotNull())
 
 

@@ -179,3 +179,13 @@ def test_small_files_share_a_batch_and_give_the_same_rows(spark, scratch, monkey
         rows.append(_rows(getattr(jobs, job)(spark, landing, *extra, os.path.join(scratch, name, "tables"), progress, **options)))
         assert len([x for x in os.listdir(os.path.join(progress, "commits")) if x.isdigit()]) == batches
     assert rows[0] and rows[0] == rows[1]
+
+
+def test_only_lines_with_the_failure_level_are_taken_apart(spark):
+    # made-up lines: the level in its field, elsewhere in the line, and not at all
+    lines = [f"[2024-03-1 1:0:{i}]\t{level}\tsensor[7]:\t(temperature\t{t}, vibration\t1)" for i, (level, t) in
+             enumerate([("ERROR", "20"), ("INFO", "ERROR"), ("INFO", "20"), (" ERROR", "20"), ("ERROR", "err")])]
+    batch = spark.createDataFrame([("a.log", dt.datetime(2024, 3, 2), x) for x in lines], "file_path string, file_modified timestamp_ntz, line string")
+    failures = jobs._failure_facts(batch, spark.createDataFrame([(1, 7)], "equipment_id long, sensor_id long"))
+    assert sorted(r["log_datetime"].second for r in failures.collect()) == [0, 4]
+    assert "Contains(line" in failures._jdf.queryExecution().analyzed().toString()
