@@ -29,6 +29,8 @@ from plantwatch.llm.words import mix, slices, words_of
 LEAST_COUNT = 8
 #: Most frequent sequences whose values every task holds (32 bytes each); the values of all others are joined.
 NEAR = 1 << 19
+#: The sequences of all others are joined in so many parts, one after another, as each part's shuffle files take disk.
+PARTS = 4
 #: Added to every word's count, also for one word that was never seen.
 _ADD = 0.1
 _END, _START = 0, 1
@@ -138,6 +140,20 @@ class Near:
         return at, self.gram[at] == gram
 
 
+#: Per part, the sequences to join and how often each occurs.
+_FAR = [f"{name}_{k}" for k in range(PARTS) for name in ("far", "times")]
+
+
+def _repeats(doc: np.ndarray, gram: np.ndarray, n: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each of ``n`` texts its distinct sequences and their numbers."""
+    order = np.lexsort((gram, doc))
+    doc, gram = doc[order], gram[order]
+    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1]))[:len(doc)])
+    ends = pa.array(np.searchsorted(doc[new], np.arange(n + 1)).astype(np.int32))
+    times = np.diff(np.append(new, len(doc))).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(gram[new])), pa.ListArray.from_arrays(ends, pa.array(times))
+
+
 def _coded(near: Near, bitmap: np.ndarray, grown: np.ndarray, longest: int):
     """Per text: the summed values of its sequences that are near, and those that are not but may have a value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +176,11 @@ def _coded(near: Near, bitmap: np.ndarray, grown: np.ndarray, longest: int):
                     sums[k] += np.bincount(d[found], value[at[found]], n)
                 far.append((d[~found], gram[~found]))
             far_doc, far_gram = (np.concatenate(x) for x in zip(*far))
-            order = np.lexsort((far_gram, far_doc))
-            far_doc, far_gram = far_doc[order], far_gram[order]
-            new = np.flatnonzero(np.append(True, (far_doc[1:] != far_doc[:-1]) | (far_gram[1:] != far_gram[:-1]))[:len(far_doc)])
-            ends = pa.array(np.searchsorted(far_doc[new], np.arange(n + 1)).astype(np.int32))
-            times = np.diff(np.append(new, len(far_doc))).astype(np.int32)
+            part = far_gram % PARTS
+            lists = [x for k in range(PARTS) for x in _repeats(far_doc[part == k], far_gram[part == k], n)]
             yield pa.RecordBatch.from_arrays(
-                [b.column("id"), b.column("held_out"), pa.array(np.bincount(doc, minlength=n) - 1), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(ends, pa.array(far_gram[new])), pa.ListArray.from_arrays(ends, pa.array(times))],
-                ["id", "held_out", "n_tokens", "known", "base", "gain", "far", "times"])
+                [b.column("id"), b.column("held_out"), pa.array(np.bincount(doc, minlength=n) - 1), *map(pa.array, sums), *lists],
+                ["id", "held_out", "n_tokens", "known", "base", "gain", *_FAR])
     return run
 
 
@@ -211,14 +223,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     work.free_shuffles()
     near = Near(most_frequent(values, NEAR).drop("n"))
     coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), grown, len(levels) + 1),
-                                        f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, far array<long>, times array<int>")
+                                        f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, "
+                                        + ", ".join(f"{c} array<{'long' if c.startswith('far') else 'int'}>" for c in _FAR))
                        .withColumn("row", F.monotonically_increasing_id()), "coded")
 
-    far = (coded.select("row", F.explode(F.arrays_zip("far", "times")).alias("w")).select("row", F.col("w.far").alias("gram"), "w.times")
-           .join(values, "gram").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"far_{c}") for c in ("known", "base", "gain")]))
+    sums = []
+    for k in range(PARTS):
+        far = coded.select("row", F.explode(F.arrays_zip(f"far_{k}", f"times_{k}")).alias("w")).select("row", F.col(f"w.far_{k}").alias("gram"), F.col(f"w.times_{k}").alias("times"))
+        there = values.where(F.pmod("gram", F.lit(PARTS)) == k)
+        sums.append(work.store(far.join(there, "gram").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(c) for c in ("known", "base", "gain")]), f"far-{k}"))
+        work.free_shuffles()
+    work.drop("values")
+    far = reduce(DataFrame.unionAll, sums).groupBy("row").agg(*[F.sum(c).alias(f"far_{c}") for c in ("known", "base", "gain")])
     known, base, gain = (F.col(c) + F.coalesce(f"far_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
     base_score = base + F.col("n_tokens") * (float(np.log10(_ADD)) - all_log)
-    return coded.drop("far", "times").join(far, "row", "left").select(
+    return coded.drop(*_FAR).join(far, "row", "left").select(
         F.col("id").alias(id_column), "held_out", "n_tokens", F.round(known).cast("long").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
         base_score.alias("base_score"), (base_score + gain).alias("score"))
 

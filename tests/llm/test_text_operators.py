@@ -257,6 +257,22 @@ def test_suffix_tree_scores_match_brute_force(spark):
         assert row["score"] == pytest.approx(sum(math.log10(chance(tuple(t[max(0, k - 4):k]), t[k])) for k in range(1, len(t))))
 
 
+def test_rare_sequences_are_joined_in_parts(spark, monkeypatch):
+    table = spark.createDataFrame([(i, " ".join(prose(i % 9, 80))) for i in range(40)], "doc_id long, text string")
+
+    def scores() -> dict:
+        return {r["doc_id"]: [r["n_known"], r["base_score"], r["score"]] for r in suffix_tree.score_texts(table, F.col("doc_id") % 4 == 0).collect()}
+
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda self, df, name: (stored.append(name), store(self, df, name))[1])
+    near = scores()
+    monkeypatch.setattr(suffix_tree, "NEAR", 0)
+    stored.clear()
+    far = scores()
+    assert [n for n in stored if n.startswith("far-")] == [f"far-{k}" for k in range(suffix_tree.PARTS)]
+    assert far.keys() == near.keys() and all(far[i] == pytest.approx(near[i]) for i in near)
+
+
 def test_main_text_of_made_up_pages():
     page = ('<html><body><div id="header"><h1>Site</h1></div><ul class="menu"><li><a href="/a">a</a><li>b</ul><div class=post><h1>Title &eacute;</h1>'
             '<script>if (a < b) "</p>"</script><p>Long text with many words to read, really many.<p>Second <b>par</b>agraph &amp; more words.'
