@@ -34,6 +34,8 @@ BLOCK_NGRAMS = 1 << 21
 SPARE_SHARE = 6
 #: Least and most bits of the filters that spare rows without a possible partner a shuffle; the most are 32 MB.
 BITMAP_BITS = 1 << 20, 1 << 28
+#: Bits of a bitmap that one task sets.
+_SLOT = 1 << 20
 #: Keys that one task searches for repeated ones.
 SLOT_KEYS = 1 << 22
 #: Entries expanded at a time while overlaps are accumulated.
@@ -149,12 +151,39 @@ def bitmap_of(numbers: DataFrame, expected: int | None = None) -> np.ndarray:
     """
     wanted = 16 * (numbers.count() if expected is None else expected)
     bits = min(max(1 << wanted.bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1])
-    bit = F.pmod(F.col(numbers.columns[0]), F.lit(bits))
-    words = (numbers.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("word")).toArrow())
-    bitmap = np.zeros(bits // 64, np.uint64)
-    bitmap[words.column("at").to_numpy()] = words.column("word").to_numpy().view(np.uint64)
-    return bitmap
+    width = min(bits, _SLOT)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slot of the bitmap the bits that are on, as one list for many numbers."""
+        for chunk in _gathered(batches, _SLOT):
+            bit = np.sort(chunk & (bits - 1))
+            slot, first = np.unique(bit // width, return_index=True)
+            ends = pa.array(np.append(first, len(bit)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.ListArray.from_arrays(ends, pa.array((bit % width).astype(np.int32)))], ["slot", "bits"])
+
+    def marked(key: tuple, lists: pa.Table) -> pa.Table:
+        on = np.zeros(width, bool)
+        on[lists.column("bits").combine_chunks().flatten().to_numpy()] = True
+        return pa.table({"slot": pa.array([key[0].as_py()], pa.int64()), "words": pa.array([np.packbits(on, bitorder="little").tobytes()], pa.binary())})
+
+    words = numbers.mapInArrow(listed, "slot long, bits array<int>").groupBy("slot").applyInArrow(marked, "slot long, words binary").toArrow()
+    bitmap = np.zeros((bits // width, width // 64), np.uint64)
+    for slot, word in zip(words.column("slot").to_pylist(), words.column("words")):
+        bitmap[slot] = np.frombuffer(word.as_buffer(), np.uint64)
+    return bitmap.ravel()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The numbers of one column in arrays of about ``size`` or fewer."""
+    held, n = [], 0
+    for b in batches:
+        held.append(b.column(0).drop_null().to_numpy())
+        n += len(held[-1])
+        if n >= size:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held)
 
 
 def is_on(bitmap: np.ndarray, number: np.ndarray) -> np.ndarray:

@@ -31,6 +31,8 @@ LEAST_COUNT = 8
 NEAR = 1 << 19
 #: The sequences of all others are joined in so many parts, one after another, as each part's shuffle files take disk.
 PARTS = 4
+#: Sequences of all texts are counted in groups of about so many.
+GROUP = 1 << 21
 #: Added to every word's count, also for one word that was never seen.
 _ADD = 0.1
 _END, _START = 0, 1
@@ -53,8 +55,24 @@ def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
 
 
-def _pairs(depth: int, contexts: np.ndarray, repeated: np.ndarray):
-    """Counts of the sequences of ``depth`` words and a next one that can repeat in a frequent context."""
+def _in_groups(gram: np.ndarray, groups: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """Values of many sequences as lists, one per group of sequences; a list is one row to shuffle in place of thousands."""
+    group = ((gram.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).view(np.int64)
+    order = np.argsort(group, kind="stable")
+    group, start = np.unique(group[order], return_index=True)
+    ends = pa.array(np.append(start, len(gram)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(group), *[pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in columns.values()]], ["group", *columns])
+
+
+def _flat(lists: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [lists.column(c).combine_chunks().flatten().to_numpy() for c in columns]
+
+
+def _pairs(depth: int, contexts: np.ndarray, repeated: np.ndarray, groups: int):
+    """Counts of the sequences of ``depth`` words and a next one that can repeat in a frequent context.
+
+    They come in lists as from :func:`_in_groups`.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
             _, place, g = _tokens(b.column("text"))
@@ -63,16 +81,22 @@ def _pairs(depth: int, contexts: np.ndarray, repeated: np.ndarray):
             at = np.flatnonzero(place >= depth)
             at = at[is_on(contexts, g[at - 1].view(np.int64))]
             at = at[is_on(repeated, g[at].view(np.int64))]
-            _, first, n = np.unique(_joined(g[at - 1], g[at]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(g[at[first] - 1].view(np.int64)), pa.array(g[at[first]].view(np.int64)), pa.array(n)],
-                                             ["context", "shorter", "n"])
+            gram, first, n = np.unique(_joined(g[at - 1], g[at]), return_index=True, return_counts=True)
+            yield _in_groups(gram, groups, context=g[at[first] - 1].view(np.int64), shorter=g[at[first]].view(np.int64), n=n.astype(np.int32))
     return run
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        context, shorter = (b.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
-        yield b.append_column("gram", pa.array(_joined(context, shorter).view(np.int64)))
+def _repeating(lists: pa.Table) -> pa.Table:
+    """The sequences of one group that occur more than once."""
+    context, shorter, n = _flat(lists, "context", "shorter", "n")
+    gram = _joined(context.view(np.uint64), shorter.view(np.uint64)).view(np.int64)
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
+    total = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else n.astype(np.int64)
+    again = total > 1
+    at = order[first[again]]
+    return pa.table({"context": context[at], "shorter": shorter[at], "n": total[again], "gram": gram[first[again]]})
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +105,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(word, np.uint64(_END)).view(np.int64)), pa.array(np.append(n, b.num_rows))], ["gram", "n"])
 
 
-def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, starts: int) -> DataFrame | None:
+def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, starts: int, groups: int) -> DataFrame | None:
     """The contexts of ``depth`` words with their next words, or None if no context is frequent.
 
     ``shorter`` has the sequences of ``depth`` words: ``gram``, ``n``, ``log`` (log10 probability
@@ -93,16 +117,15 @@ def grow(work: Workspace, texts: DataFrame, shorter: DataFrame, depth: int, star
         contexts = contexts.unionAll(work.spark.sql(f"SELECT {_START}L, {starts}L"))
     if contexts.isEmpty():
         return None
-    count = _pairs(depth, bitmap_of(contexts.select("context")), bitmap_of(shorter.where("n > 1").select("gram")))
+    count = _pairs(depth, bitmap_of(contexts.select("context")), bitmap_of(shorter.where("n > 1").select("gram")), groups)
     # most pairs occur once; those that repeat are stored, so that what was shuffled to find them is gone before the joins
-    repeating = work.store(texts.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n")).where("n > 1"),
-                           f"pairs-{depth}")
+    pairs = work.store(texts.mapInArrow(count, "group long, context array<long>, shorter array<long>, n array<int>")
+                       .groupBy("group").applyInArrow(_repeating, "context long, shorter long, n long, gram long"), f"pairs-{depth}")
     work.free_shuffles()
-    pairs = repeating.mapInArrow(_named, "context long, shorter long, n long, gram long")
-    before = shorter.select(F.col("gram").alias("shorter"), F.col("log").alias("before"), "ends")
+    before = shorter.where("n > 1").select(F.col("gram").alias("shorter"), F.col("log").alias("before"), "ends")
     same = Window.partitionBy("context")
     saved = F.sum(F.expr("n * (after - before)")).over(same) + (F.col("total") - F.sum("n").over(same)) * F.col("other")
-    level = (pairs.join(before, "shorter").join(contexts, "context")
+    level = (pairs.join(before.hint("shuffle_hash"), "shorter").join(contexts, "context")
              .withColumn("other", F.log10((F.col("total") - F.sum(F.col("n") - 1).over(same)) / F.col("total")))
              .withColumn("after", F.expr("log10((n - 1) / total + power(10, other + before))"))
              .withColumn("kept", saved * float(np.log(10)) > F.count("*").over(same))
@@ -128,15 +151,25 @@ def most_frequent(values: DataFrame, most: int) -> DataFrame:
 class Near:
     """Values of the most frequent sequences, looked up by hash."""
 
-    def __init__(self, values: DataFrame):
-        gram, *value = (c.to_numpy() for c in values.toArrow().columns)
+    def __init__(self, gram: np.ndarray, *value: np.ndarray):
         order = np.argsort(gram)
         self.gram, self.value = gram[order], [v[order] for v in value]
+        # where the hashes with the same first bits start
+        self.shift = 64 - max(len(gram).bit_length(), 1)
+        self.half = 1 << 63 - self.shift
+        self.first = np.searchsorted(self.gram, np.arange(-self.half, self.half) << self.shift)
 
     def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.gram):
             return np.zeros(len(gram), np.int64), np.zeros(len(gram), bool)
-        at = np.minimum(np.searchsorted(self.gram, gram), len(self.gram) - 1)
+        last = len(self.gram) - 1
+        at = np.minimum(self.first[(gram >> self.shift) + self.half], last)
+        behind = np.flatnonzero(self.gram[at] < gram)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[at[behind] <= last]
+            behind = behind[self.gram[at[behind]] < gram[behind]]
+        at = np.minimum(at, last)
         return at, self.gram[at] == gram
 
 
@@ -184,6 +217,34 @@ def _coded(near: Near, bitmap: np.ndarray, grown: np.ndarray, longest: int):
     return run
 
 
+def _far_in_groups(groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            row, gram, times = b.columns
+            size = gram.value_lengths().to_numpy()
+            gram = gram.flatten().to_numpy()
+            yield _in_groups(gram, groups, row=np.repeat(row.to_numpy(), size), gram=gram, times=times.flatten().to_numpy())
+    return run
+
+
+def _values_in_groups(groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            columns = {c: b.column(c).to_numpy() for c in ("gram", "known", "base", "gain")}
+            yield _in_groups(columns["gram"], groups, **columns)
+    return run
+
+
+def _summed(far: pa.Table, values: pa.Table) -> pa.Table:
+    """What the sequences of one group add to each text that holds them."""
+    row, gram, times = _flat(far, "row", "gram", "times")
+    there = Near(*_flat(values, "gram", "known", "base", "gain"))
+    at, found = there.find(gram)
+    at, times = at[found], times[found]
+    row, text = np.unique(row[found], return_inverse=True)
+    return pa.table({"row": row} | {c: np.bincount(text, times * v[at], len(row)) if len(row) else np.zeros(0) for c, v in zip(("known", "base", "gain"), there.value)})
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 5) -> DataFrame:
     """log10 probability of every whole text, learnt from the rows where ``held_out`` is not true.
 
@@ -205,33 +266,40 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     levels: list[DataFrame] = []
     shorter: DataFrame | None = counts.select("gram", "n", (F.log10(F.col("n") + _ADD) - all_log).alias("log"), (F.col("gram") == _END).alias("ends"))
     while shorter is not None and len(levels) < depth:
-        shorter = grow(work, learnt, shorter, len(levels) + 1, starts)
+        shorter = grow(work, learnt, shorter, len(levels) + 1, starts, 1 + total // GROUP)
         work.free_shuffles()
         levels += [shorter] if shorter is not None else []
 
     # a sequence counts as a context with its next word and as a next word in its context
-    words = counts.select("gram", "n", F.lit(1.0).alias("known"), (F.log10(F.col("n") + _ADD) - float(np.log10(_ADD))).alias("base"), F.lit(0.0).alias("gain"))
-    none = [F.lit(0.0), F.lit(0.0)]
-    parts = [part for level in levels for part in (level.where("kept").select("gram", "n", *none, "gain"),
-                                                   level.where("kept").select("context", "total", *none, "other").distinct())]
+    nothing = F.lit(None).cast("double")
+    words = counts.select("gram", "n", F.lit(1.0).alias("known"), (F.log10(F.col("n") + _ADD) - float(np.log10(_ADD))).alias("base"), nothing.alias("gain"), nothing.alias("other"))
+    parts = [part for level in levels for part in (level.where("kept").select("gram", "n", nothing, nothing, "gain", nothing),
+                                                   level.where("kept").select("context", "total", nothing, nothing, nothing, "other"))]
+    # a context has the same values in all of its rows
+    once = {c: F.coalesce(F.max(c), F.lit(0.0)) for c in ("known", "base", "gain", "other")}
     values = work.store(reduce(DataFrame.unionAll, parts, words).groupBy("gram")
-                        .agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")]), "values")
+                        .agg(F.max("n").alias("n"), once["known"].alias("known"), once["base"].alias("base"), (once["gain"] + once["other"]).alias("gain")), "values")
     known_start = work.spark.range(1).select(F.lit(_START).cast("long").alias("gram"))
     grown = bitmap_of(reduce(DataFrame.unionAll, [level.select("gram") for level in levels], counts.select("gram").unionAll(known_start)))
     for name in ("counts", *(f"level-{k + 1}" for k in range(len(levels)))):
         work.drop(name)
     work.free_shuffles()
-    near = Near(most_frequent(values, NEAR).drop("n"))
-    coded = work.store(texts.mapInArrow(_coded(near, bitmap_of(values.select("gram")), grown, len(levels) + 1),
+    near = Near(*[c.to_numpy() for c in most_frequent(values, NEAR).drop("n").toArrow().columns])
+    valued = bitmap_of(values.select("gram"))
+    work.free_shuffles()
+    coded = work.store(texts.mapInArrow(_coded(near, valued, grown, len(levels) + 1),
                                         f"id {id_type}, held_out boolean, n_tokens long, known double, base double, gain double, "
                                         + ", ".join(f"{c} array<{'long' if c.startswith('far') else 'int'}>" for c in _FAR))
                        .withColumn("row", F.monotonically_increasing_id()), "coded")
 
     sums = []
+    groups = 1 + total // (GROUP * PARTS)
     for k in range(PARTS):
-        far = coded.select("row", F.explode(F.arrays_zip(f"far_{k}", f"times_{k}")).alias("w")).select("row", F.col(f"w.far_{k}").alias("gram"), F.col(f"w.times_{k}").alias("times"))
-        there = values.where(F.pmod("gram", F.lit(PARTS)) == k)
-        sums.append(work.store(far.join(there, "gram").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(c) for c in ("known", "base", "gain")]), f"far-{k}"))
+        far = coded.select("row", f"far_{k}", f"times_{k}").mapInArrow(_far_in_groups(groups), "group long, row array<long>, gram array<long>, times array<int>")
+        there = (values.where(F.pmod("gram", F.lit(PARTS)) == k).select("gram", "known", "base", "gain")
+                 .mapInArrow(_values_in_groups(groups), "group long, gram array<long>, known array<double>, base array<double>, gain array<double>"))
+        found = far.groupBy("group").cogroup(there.groupBy("group")).applyInArrow(_summed, "row long, known double, base double, gain double")
+        sums.append(work.store(found.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "gain")]), f"far-{k}"))
         work.free_shuffles()
     work.drop("values")
     far = reduce(DataFrame.unionAll, sums).groupBy("row").agg(*[F.sum(c).alias(f"far_{c}") for c in ("known", "base", "gain")])
