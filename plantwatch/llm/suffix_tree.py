@@ -33,6 +33,9 @@ NEAR = 1 << 19
 PARTS = 4
 #: Sequences of all texts are counted in groups of about so many.
 GROUP = 1 << 21
+#: The sums of up to two to this power texts are added up in one group.
+TEXTS = 14
+_VALUES = "known", "base", "gain"
 #: Added to every word's count, also for one word that was never seen.
 _ADD = 0.1
 _END, _START = 0, 1
@@ -57,10 +60,13 @@ def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def _in_groups(gram: np.ndarray, groups: int, /, **columns: np.ndarray) -> pa.RecordBatch:
     """Values of many sequences as lists, one per group of sequences; a list is one row to shuffle in place of thousands."""
-    group = ((gram.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).view(np.int64)
+    return _listed(((gram.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).view(np.int64), **columns)
+
+
+def _listed(group: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(group, kind="stable")
     group, start = np.unique(group[order], return_index=True)
-    ends = pa.array(np.append(start, len(gram)).astype(np.int32))
+    ends = pa.array(np.append(start, len(order)).astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array(group), *[pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in columns.values()]], ["group", *columns])
 
 
@@ -236,13 +242,23 @@ def _values_in_groups(groups: int):
 
 
 def _summed(far: pa.Table, values: pa.Table) -> pa.Table:
-    """What the sequences of one group add to each text that holds them."""
+    """What the sequences of one group add to each text that holds them, as one list per group of texts."""
     row, gram, times = _flat(far, "row", "gram", "times")
-    there = Near(*_flat(values, "gram", "known", "base", "gain"))
+    there = Near(*_flat(values, "gram", *_VALUES))
     at, found = there.find(gram)
-    at, times = at[found], times[found]
-    row, text = np.unique(row[found], return_inverse=True)
-    return pa.table({"row": row} | {c: np.bincount(text, times * v[at], len(row)) if len(row) else np.zeros(0) for c, v in zip(("known", "base", "gain"), there.value)})
+    row, sums = _added(row[found], *[times[found] * v[at[found]] for v in there.value])
+    return pa.Table.from_batches([_listed(row >> TEXTS, row=row, **sums)])
+
+
+def _per_text(lists: pa.Table) -> pa.Table:
+    row, sums = _added(*_flat(lists, "row", *_VALUES))
+    return pa.table({"row": row} | sums)
+
+
+def _added(row: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct rows and the sums of their values."""
+    row, text = np.unique(row, return_inverse=True)
+    return row, {c: np.bincount(text, v, len(row)).astype(float) for c, v in zip(_VALUES, values)}
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 5) -> DataFrame:
@@ -298,8 +314,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         far = coded.select("row", f"far_{k}", f"times_{k}").mapInArrow(_far_in_groups(groups), "group long, row array<long>, gram array<long>, times array<int>")
         there = (values.where(F.pmod("gram", F.lit(PARTS)) == k).select("gram", "known", "base", "gain")
                  .mapInArrow(_values_in_groups(groups), "group long, gram array<long>, known array<double>, base array<double>, gain array<double>"))
-        found = far.groupBy("group").cogroup(there.groupBy("group")).applyInArrow(_summed, "row long, known double, base double, gain double")
-        sums.append(work.store(found.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "gain")]), f"far-{k}"))
+        found = far.groupBy("group").cogroup(there.groupBy("group")).applyInArrow(
+            _summed, "group long, row array<long>, known array<double>, base array<double>, gain array<double>")
+        sums.append(work.store(found.groupBy("group").applyInArrow(_per_text, "row long, known double, base double, gain double"), f"far-{k}"))
         work.free_shuffles()
     work.drop("values")
     far = reduce(DataFrame.unionAll, sums).groupBy("row").agg(*[F.sum(c).alias(f"far_{c}") for c in ("known", "base", "gain")])

@@ -215,13 +215,13 @@ def test_suffix_tree_base_score_and_gain(spark):
 
 def test_sequences_are_shuffled_as_lists(spark, monkeypatch):
     # one row per sequence takes several times the disk
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = spark.createDataFrame([(i, " ".join(prose(i % 9, 80))) for i in range(40)], "doc_id long, text string")
     plans, store = {}, Workspace.store
     monkeypatch.setattr(Workspace, "store", lambda self, df, name: (plans.setdefault(name, df._jdf.queryExecution().optimizedPlan().toString()), store(self, df, name))[1])
     suffix_tree.score_texts(docs, F.col("doc_id") % 5 == 0)
     assert "FlatMapGroupsInArrow" in plans["pairs-1"] and "Aggregate" not in plans["pairs-1"]
-    assert all("FlatMapCoGroupsInArrow" in plans[f"far-{k}"] and "Generate" not in plans[f"far-{k}"] for k in range(suffix_tree.PARTS))
+    for k in range(suffix_tree.PARTS):
+        assert "FlatMapCoGroupsInArrow" in plans[f"far-{k}"] and "Generate" not in plans[f"far-{k}"] and "Aggregate" not in plans[f"far-{k}"]
 
 
 def test_most_frequent_sequences_are_picked_by_count(spark):
